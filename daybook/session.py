@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,20 +40,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Jobs cut long lineages there. The folder comes from the session's
-    ``spark.checkpoint.dir`` (or the context's checkpoint dir); a job never
-    picks a machine-local folder on its own.
+    Jobs cut long lineages and stage their outputs there. The folder comes
+    from the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    dir). Only a local-mode session without one gets a fresh temporary
+    folder; on a cluster an unset checkpoint folder is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
     root = ctx_dir or conf_dir
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared checkpoint folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+        root = tempfile.mkdtemp(prefix="daybook-checkpoint-")
     if not ctx_dir:
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

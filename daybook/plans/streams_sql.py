@@ -2,7 +2,7 @@
 
 STREAM_COUNTS_SQL = """
 WITH r AS (
-  SELECT coalesce(job, '') AS job, epoch(received_at)::BIGINT AS s
+  SELECT coalesce(job, '') AS job, floor(epoch(received_at))::BIGINT AS s
   FROM (SELECT DISTINCT ON (seq) * FROM metric_samples)
 ), w AS (
   SELECT job, '1m' AS size, (s // 60) * 60 AS st, 60 AS len FROM r

@@ -369,33 +369,48 @@ def changepoint_rows(g: DataFrame) -> DataFrame:
 
     ``w = min(20, n // 4)``; ``v_i`` is the sample variance of rows
     ``i - w//2 .. i + ceil(w/2) - 1`` when that window lies inside 1..n.
-    The widest possible frame is collected once and sliced per series.
-    Output adds ``n, w, v, threshold, above, run_start, cp_ds``.
+    Window sums come from running sums of the series-centred values read at
+    fixed offsets (``lag``/``lead`` for every offset up to the widest
+    window), so each series is sorted once and every step stays in
+    generated code. Output adds ``n, w, v, threshold, above, run_start,
+    cp_ds``.
     """
     ws = series_window("i")
+    whole = Window.partitionBy(*SERIES)
     half = MAX_CP_WINDOW // 2
     base = g.select(
         *SERIES,
         "ds",
         "y",
         "i",
-        F.count(F.lit(1)).over(Window.partitionBy(*SERIES)).alias("n"),
+        F.count(F.lit(1)).over(whole).alias("n"),
+        (F.col("y") - F.avg("y").over(whole)).alias("_c"),
         F.abs(F.col("y") - F.lag("y").over(ws)).alias("jump"),
     ).withColumn("w", F.least(F.lit(MAX_CP_WINDOW), F.floor(F.col("n") / 4)).cast("int"))
-    framed = base.withColumn(
-        "ctx", F.collect_list("y").over(ws.rowsBetween(-half, half - 1))
-    ).withColumn("ahead", F.collect_list(F.struct("jump", "ds")).over(ws.rowsBetween(1, MAX_CP_WINDOW)))
-    a = F.floor(F.col("w") / 2)
-    b = F.ceil(F.col("w") / 2) - 1
+    run = ws.rowsBetween(Window.unboundedPreceding, 0)
+    base = base.withColumn("_s1", F.sum("_c").over(run)).withColumn("_s2", F.sum(F.col("_c") * F.col("_c")).over(run))
+    # Running sums just before the window start (lag a + 1) and at its end (lead b).
+    lag1 = [F.coalesce(F.lag("_s1", k).over(ws), F.lit(0.0)) for k in range(1, half + 2)]
+    lag2 = [F.coalesce(F.lag("_s2", k).over(ws), F.lit(0.0)) for k in range(1, half + 2)]
+    lead1 = [F.lead("_s1", k).over(ws) if k else F.col("_s1") for k in range(0, half)]
+    lead2 = [F.lead("_s2", k).over(ws) if k else F.col("_s2") for k in range(0, half)]
+    a = F.floor(F.col("w") / 2).cast("int")
+    b = (F.ceil(F.col("w") / 2) - 1).cast("int")
+    rows = base.select(
+        "*",
+        F.array(*lag1).alias("_l1"),
+        F.array(*lag2).alias("_l2"),
+        F.array(*lead1).alias("_r1"),
+        F.array(*lead2).alias("_r2"),
+        F.array(*[F.lead("jump", k).over(ws) for k in range(1, MAX_CP_WINDOW + 1)]).alias("_ahead"),
+        F.array(*[F.lead("ds", k).over(ws) for k in range(1, MAX_CP_WINDOW + 1)]).alias("_ahead_ds"),
+    )
     defined = (F.col("w") >= 5) & (F.col("i") - a >= 1) & (F.col("i") + b <= F.col("n"))
-    first_ctx = F.greatest(F.col("i") - half, F.lit(1))
-    win = F.slice(F.col("ctx"), (F.col("i") - a - first_ctx + 1).cast("int"), F.col("w"))
-    mean = F.aggregate(win, F.lit(0.0), lambda acc, x: acc + x) / F.col("w")
-    ss = F.aggregate(win, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    v = F.when(defined, ss / (F.col("w") - 1))
-    rows = framed.withColumn("v", v)
-    stats = Window.partitionBy(*SERIES)
-    vm, vs = F.avg("v").over(stats), F.stddev_samp("v").over(stats)
+    s1 = F.element_at("_r1", b + 1) - F.element_at("_l1", a + 1)
+    s2 = F.element_at("_r2", b + 1) - F.element_at("_l2", a + 1)
+    v = F.when(defined, F.greatest((s2 - s1 * s1 / F.col("w")) / (F.col("w") - 1), F.lit(0.0)))
+    rows = rows.withColumn("v", v)
+    vm, vs = F.avg("v").over(whole), F.stddev_samp("v").over(whole)
     rows = rows.withColumn(
         "threshold", F.when(F.col("w") >= 5, F.when(vs == 0, 2 * vm).otherwise(vm + 2 * vs))
     )
@@ -403,14 +418,19 @@ def changepoint_rows(g: DataFrame) -> DataFrame:
     rows = rows.withColumn(
         "run_start", F.col("above") & ~F.coalesce(F.lag("above").over(ws), F.lit(False))
     )
-    # Largest jump among rows i+1 .. min(i+w, n); the earliest wins a tie.
-    cand = F.slice(F.col("ahead"), 1, F.col("w"))
+    # Largest jump among rows i+1 .. min(i+w, n); the earliest wins a tie; row i if all are 0.
+    cands = F.zip_with(
+        F.slice("_ahead", 1, F.col("w")),
+        F.slice("_ahead_ds", 1, F.col("w")),
+        lambda j, d: F.struct(j.alias("jump"), d.alias("ds")),
+    )
     best = F.aggregate(
-        cand,
+        cands,
         F.struct(F.lit(0.0).alias("jump"), F.col("ds").alias("ds")),
         lambda acc, x: F.when(x["jump"] > acc["jump"], x).otherwise(acc),
     )
-    return rows.withColumn("cp_ds", F.when(F.col("run_start"), best["ds"])).drop("ctx", "ahead")
+    out = rows.withColumn("cp_ds", F.when(F.col("run_start"), best["ds"]))
+    return out.drop("_l1", "_l2", "_r1", "_r2", "_ahead", "_ahead_ds", "_s1", "_s2", "_c")
 
 
 def changepoint_count(rows: DataFrame) -> DataFrame:

@@ -28,13 +28,25 @@ def series_window(*order) -> Window:
     return Window.partitionBy(*SERIES).orderBy(*order)
 
 
+def by_series(points: DataFrame) -> DataFrame:
+    """Hash-partition points by series once; every later per-series step reuses it.
+
+    The daily reduction, the grid windows and the per-series aggregations
+    all require clustering by (job_idx, metric_id) or a superset of it, so
+    after this one shuffle none of them moves rows again. A series is
+    bounded by its history, so no partition key is hot.
+    """
+    return points.repartition(*SERIES)
+
+
 def daily_last(points: DataFrame) -> DataFrame:
     """Last non-NaN value per series and UTC day (infinities count as values).
 
     Output: ``job_idx, metric_id, ds, y``.
     """
     return (
-        points.filter(~F.isnan("metric_value"))
+        by_series(points)
+        .filter(~F.isnan("metric_value"))
         .groupBy(*SERIES, F.to_date("metric_timestamp").alias("ds"))
         .agg(F.max_by("metric_value", "metric_timestamp").alias("y"))
     )
@@ -101,7 +113,7 @@ def all_series(points: DataFrame) -> DataFrame:
     """Raw per-series facts: rows, finite rows and their extremes, NaN and infinity flags."""
     v = F.col("metric_value")
     finite = _is_finite(v)
-    return points.groupBy(*SERIES).agg(
+    return by_series(points).groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(finite, F.lit(1))).alias("data_points"),
         F.min(F.when(finite, v)).alias("min"),
@@ -119,9 +131,18 @@ def training_frame(points: DataFrame) -> DataFrame:
     and missing weekdays between observed ones are linearly interpolated by
     weekday position. Output: ``job_idx, metric_id, ds, y, interpolated``.
     """
-    bad = points.filter(F.abs("metric_value") == F.lit(float("inf"))).select(*SERIES).distinct()
-    daily = daily_last(points.join(bad, SERIES, "left_anti")).filter(F.weekday("ds") < 5)
-    daily = daily.withColumn("p", dates.weekday_position(F.col("ds")))
+    v = F.col("metric_value")
+    per_day = (
+        by_series(points)
+        .groupBy(*SERIES, F.to_date("metric_timestamp").alias("ds"))
+        .agg(
+            F.max_by(v, F.when(~F.isnan(v), F.col("metric_timestamp"))).alias("y"),
+            F.bool_or(F.abs(v) == F.lit(float("inf"))).alias("_inf"),
+        )
+        .withColumn("_bad", F.max(F.col("_inf").cast("int")).over(Window.partitionBy(*SERIES)))
+    )
+    daily = per_day.filter((F.col("_bad") == 0) & F.col("y").isNotNull() & ~F.isnan("y"))
+    daily = daily.filter(F.weekday("ds") < 5).withColumn("p", dates.weekday_position(F.col("ds")))
     w = series_window("p")
     spans = daily.withColumn("next_p", F.lead("p").over(w)).withColumn("next_y", F.lead("y").over(w))
     last_p = F.coalesce(F.col("next_p") - 1, F.col("p"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +32,38 @@ def get_session(app_name: str = "daybook", master: str | None = None) -> SparkSe
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the daybook package importable by the Python workers of this session.
+
+    Grouped pandas functions and Arrow decoders run in worker processes,
+    which import daybook by name. When the package is not installed on the
+    workers' path, it is zipped once and added with ``addPyFile``, exactly
+    as ``--py-files`` would ship it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" not in pkg_dir:
+        out = os.path.join(tempfile.mkdtemp(prefix="daybook-lib-"), "daybook.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(base, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)
+
+
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every day boundary in daybook is UTC."""
+    """Prepare a session for daybook jobs: UTC day boundaries and the library on the workers."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_library(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

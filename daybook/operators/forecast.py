@@ -103,7 +103,7 @@ def _failed(key, status):
 def weekday_forecaster(model: str, horizon: int = 20, min_points: int = 30, default_params: str | None = None):
     """A grouped function forecasting one series' weekday frame ``(ds, y[, params, horizon, min_points])``."""
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("ds")
         h = int(pdf["horizon"].iloc[0]) if "horizon" in pdf else horizon
         need = int(pdf["min_points"].iloc[0]) if "min_points" in pdf else min_points
@@ -163,7 +163,7 @@ ADAPTIVE_SCHEMA = T.StructType(
 )
 
 
-def _adaptive(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _adaptive(key, pdf):
     pdf = pdf.sort_values("ds")
     days = (pd.to_datetime(pdf["ds"]).values.astype("datetime64[D]")).astype(np.int64).astype(float)
     y = pdf["y"].to_numpy(dtype=float)
@@ -242,7 +242,7 @@ def _score(y, yhat):
 
 
 def backtester(k: int = 5, h: int = 14, m: int = 60):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("i")
         y = pdf["y"].to_numpy(dtype=float)
         t = np.arange(len(y), dtype=float)
@@ -333,7 +333,7 @@ TEST_SCHEMA = T.StructType(
 
 
 def _stationarity(kind: str):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         y = pdf.sort_values("i")["y"].to_numpy(dtype=float)
         try:
             if kind == "adf":

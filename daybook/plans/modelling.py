@@ -92,7 +92,7 @@ def parameter_sweep(spark: SparkSession, root: str, horizon: int = 20) -> DataFr
     configs = _sweep_configs(spark, root)
     runners = [(cid, forecast.weekday_forecaster("trend_seasonal", horizon, 30, text)) for cid, text in configs]
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         parts = []
         for cid, fn in runners:
             out = fn(key, pdf)
@@ -395,7 +395,7 @@ def run_user_models(frame: DataFrame, models: dict[str, UserModel], params: dict
     """Run each user function on every series; one status row per (series, model)."""
     params = dict(params or {})
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         hist = pdf.sort_values("ds")[["ds", "y"]].reset_index(drop=True)
         out = []
         for name, fn in models.items():

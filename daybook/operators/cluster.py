@@ -1,0 +1,216 @@
+"""Outlier co-occurrence and average-linkage clustering without an all-pairs table.
+
+Each series has a set of outlier days. Over the D days in the union, two
+series a and b with na and nb outlier days, c of them shared, have the
+Pearson correlation of their 0/1 day vectors
+
+    r = (D c - na nb) / sqrt(na (D - na) nb (D - nb))
+
+and distance 1 - |r|. When c = 0, |r| = g(a) g(b) with
+g(n) = sqrt(n / (D - n)), so only the pairs that share a day need their own
+row. The average |r| between two clusters A and B is then
+
+    (G_A G_B + C_AB) / (|A| |B|),    G_X = sum of g over X,
+
+where C_AB sums |r| - g g over the sharing pairs across A and B. Average
+linkage is reducible, so every pair of clusters that are each other's
+nearest neighbours can merge in the same round (mutual nearest neighbours)
+and the dendrogram is unchanged. A round is a handful of joins and
+aggregations over the cluster table and the sparse correction table; the
+nearest non-sharing partner of each cluster is found among the top clusters
+by mean g, which needs only as many candidates as the cluster has sharing
+partners plus two.
+
+The cut keeps at most k clusters: the first N - k merges in height order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.operators.features import outlier_days
+from daybook.operators.ranking import rank_within
+from daybook.operators.series import SERIES
+from daybook.session import checkpoint_root, scratch_path
+
+def _sid() -> F.Column:
+    """One long id per series: job_idx in the high bits, metric_id in the low 31."""
+    return F.col("job_idx").cast("long") * F.lit(1 << 31) + F.col("metric_id").cast("long")
+
+
+def outlier_sets(points: DataFrame) -> tuple[DataFrame, int]:
+    """(series outlier days with ``sid``, D = number of distinct outlier days)."""
+    od = outlier_days(points).withColumn("sid", _sid())
+    d = od.select("ds").distinct().count()
+    return od, d
+
+
+def _g(n: F.Column, d: int) -> F.Column:
+    return F.when(F.lit(d) - n > 0, F.sqrt(n / (F.lit(d) - n))).otherwise(F.lit(0.0))
+
+
+def series_stats(od: DataFrame, d: int) -> DataFrame:
+    """Per series: outlier-day count n and g(n)."""
+    s = od.groupBy("sid", *SERIES).agg(F.count(F.lit(1)).alias("n"))
+    return s.withColumn("g", _g(F.col("n"), d))
+
+
+def sharing_pairs(od: DataFrame, stats: DataFrame, d: int) -> DataFrame:
+    """Pairs a < b sharing at least one outlier day, with shared count, r and the |r| - g g correction."""
+    a = od.select("ds", F.col("sid").alias("a"))
+    b = od.select("ds", F.col("sid").alias("b"))
+    shared = a.join(b, "ds").filter(F.col("a") < F.col("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    sa = stats.select(F.col("sid").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
+    sb = stats.select(F.col("sid").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"))
+    t = shared.join(sa, "a").join(sb, "b")
+    den = F.sqrt(F.col("na") * (F.lit(d) - F.col("na")) * F.col("nb") * (F.lit(d) - F.col("nb")))
+    r = F.when(den > 0, (F.lit(d) * F.col("shared") - F.col("na") * F.col("nb")) / den).otherwise(F.lit(0.0))
+    return t.withColumn("r", r).withColumn("corr", F.abs(F.col("r")) - F.col("ga") * F.col("gb"))
+
+
+def cooccurrence(points: DataFrame) -> DataFrame:
+    """Correlation and distance for every pair of series sharing an outlier day."""
+    od, d = outlier_sets(points)
+    stats = series_stats(od, d)
+    pairs = sharing_pairs(od, stats, d)
+    ka = stats.select(F.col("sid").alias("a"), F.col("job_idx").alias("a_job_idx"),
+                      F.col("metric_id").alias("a_metric_id"))
+    kb = stats.select(F.col("sid").alias("b"), F.col("job_idx").alias("b_job_idx"),
+                      F.col("metric_id").alias("b_metric_id"))
+    return pairs.join(ka, "a").join(kb, "b").select(
+        "a_job_idx", "a_metric_id", "b_job_idx", "b_metric_id", "shared", "r",
+        (1 - F.abs(F.col("r"))).alias("distance"),
+    )
+
+
+def cluster_count(n_series: int, max_clusters: int = 5) -> int:
+    return min(max_clusters, max(1, n_series // 2))
+
+
+def _nearest(clusters: DataFrame, corr: DataFrame) -> DataFrame:
+    """Each cluster's nearest neighbour (largest average |r|; smaller id on ties)."""
+    c = clusters.withColumn("gbar", F.col("G") / F.col("size"))
+    ca = c.select(F.col("cid").alias("a"), F.col("G").alias("Ga"), F.col("size").alias("sa"))
+    cb = c.select(F.col("cid").alias("b"), F.col("G").alias("Gb"), F.col("size").alias("sb"))
+    both = corr.select("a", "b", "corr").unionByName(corr.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
+    sparse = both.join(ca, "a").join(cb, "b").select(
+        "a", "b", ((F.col("Ga") * F.col("Gb") + F.col("corr")) / (F.col("sa") * F.col("sb"))).alias("s")
+    )
+    degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
+    top = rank_within(c.select("cid", "gbar", (-F.col("gbar")).alias("_neg")), [], ["_neg", "cid"], "rk")
+    wants = c.join(degree, c["cid"] == degree["a"], "left").select(
+        F.col("cid").alias("a"), F.col("gbar").alias("ga"),
+        F.explode(F.sequence(F.lit(1), F.coalesce(F.col("deg"), F.lit(0)) + 2)).alias("rk"),
+    )
+    cand = wants.join(top.select(F.col("cid").alias("b"), F.col("gbar").alias("gb"), "rk"), "rk").filter(
+        F.col("a") != F.col("b")
+    )
+    cand = cand.join(both.select("a", "b"), ["a", "b"], "left_anti").select(
+        "a", "b", (F.col("ga") * F.col("gb")).alias("s")
+    )
+    allc = sparse.unionByName(cand)
+    best = allc.groupBy("a").agg(F.max_by("b", F.struct(F.col("s"), (-F.col("b")).alias("nb"))).alias("nn"),
+                                 F.max("s").alias("s"))
+    return best
+
+
+def _merge_round(member: DataFrame, stats: DataFrame, pairs: DataFrame, cut: float | None) -> DataFrame:
+    """Mutual-nearest-neighbour merges (a < b, height) of the current clusters."""
+    clusters = member.join(stats.select("sid", "g"), "sid").groupBy("cid").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("g").alias("G")
+    )
+    ma = member.select(F.col("sid").alias("a"), F.col("cid").alias("ca"))
+    mb = member.select(F.col("sid").alias("b"), F.col("cid").alias("cb"))
+    cc = (
+        pairs.join(ma, "a").join(mb, "b").filter(F.col("ca") != F.col("cb"))
+        .select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b"), "corr")
+        .groupBy("a", "b").agg(F.sum("corr").alias("corr"))
+    )
+    nn = _nearest(clusters, cc)
+    x, y = nn.alias("x"), nn.alias("y")
+    mutual = x.join(y, F.col("x.nn") == F.col("y.a")).filter(
+        (F.col("y.nn") == F.col("x.a")) & (F.col("x.a") < F.col("x.nn"))
+    ).select(F.col("x.a").alias("a"), F.col("x.nn").alias("b"), (1 - F.col("x.s")).alias("height"))
+    if cut is not None:
+        mutual = mutual.filter(F.col("height") <= F.lit(cut + 1e-12))
+    return mutual
+
+
+def _materialize(df: DataFrame, tag: str) -> DataFrame:
+    """Write a small intermediate table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage of each round and, unlike an RDD checkpoint, keeps
+    real size statistics for the planner.
+    """
+    path = scratch_path(df.sparkSession, tag)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def average_linkage(points: DataFrame, max_clusters: int = 5, max_rounds: int = 10_000
+                    ) -> tuple[DataFrame, DataFrame]:
+    """(series cluster labels, merge history) by rounds of mutual-nearest-neighbour merges.
+
+    A first pass builds the whole dendrogram to find the cut height (the
+    (N - k)-th smallest merge height); a second pass merges only up to that
+    height. Each round's membership is checkpointed to cut its lineage.
+    Returns empty tables when fewer than two series have outlier days.
+    """
+    spark: SparkSession = points.sparkSession
+    checkpoint_root(spark)
+    od, d = outlier_sets(points)
+    stats = _materialize(series_stats(od, d), "outlier-series")
+    n = stats.count()
+    if n < 2:
+        return (spark.createDataFrame([], "job_idx long, metric_id int, cluster int"),
+                spark.createDataFrame([], "a long, b long, height double, round int"))
+    k = cluster_count(n, max_clusters)
+    pairs = _materialize(sharing_pairs(od, stats, d).select("a", "b", "corr"), "outlier-pairs")
+
+    def run(cut: float | None, stop_at: int):
+        member = stats.select("sid", F.col("sid").alias("cid"))
+        history = None
+        remaining, rnd = n, 0
+        while remaining > stop_at and rnd < max_rounds:
+            rnd += 1
+            merged = _materialize(_merge_round(member, stats, pairs, cut), "merges")
+            found = merged.count()
+            if found == 0:
+                break
+            step = merged.withColumn("round", F.lit(rnd))
+            history = step if history is None else history.unionByName(step)
+            member = member.join(merged.select(F.col("b").alias("old"), F.col("a").alias("new")),
+                                 F.col("cid") == F.col("old"), "left").select(
+                "sid", F.coalesce(F.col("new"), F.col("cid")).alias("cid")
+            )
+            member = _materialize(member, "members")
+            remaining -= found
+        return member, history
+
+    _, full = run(None, 1)
+    cut = None
+    if full is not None and n - k > 0:
+        ranked = rank_within(full.select("height", "a"), [], ["height", "a"], "rk")
+        row = ranked.filter(F.col("rk") == n - k).select("height").first()
+        cut = float(row.height) if row else None
+    member, _ = run(cut if cut is not None else -1.0, k) if n - k > 0 else (
+        stats.select("sid", F.col("sid").alias("cid")), None)
+    labels = member.join(stats.select("sid", *SERIES), "sid")
+    numbered = rank_within(labels.select("cid").distinct(), [], ["cid"], "cluster")
+    out = numbered.join(labels, "cid").select(*SERIES, F.col("cluster").cast("int").alias("cluster"))
+    history = full if full is not None else spark.createDataFrame([], "a long, b long, height double, round int")
+    return out, history
+
+
+def cluster_summary(labels: DataFrame, stats: DataFrame) -> DataFrame:
+    """Members and outlier-day totals per cluster."""
+    t = labels.join(stats.select(*SERIES, "n"), SERIES)
+    return t.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.sum("n").alias("outlier_days"),
+        F.array_sort(F.collect_list(F.concat_ws(":", F.col("job_idx").cast("string"),
+                                                F.col("metric_id").cast("string")))).alias("members"),
+    )

@@ -1,0 +1,39 @@
+"""Jobs grouping stored series by co-occurring outlier days."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.operators import cluster
+from daybook.plans.profile import load_points
+
+
+def outlier_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of outlier days for every pair of series that share one.
+
+    Pairs sharing no outlier day are not materialised: their correlation is
+    -g(a) g(b) with g(n) = sqrt(n / (D - n)), fixed by each series' own
+    outlier count, which ``outlier_series`` reports.
+    """
+    return cluster.cooccurrence(load_points(spark, root))
+
+
+def outlier_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per series with outliers: its outlier-day count and g(n), the factor for non-sharing pairs."""
+    points = load_points(spark, root)
+    od, d = cluster.outlier_sets(points)
+    return cluster.series_stats(od, d).drop("sid")
+
+
+def outlier_clusters(spark: SparkSession, root: str, max_clusters: int = 5) -> DataFrame:
+    """Average-linkage clusters of series by outlier co-occurrence (at most k clusters)."""
+    labels, _ = cluster.average_linkage(load_points(spark, root), max_clusters)
+    return labels
+
+
+def cluster_summary(spark: SparkSession, root: str, max_clusters: int = 5) -> DataFrame:
+    """Per outlier cluster: members, their count and total outlier days."""
+    points = load_points(spark, root)
+    labels, _ = cluster.average_linkage(points, max_clusters)
+    od, d = cluster.outlier_sets(points)
+    return cluster.cluster_summary(labels, cluster.series_stats(od, d))

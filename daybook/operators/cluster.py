@@ -26,7 +26,7 @@ The cut keeps at most k clusters: the first N - k merges in height order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.features import outlier_days
@@ -90,17 +90,36 @@ def cluster_count(n_series: int, max_clusters: int = 5) -> int:
     return min(max_clusters, max(1, n_series // 2))
 
 
+TOP_LIMIT = 10_000
+
+
 def _nearest(clusters: DataFrame, corr: DataFrame) -> DataFrame:
-    """Each cluster's nearest neighbour (largest average |r|; smaller id on ties)."""
+    """Each cluster's nearest neighbour (largest average |r|; smaller id on ties).
+
+    Sharing partners are scored from the sparse table. The best partner
+    without shared days is the one with the largest mean g that is neither
+    itself nor a sharing partner, so it is among the first deg + 2 clusters
+    by mean g; only that many candidates are joined per cluster.
+    """
     c = clusters.withColumn("gbar", F.col("G") / F.col("size"))
     ca = c.select(F.col("cid").alias("a"), F.col("G").alias("Ga"), F.col("size").alias("sa"))
     cb = c.select(F.col("cid").alias("b"), F.col("G").alias("Gb"), F.col("size").alias("sb"))
-    both = corr.select("a", "b", "corr").unionByName(corr.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
+    both = corr.select("a", "b", "corr").unionByName(
+        corr.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
+    )
     sparse = both.join(ca, "a").join(cb, "b").select(
         "a", "b", ((F.col("Ga") * F.col("Gb") + F.col("corr")) / (F.col("sa") * F.col("sb"))).alias("s")
     )
     degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    top = rank_within(c.select("cid", "gbar", (-F.col("gbar")).alias("_neg")), [], ["_neg", "cid"], "rk")
+    max_deg = degree.agg(F.max("deg")).first()[0] or 0
+    ordered = c.select("cid", "gbar", (-F.col("gbar")).alias("_neg"))
+    if max_deg + 2 <= TOP_LIMIT:
+        # A proven-small candidate list: the first max_deg + 2 clusters by mean g.
+        head = ordered.orderBy("_neg", "cid").limit(max_deg + 2)
+        top = head.withColumn("rk", F.row_number().over(Window.orderBy("_neg", "cid")))
+        top = F.broadcast(top)
+    else:
+        top = rank_within(ordered, [], ["_neg", "cid"], "rk")
     wants = c.join(degree, c["cid"] == degree["a"], "left").select(
         F.col("cid").alias("a"), F.col("gbar").alias("ga"),
         F.explode(F.sequence(F.lit(1), F.coalesce(F.col("deg"), F.lit(0)) + 2)).alias("rk"),
@@ -112,9 +131,9 @@ def _nearest(clusters: DataFrame, corr: DataFrame) -> DataFrame:
         "a", "b", (F.col("ga") * F.col("gb")).alias("s")
     )
     allc = sparse.unionByName(cand)
-    best = allc.groupBy("a").agg(F.max_by("b", F.struct(F.col("s"), (-F.col("b")).alias("nb"))).alias("nn"),
-                                 F.max("s").alias("s"))
-    return best
+    return allc.groupBy("a").agg(
+        F.max_by("b", F.struct(F.col("s"), (-F.col("b")).alias("nb"))).alias("nn"), F.max("s").alias("s")
+    )
 
 
 def _merge_round(member: DataFrame, stats: DataFrame, pairs: DataFrame, cut: float | None) -> DataFrame:
@@ -150,13 +169,29 @@ def _materialize(df: DataFrame, tag: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _roots(nodes: DataFrame, parent: DataFrame, tag: str) -> DataFrame:
+    """Root of every node in a forest given ``parent`` edges (child -> parent), by pointer jumping."""
+    cur = nodes.select(F.col("sid").alias("node"), F.col("sid").alias("root"))
+    p = parent.select(F.col("child").alias("root"), F.col("parent").alias("up"))
+    while True:
+        nxt = cur.join(p, "root", "left").select("node", F.coalesce("up", "root").alias("root"))
+        nxt = _materialize(nxt, tag)
+        changed = nxt.join(cur.withColumnRenamed("root", "old"), "node").filter(F.col("root") != F.col("old"))
+        cur = nxt
+        if changed.limit(1).count() == 0:
+            return cur
+
+
 def average_linkage(points: DataFrame, max_clusters: int = 5, max_rounds: int = 10_000
                     ) -> tuple[DataFrame, DataFrame]:
     """(series cluster labels, merge history) by rounds of mutual-nearest-neighbour merges.
 
-    A first pass builds the whole dendrogram to find the cut height (the
-    (N - k)-th smallest merge height); a second pass merges only up to that
-    height. Each round's membership is checkpointed to cut its lineage.
+    The rounds build the whole dendrogram (average linkage is reducible, so
+    mutual nearest neighbours merge at their true heights). The cut keeps
+    the N - k lowest merges; because heights never decrease towards the
+    root, those merges are closed under "children first", and each series'
+    cluster is its root in the forest of kept merges. Every round's state is
+    written under the shared checkpoint folder, cutting its lineage.
     Returns empty tables when fewer than two series have outlier days.
     """
     spark: SparkSession = points.sparkSession
@@ -164,44 +199,41 @@ def average_linkage(points: DataFrame, max_clusters: int = 5, max_rounds: int =
     od, d = outlier_sets(points)
     stats = _materialize(series_stats(od, d), "outlier-series")
     n = stats.count()
+    empty_hist = spark.createDataFrame([], "a long, b long, height double, round int")
     if n < 2:
-        return (spark.createDataFrame([], "job_idx long, metric_id int, cluster int"),
-                spark.createDataFrame([], "a long, b long, height double, round int"))
+        return spark.createDataFrame([], "job_idx long, metric_id int, cluster int"), empty_hist
     k = cluster_count(n, max_clusters)
     pairs = _materialize(sharing_pairs(od, stats, d).select("a", "b", "corr"), "outlier-pairs")
-
-    def run(cut: float | None, stop_at: int):
-        member = stats.select("sid", F.col("sid").alias("cid"))
-        history = None
-        remaining, rnd = n, 0
-        while remaining > stop_at and rnd < max_rounds:
-            rnd += 1
-            merged = _materialize(_merge_round(member, stats, pairs, cut), "merges")
-            found = merged.count()
-            if found == 0:
-                break
-            step = merged.withColumn("round", F.lit(rnd))
-            history = step if history is None else history.unionByName(step)
-            member = member.join(merged.select(F.col("b").alias("old"), F.col("a").alias("new")),
-                                 F.col("cid") == F.col("old"), "left").select(
-                "sid", F.coalesce(F.col("new"), F.col("cid")).alias("cid")
-            )
-            member = _materialize(member, "members")
-            remaining -= found
-        return member, history
-
-    _, full = run(None, 1)
-    cut = None
-    if full is not None and n - k > 0:
-        ranked = rank_within(full.select("height", "a"), [], ["height", "a"], "rk")
-        row = ranked.filter(F.col("rk") == n - k).select("height").first()
-        cut = float(row.height) if row else None
-    member, _ = run(cut if cut is not None else -1.0, k) if n - k > 0 else (
-        stats.select("sid", F.col("sid").alias("cid")), None)
-    labels = member.join(stats.select("sid", *SERIES), "sid")
-    numbered = rank_within(labels.select("cid").distinct(), [], ["cid"], "cluster")
-    out = numbered.join(labels, "cid").select(*SERIES, F.col("cluster").cast("int").alias("cluster"))
-    history = full if full is not None else spark.createDataFrame([], "a long, b long, height double, round int")
+    member = stats.select("sid", F.col("sid").alias("cid"))
+    history = None
+    remaining, rnd = n, 0
+    while remaining > 1 and rnd < max_rounds:
+        rnd += 1
+        merged = _materialize(_merge_round(member, stats, pairs, None), "merges")
+        found = merged.count()
+        if found == 0:
+            break
+        step = merged.withColumn("round", F.lit(rnd))
+        history = step if history is None else history.unionByName(step)
+        member = member.join(merged.select(F.col("b").alias("old"), F.col("a").alias("new")),
+                             F.col("cid") == F.col("old"), "left").select(
+            "sid", F.coalesce(F.col("new"), F.col("cid")).alias("cid")
+        )
+        member = _materialize(member, "members")
+        remaining -= found
+    if history is None:
+        history = empty_hist
+    history = _materialize(history, "merge-history")
+    keep = n - k
+    if keep > 0:
+        ranked = rank_within(history, [], ["height", "round", "a", "b"], "_rk")
+        kept = ranked.filter(F.col("_rk") <= keep)
+        roots = _roots(stats, kept.select(F.col("b").alias("child"), F.col("a").alias("parent")), "roots")
+    else:
+        roots = stats.select(F.col("sid").alias("node"), F.col("sid").alias("root"))
+    labels = roots.join(stats.select(F.col("sid").alias("node"), *SERIES), "node")
+    numbered = rank_within(labels.select("root").distinct(), [], ["root"], "cluster")
+    out = numbered.join(labels, "root").select(*SERIES, F.col("cluster").cast("int").alias("cluster"))
     return out, history
 
 

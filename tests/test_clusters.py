@@ -1,0 +1,65 @@
+"""Outlier clustering against a direct average-linkage computation on a small input."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+
+from daybook.operators import cluster
+from tests.helpers import points
+
+
+def _brute_force(sets: dict[int, set], k: int) -> list[set]:
+    """Plain average linkage over the full 1 - |r| matrix, merged in height order."""
+    ids = sorted(sets)
+    days = sorted(set().union(*sets.values()))
+    d = len(days)
+    x = np.array([[1.0 if day in sets[i] else 0.0 for day in days] for i in ids])
+    n = len(ids)
+    dist = np.zeros((n, n))
+    for a in range(n):
+        for b in range(n):
+            na, nb, c = x[a].sum(), x[b].sum(), (x[a] * x[b]).sum()
+            den = np.sqrt(na * (d - na) * nb * (d - nb))
+            r = (d * c - na * nb) / den if den > 0 else 0.0
+            dist[a, b] = 1 - abs(r)
+    clusters = [{i} for i in range(n)]
+    while len(clusters) > k:
+        best = None
+        for i in range(len(clusters)):
+            for j in range(i + 1, len(clusters)):
+                h = np.mean([dist[a, b] for a in clusters[i] for b in clusters[j]])
+                if best is None or h < best[0] - 1e-12:
+                    best = (h, i, j)
+        _, i, j = best
+        clusters[i] |= clusters[j]
+        del clusters[j]
+    return sorted(({ids[m] for m in c} for c in clusters), key=min)
+
+
+def test_linkage_matches_brute_force(spark):
+    rng = np.random.default_rng(17)
+    start = dt.date(2024, 1, 1)
+    rows = []
+    hot = {10, 40, 70}
+    for m in range(1, 13):
+        base = rng.normal(100, 1, 120)
+        spikes = set(rng.choice(120, 2, replace=False).tolist())
+        if m % 3 == 0:
+            spikes |= hot
+        for s in spikes:
+            base[s] += 50
+        for day, v in enumerate(base):
+            rows.append((1, m, start + dt.timedelta(days=day), float(v)))
+    pts = points(spark, rows)
+    od, _ = cluster.outlier_sets(pts)
+    sets = {}
+    for r in od.collect():
+        sets.setdefault(r.metric_id, set()).add(r.ds)
+    labels, _ = cluster.average_linkage(pts)
+    got = {}
+    for r in labels.collect():
+        got.setdefault(r.cluster, set()).add(r.metric_id)
+    k = cluster.cluster_count(len(sets))
+    assert sorted(got.values(), key=min) == _brute_force(sets, k)

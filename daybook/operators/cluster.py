@@ -93,7 +93,7 @@ def cluster_count(n_series: int, max_clusters: int = 5) -> int:
 TOP_LIMIT = 10_000
 
 
-def _nearest(clusters: DataFrame, corr: DataFrame) -> DataFrame:
+def _nearest(clusters: DataFrame, corr: DataFrame, n_clusters: int) -> DataFrame:
     """Each cluster's nearest neighbour (largest average |r|; smaller id on ties).
 
     Sharing partners are scored from the sparse table. The best partner
@@ -111,13 +111,10 @@ def _nearest(clusters: DataFrame, corr: DataFrame) -> DataFrame:
         "a", "b", ((F.col("Ga") * F.col("Gb") + F.col("corr")) / (F.col("sa") * F.col("sb"))).alias("s")
     )
     degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    max_deg = degree.agg(F.max("deg")).first()[0] or 0
     ordered = c.select("cid", "gbar", (-F.col("gbar")).alias("_neg"))
-    if max_deg + 2 <= TOP_LIMIT:
-        # A proven-small candidate list: the first max_deg + 2 clusters by mean g.
-        head = ordered.orderBy("_neg", "cid").limit(max_deg + 2)
-        top = head.withColumn("rk", F.row_number().over(Window.orderBy("_neg", "cid")))
-        top = F.broadcast(top)
+    if n_clusters <= TOP_LIMIT:
+        # At most TOP_LIMIT clusters: the whole ranked list is small enough to broadcast.
+        top = F.broadcast(ordered.withColumn("rk", F.row_number().over(Window.orderBy("_neg", "cid"))))
     else:
         top = rank_within(ordered, [], ["_neg", "cid"], "rk")
     wants = c.join(degree, c["cid"] == degree["a"], "left").select(
@@ -136,7 +133,8 @@ def _nearest(clusters: DataFrame, corr: DataFrame) -> DataFrame:
     )
 
 
-def _merge_round(member: DataFrame, stats: DataFrame, pairs: DataFrame, cut: float | None) -> DataFrame:
+def _merge_round(member: DataFrame, stats: DataFrame, pairs: DataFrame, cut: float | None,
+                 n_clusters: int) -> DataFrame:
     """Mutual-nearest-neighbour merges (a < b, height) of the current clusters."""
     clusters = member.join(stats.select("sid", "g"), "sid").groupBy("cid").agg(
         F.count(F.lit(1)).alias("size"), F.sum("g").alias("G")
@@ -148,7 +146,7 @@ def _merge_round(member: DataFrame, stats: DataFrame, pairs: DataFrame, cut: flo
         .select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b"), "corr")
         .groupBy("a", "b").agg(F.sum("corr").alias("corr"))
     )
-    nn = _nearest(clusters, cc)
+    nn = _nearest(clusters, cc, n_clusters)
     x, y = nn.alias("x"), nn.alias("y")
     mutual = x.join(y, F.col("x.nn") == F.col("y.a")).filter(
         (F.col("y.nn") == F.col("x.a")) & (F.col("x.a") < F.col("x.nn"))
@@ -209,7 +207,7 @@ def average_linkage(points: DataFrame, max_clusters: int = 5, max_rounds: int =
     remaining, rnd = n, 0
     while remaining > 1 and rnd < max_rounds:
         rnd += 1
-        merged = _materialize(_merge_round(member, stats, pairs, None), "merges")
+        merged = _materialize(_merge_round(member, stats, pairs, None, remaining), "merges")
         found = merged.count()
         if found == 0:
             break

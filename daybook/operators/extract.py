@@ -153,10 +153,19 @@ def snapshot_rows(samples: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_ledger(rows: DataFrame, execution: _dt.datetime) -> DataFrame:
-    """One ledger row per loaded (job, date): records and the newest source time."""
-    return rows.groupBy("job_id", "biz_date").agg(
-        F.count(F.lit(1)).cast("int").alias("records_processed"),
+def snapshot_ledger(rows: DataFrame, plan: DataFrame, execution: _dt.datetime) -> DataFrame:
+    """One ledger row per loaded (job, date): records written and the source maximum it covers.
+
+    The mark is the newest source time the plan saw for that date (rows
+    without an auid included), so a re-run finds the date current.
+    """
+    loaded = plan.filter(F.col("action") == "load").select("job_id", "biz_date", "source_max")
+    counts = rows.groupBy("job_id", "biz_date").agg(F.count(F.lit(1)).cast("int").alias("records_processed"))
+    return loaded.join(counts, ["job_id", "biz_date"], "left").select(
+        "job_id",
+        "biz_date",
+        F.coalesce("records_processed", F.lit(0)).alias("records_processed"),
         F.lit(0).alias("records_failed"),
-        F.max("timestamp").alias("max_data_timestamp"),
-    ).withColumn("execution_timestamp", F.lit(execution))
+        F.col("source_max").alias("max_data_timestamp"),
+        F.lit(execution).alias("execution_timestamp"),
+    )

@@ -102,7 +102,7 @@ def daily_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     agg = log.groupBy(*key).agg(
         F.max_by(
             F.struct("metric_value", "metric_timestamp", "submission_timestamp", "processed_at"),
-            F.struct("submission_timestamp", "seq"),
+            F.struct("submission_timestamp", "seq", (-F.unix_micros("processed_at")).alias("first")),
         ).alias("w"),
         F.min("processed_at").alias("created_at"),
     )

@@ -43,6 +43,24 @@ def validate_samples(spark: SparkSession, root: str, n_days: int = 365) -> DataF
     return ingest.judge_samples(s, n_days).select("seq", "reason", "biz_date")
 
 
+def rejected_samples(spark: SparkSession, root: str, n_days: int = 365) -> DataFrame:
+    """Dead-letter rows: every distinct rejected sample with its reason and raw input."""
+    s = load_samples(spark, root).dropDuplicates(["seq"])
+    judged = ingest.judge_samples(s, n_days).filter(F.col("reason").isNotNull())
+    return judged.select(
+        "seq",
+        "endpoint_path",
+        "reason",
+        "metric_name",
+        F.col("job").alias("metric_job_name"),
+        F.col("labels")["biz_date"].alias("biz_date_raw"),
+        F.col("labels").alias("provided_labels"),
+        F.col("value").alias("sample_value"),
+        F.col("sample_ts_ms").alias("sample_timestamp_ms"),
+        "received_at",
+    )
+
+
 def accepted_samples(spark: SparkSession, root: str, n_days: int = 365) -> DataFrame:
     """Samples passing every ingest rule, with their parsed business date."""
     return ingest.judge_samples(load_samples(spark, root), n_days).filter(F.col("reason").isNull())

@@ -195,3 +195,10 @@ FROM (SELECT DISTINCT ON (seq) * FROM metric_samples
       WHERE sample_ts_ms BETWEEN 1740000000000 AND 1740000000999)
 GROUP BY ALL
 """
+
+REJECTED_SAMPLES_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (seq) *, labels['biz_date'] AS raw FROM metric_samples)
+SELECT seq, endpoint_path, {_verdict()} AS reason, metric_name, job AS metric_job_name, raw AS biz_date_raw,
+  labels AS provided_labels, value AS sample_value, sample_ts_ms AS sample_timestamp_ms, received_at
+FROM s WHERE ({_verdict()}) IS NOT NULL
+"""

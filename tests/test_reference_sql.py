@@ -14,6 +14,7 @@ from tests.compare import duck, same_rows
 CASES = [
     ("validate_samples", push.validate_samples, push_sql.VALIDATE_SAMPLES_SQL),
     ("push_ingest_daily", push.push_ingest_daily, push_sql.PUSH_INGEST_DAILY_SQL),
+    ("rejected_samples", push.rejected_samples, push_sql.REJECTED_SAMPLES_SQL),
     ("ingest_series_registry", push.ingest_series_registry, push_sql.INGEST_SERIES_REGISTRY_SQL),
     ("series_key", push.series_keys, push_sql.SERIES_KEY_SQL),
     ("business_date", push.business_dates, push_sql.BUSINESS_DATE_SQL),

@@ -146,7 +146,7 @@ def _merge_round(member: DataFrame, stats: DataFrame, pairs: DataFrame, cut: flo
         .select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b"), "corr")
         .groupBy("a", "b").agg(F.sum("corr").alias("corr"))
     )
-    nn = _nearest(clusters, cc, n_clusters)
+    nn = _materialize(_nearest(clusters, cc, n_clusters), "nearest")
     x, y = nn.alias("x"), nn.alias("y")
     mutual = x.join(y, F.col("x.nn") == F.col("y.a")).filter(
         (F.col("y.nn") == F.col("x.a")) & (F.col("x.a") < F.col("x.nn"))

@@ -29,10 +29,13 @@ def keyed_range_points(parsed: DataFrame) -> DataFrame:
 
 
 def latest_points(points: DataFrame, key: list[str]) -> DataFrame:
-    """One point per key: the latest ``fetched_at``, then the highest ``response_id``."""
-    return points.groupBy(*key).agg(
-        F.max_by(F.col("value"), F.struct("fetched_at", "response_id")).alias("metric_value")
-    )
+    """One point per key: the latest ``fetched_at``, then the highest ``response_id``.
+
+    A point repeated inside one response keeps its last occurrence in the
+    body, as an upsert applied in body order would.
+    """
+    order = F.struct("fetched_at", "response_id", "series_index", "point_index")
+    return points.groupBy(*key).agg(F.max_by(F.col("value"), order).alias("metric_value"))
 
 
 def selector_marks(runs: DataFrame) -> DataFrame:

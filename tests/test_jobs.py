@@ -103,3 +103,70 @@ def test_stream_ingest_is_independent_of_batches_and_restarts(spark, sf_small):
     assert _daily(spark, store) == before
     batch = sorted((norm(tuple(r)) for r in push.push_ingest_daily(spark, sf_small).collect()), key=repr)
     assert before == batch
+
+
+def test_count_and_attempt_streams_equal_batch_over_many_batches(spark, sf_small):
+    from daybook.operators import reports
+    from daybook.plans import report
+    from daybook.streaming import reports as sreports
+
+    folder = _stage_in_parts(spark, sf_small, 3)
+    schema = spark.read.parquet(os.path.join(sf_small, "metric_samples.parquet")).schema
+    base = tempfile.mkdtemp(prefix="counts-")
+    q = sreports.start_count_stream(singest.sample_stream(spark, folder, schema, max_files=1), base)
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in sreports.window_counts(spark, os.path.join(base, "counts_log")).collect())
+    once = tempfile.mkdtemp(prefix="counts-once-")
+    q = sreports.start_count_stream(singest.sample_stream(spark, folder, schema), once)
+    q.awaitTermination()
+    want = sorted(tuple(r) for r in sreports.window_counts(spark, os.path.join(once, "counts_log")).collect())
+    assert got == want
+
+    abase = tempfile.mkdtemp(prefix="attempts-")
+    rows = reports.report_rows(singest.sample_stream(spark, folder, schema, max_files=1), report.REPORT_METRIC,
+                               report.REPORT_START, report.REPORT_END, dedupe=False)
+    q = sreports.start_attempt_stream(rows, abase)
+    q.awaitTermination()
+    streamed = sorted(tuple(r) for r in sreports.attempts_from_log(spark, abase).collect())
+    batch = sorted(tuple(r) for r in report.submission_attempts(spark, sf_small).collect())
+    assert streamed == batch
+
+
+def test_convert_stream_single_batch_equals_batch_conversion(spark, sf_small):
+    from daybook.plans import stored, streams
+
+    got = sorted(norm(tuple(r)) for r in streams.stream_convert(spark, sf_small, tempfile.mkdtemp()).collect())
+    want = sorted(norm(tuple(r)) for r in stored.business_date_conversion(spark, sf_small).collect())
+    assert got == want
+
+
+def test_convert_stream_keeps_marks_and_slots_across_runs(spark):
+    import datetime as dt
+    import json
+
+    import pandas as pd
+
+    from daybook.streaming import convert as sconvert
+
+    def line(i, name, k, ts):
+        # Made-up export lines for the test.
+        return json.dumps({"metric": {"__name__": name, "job": "j", "biz_date": "03/02/2025", "k": k},
+                           "values": [float(i)], "timestamps": [ts]})
+
+    t0 = 1738573200000  # 2025-02-03 09:00 UTC
+    folder = tempfile.mkdtemp(prefix="exports-")
+    pd.DataFrame({"line_id": [1, 2], "line": [line(1, "m", "a", t0), line(2, "m", "b", t0 + 1000)]}) \
+        .to_parquet(os.path.join(folder, "part-0.parquet"))
+    store = sconvert.ConvertStore(tempfile.mkdtemp(prefix="convert-"))
+    schema = "line_id long, line string"
+    q = sconvert.start_convert_stream(spark.readStream.schema(schema).parquet(folder), store)
+    q.awaitTermination()
+    # A later run: one newer series and one older than the job's mark (not converted again).
+    pd.DataFrame({"line_id": [3, 4], "line": [line(3, "m", "c", t0 + 5000), line(4, "m", "d", t0 - 1000)]}) \
+        .to_parquet(os.path.join(folder, "part-1.parquet"))
+    q = sconvert.start_convert_stream(spark.readStream.schema(schema).parquet(folder), store)
+    q.awaitTermination()
+    out = sorted((r.series_key, r.ts.replace(tzinfo=None)) for r in sconvert.converted_samples(spark, store).collect())
+    day = dt.datetime(2025, 2, 3)
+    assert out == [('{"k":"a"}', day), ('{"k":"b"}', day + dt.timedelta(seconds=1)),
+                   ('{"k":"c"}', day + dt.timedelta(seconds=2))]

@@ -60,3 +60,62 @@ def apply_retention(points: DataFrame, as_of: _dt.date, retention_days: int, arc
     write_points(retained, retained_path)
     kept = read_points(points.sparkSession, retained_path).count()
     return {"cutoff": cutoff, "archived": archived, "retained": kept}
+
+
+def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, staging: str,
+                       buckets: int = BUCKETS) -> int:
+    """Merge incoming points into a partitioned points table, rewriting only touched partitions.
+
+    ``incoming`` has the points columns. The (month, bucket) partitions it
+    touches are read, merged (an incoming point replaces the stored one with
+    the same series and time) and written to ``staging``; the table is then
+    overwritten from the staged copy with dynamic partition overwrite, so
+    untouched partitions are never read or written and no plan overwrites
+    the files it reads. Returns the number of partitions rewritten.
+    """
+    inc = with_layout(incoming.select("job_idx", "metric_id", "metric_timestamp", "metric_value", "run_id"), buckets)
+    touched = inc.select("month", "bucket").distinct()
+    n_touched = touched.count()
+    stored = read_points(spark, path)
+    key = ["job_idx", "metric_id", "metric_timestamp"]
+    current = stored.join(F.broadcast(touched), ["month", "bucket"], "left_semi") if n_touched <= 100_000 \
+        else stored.join(touched, ["month", "bucket"], "left_semi")
+    kept = current.join(inc.select(*key), key, "left_anti")
+    merged = kept.unionByName(inc.select(*kept.columns))
+    (
+        merged.repartition("month", "bucket")
+        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp")
+        .write.mode("overwrite")
+        .partitionBy("month", "bucket")
+        .parquet(staging)
+    )
+    staged = read_points(spark, staging)
+    (
+        staged.repartition("month", "bucket")
+        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month", "bucket")
+        .parquet(path)
+    )
+    return n_touched
+
+
+def compact_old_partitions(spark: SparkSession, path: str, older_than: _dt.date, staging: str) -> int:
+    """Rewrite partitions of months before ``older_than`` as one sorted file each.
+
+    Old months stop changing, so one file per (month, bucket) is the
+    cheapest layout to scan. The rewrite goes through a staging copy and
+    dynamic partition overwrite, like ``upsert_partitioned``.
+    """
+    old = read_points(spark, path).filter(F.col("month") < F.lit(older_than.replace(day=1)))
+    parts = old.select("month", "bucket").distinct().count()
+    if parts == 0:
+        return 0
+    old.repartition("month", "bucket").sortWithinPartitions("job_idx", "metric_id", "metric_timestamp") \
+        .write.mode("overwrite").partitionBy("month", "bucket").parquet(staging)
+    read_points(spark, staging).repartition("month", "bucket") \
+        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("month", "bucket").parquet(path)
+    return parts

@@ -22,9 +22,15 @@ from daybook.operators.reports import _epoch_ms
 EXACT_CARDINALITY_LIMIT = 200
 
 
-def latest_sample(samples: DataFrame, drop=("biz_date",)) -> DataFrame:
-    """Each series' value at its latest valid submission time (lowest seq on a tie)."""
+def latest_sample(samples: DataFrame, drop=("biz_date",), newer_than_ms: int | None = None) -> DataFrame:
+    """Each series' value at its latest valid submission time (lowest seq on a tie).
+
+    With ``newer_than_ms`` only samples after that watermark take part, so
+    series without newer samples are left out.
+    """
     valid = samples.filter(dates.valid_epoch_ms(F.col("sample_ts_ms")))
+    if newer_than_ms is not None:
+        valid = valid.filter(F.col("sample_ts_ms") > F.lit(newer_than_ms))
     keyed = valid.select(
         F.coalesce("metric_name", F.lit("")).alias("metric_name"),
         F.coalesce("job", F.lit("")).alias("job"),

@@ -214,3 +214,39 @@ def test_forecast_laws(spark):
         if model == "bounded":
             cap = 1.5 * max(v for *_, v in rows)
             assert all(0 <= r.yhat <= cap for r in fc)
+
+
+@pytest.mark.parametrize(
+    "method,expected",
+    [
+        ("ffill", [10.0, 10.0, 10.0, 40.0]),
+        ("bfill", [10.0, 40.0, 40.0, 40.0]),
+        ("interpolate", [10.0, 20.0, 30.0, 40.0]),
+        ("mean", [10.0, 25.0, 25.0, 40.0]),
+        ("unknown", [10.0, 10.0, 10.0, 40.0]),
+    ],
+)
+def test_regularize_methods(spark, method, expected):
+    p = points(spark, [(1, 1, dt.date(2024, 1, 1), 10), (1, 1, dt.date(2024, 1, 4), 40)])
+    got = [r.y for r in sr.regularize(p, method).orderBy("ds").collect()]
+    assert got == expected
+
+
+def test_select_points_by_selector_and_range(spark):
+    from daybook.operators import catalog
+
+    cat = spark.createDataFrame(
+        [(1, 1, "jobA", "cpu", {"region": "emea", "env": "prod"}),
+         (1, 2, "jobA", "cpu", {"region": "apac"}),
+         (2, 1, "jobB", "mem", {"region": "emea"})],
+        "job_idx long, metric_id int, job_id string, metric_name string, metric_labels map<string,string>",
+    )
+    pts = points(spark, [(1, 1, dt.date(2024, 1, d), d) for d in (1, 2, 3)]
+                 + [(1, 2, dt.date(2024, 1, 2), 5), (2, 1, dt.date(2024, 1, 2), 7)])
+    got = catalog.select_points(pts, cat, 'cpu{region=~"em.*",env!="dev"}',
+                                dt.datetime(2024, 1, 2, tzinfo=UTC), dt.datetime(2024, 1, 3, tzinfo=UTC))
+    assert sorted((r.job_idx, r.metric_id, r.metric_value) for r in got.collect()) == [(1, 1, 2.0), (1, 1, 3.0)]
+    got = catalog.select_points(pts, cat, '{job="jobB"}')
+    assert [(r.job_idx, r.metric_id) for r in got.collect()] == [(2, 1)]
+    got = catalog.select_points(pts, cat, 'cpu{missing=""}')
+    assert sorted({(r.job_idx, r.metric_id) for r in got.collect()}) == [(1, 1), (1, 2)]

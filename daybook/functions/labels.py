@@ -28,7 +28,7 @@ def drop_labels(labels, names: Iterable[str]) -> Column:
 
 def sorted_entries(labels) -> Column:
     """Map entries as an array of (key, value) structs sorted by key."""
-    return F.array_sort(F.map_entries(_col(labels)))
+    return F.sort_array(F.map_entries(_col(labels)))
 
 
 def labels_json(labels) -> Column:

@@ -22,16 +22,18 @@ REASON_BAD_FORMAT = "bad date format"
 REASON_OUT_OF_WINDOW = "out of window"
 
 
-def verdict(job: Column, ts_ms: Column, date_label: Column, n_days: int = 365) -> tuple[Column, Column]:
+def verdict(job: Column, ts_ms: Column, date_label: Column, n_days: int = 365,
+            parsed: Column | None = None) -> tuple[Column, Column]:
     """(reason, biz_date) for one sample; reason is null when every rule passes.
 
     Rules, first failure wins: missing job, invalid timestamp (outside years
     1-9999), missing biz_date label, bad date format (not strict d/m/yyyy),
     out of window (submitted before the date's midnight or more than
-    ``n_days`` after it).
+    ``n_days`` after it). Pass ``parsed`` (a column already holding the
+    day-first parse of the label) to parse each label only once.
     """
     n = n_days if n_days > 0 else 365
-    biz = dates.parse_day_first(date_label)
+    biz = parsed if parsed is not None else dates.parse_day_first(date_label)
     start_ms = dates.date_start_ms(biz)
     reason = (
         F.when(job.isNull() | (job == ""), F.lit(REASON_MISSING_JOB))
@@ -51,10 +53,11 @@ def judge_samples(samples: DataFrame, n_days: int = 365) -> DataFrame:
 
     Expects ``job``, ``labels`` and ``sample_ts_ms`` columns.
     """
-    reason, biz = verdict(
-        F.col("job"), F.col("sample_ts_ms"), F.col("labels")["biz_date"], n_days
+    parsed = samples.withColumn("biz_date", dates.parse_day_first(F.col("labels")["biz_date"]))
+    reason, _ = verdict(
+        F.col("job"), F.col("sample_ts_ms"), F.col("labels")["biz_date"], n_days, F.col("biz_date")
     )
-    return samples.withColumn("reason", reason).withColumn("biz_date", biz)
+    return parsed.withColumn("reason", reason)
 
 
 def with_series_identity(df: DataFrame, drop=("biz_date",)) -> DataFrame:

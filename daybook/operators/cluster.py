@@ -207,7 +207,7 @@ def average_linkage(points: DataFrame, max_clusters: int = 5, max_rounds: int =
     remaining, rnd = n, 0
     while remaining > 1 and rnd < max_rounds:
         rnd += 1
-        merged = _materialize(_merge_round(member, stats, pairs, None, remaining), "merges")
+        merged = _merge_round(member, stats, pairs, None, remaining)
         found = merged.count()
         if found == 0:
             break

@@ -51,13 +51,13 @@ def forecast_bounded(spark: SparkSession, root: str, horizon: int = 20) -> DataF
 def forecast_adaptive(spark: SparkSession, root: str, horizon_days: int = 90) -> DataFrame:
     """Class-adapted logistic forecasts; Not Suitable and short series are skipped."""
     points = load_points(spark, root)
-    ft = classify.feature_table(points)
+    g = classify.materialized_grid(points)
+    ft = classify.feature_table(points, grid=g)
     classes = classify.classify_by_features(ft)
     params = classify.adaptive_params(ft, classes).join(ft.select(*SERIES, "rows"), SERIES)
     usable = params.filter((F.col("category") != NOT_SUITABLE) & (F.col("rows") >= 60)).select(
         *SERIES, "category", F.to_json("params").alias("params")
     )
-    g = sr.grid(points)
     fc = forecast.forecast_adaptive(g, usable, horizon_days)
     return fc.join(usable.select(*SERIES, "category"), SERIES).select(*SERIES, "ds", "yhat", "category")
 

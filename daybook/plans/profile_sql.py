@@ -170,15 +170,26 @@ SELECT s.job_idx, s.metric_id,
 FROM ({_SERIES}) s LEFT JOIN r USING (job_idx, metric_id)
 """
 
+def _quartile(xs: str, p: float) -> str:
+    """Linear interpolation between order statistics at (n - 1) p, in the same arithmetic as the job."""
+    pos = f"((len({xs}) - 1) * {p})"
+    lo, hi = f"floor({pos})", f"ceil({pos})"
+    return (
+        f"(CASE WHEN {lo} = {hi} THEN {xs}[{lo}::INT + 1] "
+        f"ELSE ({hi} - {pos}) * {xs}[{lo}::INT + 1] + ({pos} - {lo}) * {xs}[{hi}::INT + 1] END)"
+    )
+
+
 SHAPE_STATS_SQL = f"""
 WITH g AS (SELECT *, avg(y) OVER (PARTITION BY job_idx, metric_id) AS m FROM ({GRID})),
 a AS (SELECT job_idx, metric_id, avg((y - m) ^ 2) AS m2, avg((y - m) ^ 3) AS m3, avg((y - m) ^ 4) AS m4,
-        var_pop(y) AS v, quantile_cont(y, 0.75) - quantile_cont(y, 0.25) AS iqr FROM g GROUP BY ALL)
+        var_pop(y) AS v, list_sort(list(y)) AS ys FROM g GROUP BY ALL),
+q AS (SELECT *, {_quartile('ys', 0.75)} - {_quartile('ys', 0.25)} AS iqr FROM a)
 SELECT s.job_idx, s.metric_id,
   CASE WHEN coalesce(v, 0) = 0 THEN 'NaN'::DOUBLE ELSE m3 / m2 ^ 1.5 END AS skewness,
   CASE WHEN coalesce(v, 0) = 0 THEN 'NaN'::DOUBLE ELSE m4 / m2 ^ 2 - 3 END AS kurtosis,
   coalesce(iqr, 'NaN'::DOUBLE) AS iqr
-FROM ({_SERIES}) s LEFT JOIN a USING (job_idx, metric_id)
+FROM ({_SERIES}) s LEFT JOIN q USING (job_idx, metric_id)
 """
 
 VALUE_ENTROPY_SQL = f"""

@@ -43,6 +43,7 @@ CASES = [
     ("variation", profile.variation, profile_sql.VARIATION_SQL),
     ("autocorrelation", profile.autocorrelation, profile_sql.AUTOCORRELATION_SQL),
     ("stability", profile.stability, profile_sql.STABILITY_SQL),
+    ("shape_stats", profile.shape_stats, profile_sql.SHAPE_STATS_SQL),
     ("value_entropy", profile.value_entropy, profile_sql.VALUE_ENTROPY_SQL),
     ("oscillation_counts", profile.oscillation_counts, profile_sql.OSCILLATION_COUNTS_SQL),
     ("neighbourhood_peaks", profile.neighbourhood_peaks, profile_sql.NEIGHBOURHOOD_PEAKS_SQL),

@@ -226,16 +226,17 @@ SELECT s.job_idx, s.metric_id, coalesce(peaks, 0) AS peaks FROM ({_SERIES}) s LE
 """
 
 IQR_OUTLIERS_SQL = f"""
-WITH g AS (SELECT *, quantile_cont(y, 0.25) OVER w AS q1, quantile_cont(y, 0.75) OVER w AS q3
-           FROM ({GRID}) WINDOW w AS (PARTITION BY job_idx, metric_id)),
-r AS (SELECT job_idx, metric_id, CASE WHEN count(*) < 10 THEN 0
+WITH gq AS (SELECT job_idx, metric_id, list_sort(list(y)) AS ys FROM ({GRID}) GROUP BY ALL),
+gf AS (SELECT job_idx, metric_id, {_quartile('ys', 0.25)} AS q1, {_quartile('ys', 0.75)} AS q3 FROM gq),
+r AS (SELECT g.job_idx, g.metric_id, CASE WHEN count(*) < 10 THEN 0
         ELSE avg(CASE WHEN y < q1 - 1.5 * (q3 - q1) OR y > q3 + 1.5 * (q3 - q1) THEN 1.0 ELSE 0.0 END) END AS ratio
-      FROM g GROUP BY ALL),
-f AS (SELECT *, quantile_cont(metric_value, 0.25) OVER w AS q1, quantile_cont(metric_value, 0.75) OVER w AS q3
-      FROM series_points WHERE NOT isnan(metric_value) AND NOT isinf(metric_value)
-      WINDOW w AS (PARTITION BY job_idx, metric_id)),
+      FROM ({GRID}) g JOIN gf USING (job_idx, metric_id) GROUP BY ALL),
+fin AS (SELECT * FROM series_points WHERE NOT isnan(metric_value) AND NOT isinf(metric_value)),
+fq AS (SELECT job_idx, metric_id, list_sort(list(metric_value)) AS vs FROM fin GROUP BY ALL),
+ff AS (SELECT job_idx, metric_id, {_quartile('vs', 0.25)} AS q1, {_quartile('vs', 0.75)} AS q3 FROM fq),
 d AS (SELECT job_idx, metric_id, list_sort(list(DISTINCT (metric_timestamp AT TIME ZONE 'UTC')::DATE)) AS dates
-      FROM f WHERE q3 > q1 AND (metric_value < q1 - 1.5 * (q3 - q1) OR metric_value > q3 + 1.5 * (q3 - q1))
+      FROM fin JOIN ff USING (job_idx, metric_id)
+      WHERE q3 > q1 AND (metric_value < q1 - 1.5 * (q3 - q1) OR metric_value > q3 + 1.5 * (q3 - q1))
       GROUP BY ALL)
 SELECT s.job_idx, s.metric_id, coalesce(ratio, 0) AS outlier_ratio, coalesce(dates, []::DATE[]) AS outlier_dates
 FROM ({_SERIES}) s LEFT JOIN r USING (job_idx, metric_id) LEFT JOIN d USING (job_idx, metric_id)

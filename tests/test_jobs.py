@@ -170,3 +170,24 @@ def test_convert_stream_keeps_marks_and_slots_across_runs(spark):
     day = dt.datetime(2025, 2, 3)
     assert out == [('{"k":"a"}', day), ('{"k":"b"}', day + dt.timedelta(seconds=1)),
                    ('{"k":"c"}', day + dt.timedelta(seconds=2))]
+
+
+def test_count_stream_resumes_without_loss_or_double_counting(spark, sf_small):
+    import shutil
+
+    from daybook.streaming import reports as sreports
+
+    parts = _stage_in_parts(spark, sf_small, 3)
+    schema = spark.read.parquet(os.path.join(sf_small, "metric_samples.parquet")).schema
+    landing = tempfile.mkdtemp(prefix="landing-live-")
+    base = tempfile.mkdtemp(prefix="counts-resume-")
+    shutil.copy(os.path.join(parts, "part-000.parquet"), landing)
+    sreports.start_count_stream(singest.sample_stream(spark, landing, schema), base).awaitTermination()
+    for name in ("part-001.parquet", "part-002.parquet"):
+        shutil.copy(os.path.join(parts, name), landing)
+    sreports.start_count_stream(singest.sample_stream(spark, landing, schema), base).awaitTermination()
+    resumed = sorted(tuple(r) for r in sreports.window_counts(spark, os.path.join(base, "counts_log")).collect())
+    once = tempfile.mkdtemp(prefix="counts-single-")
+    sreports.start_count_stream(singest.sample_stream(spark, parts, schema), once).awaitTermination()
+    single = sorted(tuple(r) for r in sreports.window_counts(spark, os.path.join(once, "counts_log")).collect())
+    assert resumed == single

@@ -91,6 +91,7 @@ def cluster_count(n_series: int, max_clusters: int = 5) -> int:
 
 
 TOP_LIMIT = 10_000
+ROWS_PER_PARTITION = 200_000
 
 
 def _nearest(clusters: DataFrame, corr: DataFrame, n_clusters: int) -> DataFrame:
@@ -202,6 +203,20 @@ def average_linkage(points: DataFrame, max_clusters: int = 5, max_rounds: int =
         return spark.createDataFrame([], "job_idx long, metric_id int, cluster int"), empty_hist
     k = cluster_count(n, max_clusters)
     pairs = _materialize(sharing_pairs(od, stats, d).select("a", "b", "corr"), "outlier-pairs")
+    # The round tables hold one row per cluster or sharing pair: size their
+    # shuffles by that count rather than by the session default.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, min(int(previous), (n + pairs.count()) // ROWS_PER_PARTITION + 1))))
+    try:
+        return _linkage_rounds(spark, stats, pairs, n, k, max_rounds)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _linkage_rounds(spark: SparkSession, stats: DataFrame, pairs: DataFrame, n: int, k: int,
+                    max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    empty_hist = spark.createDataFrame([], "a long, b long, height double, round int")
     member = stats.select("sid", F.col("sid").alias("cid"))
     history = None
     remaining, rnd = n, 0

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(app_name: str = "daybook", master: str | None = None) -> SparkSession:
@@ -67,25 +67,35 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The folder, shared by all executors, in which jobs stage intermediate tables.
 
-    Jobs cut long lineages and stage their outputs there. The folder comes
-    from the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    dir). Only a local-mode session without one gets a fresh temporary
-    folder; on a cluster an unset checkpoint folder is an error.
+    It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). Where neither is set it lies in the warehouse, which executors
+    share too; a machine-local temporary folder is never used.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    root = ctx_dir or conf_dir
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
-        root = tempfile.mkdtemp(prefix="daybook-checkpoint-")
-    if not ctx_dir:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/staging"
         spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+        root = spark.sparkContext.getCheckpointDir() or root
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint root for one job's staging."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+    """A fresh folder under the checkpoint root for one job's staging, deleted when the session's JVM ends."""
+    path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once and read it back.
+
+    Later steps then read files that every executor sees instead of
+    computing the rows again, Spark knows their size when it plans joins,
+    and a lost executor costs no recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

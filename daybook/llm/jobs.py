@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import exact_dedup, mixing, piece_codec, pseudonyms, quality, token_counts, warc
+from daybook.llm import exact_dedup, mixing, piece_codec, pseudonyms, quality, repeated_bytes, repeated_words, token_counts, warc
 from daybook.session import use_utc
 from daybook.sources.tables import read_table
 
@@ -55,3 +55,15 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back from them."""
     return warc.archived(read_table(spark, root, "pages"))
+
+
+def repeated_words_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the passages of 50 words that an earlier one has."""
+    done = repeated_words.without_repeated_words(read_table(spark, root, "documents"))
+    return done.select("doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the strings of 200 bytes that stand elsewhere too."""
+    done = repeated_bytes.without_repeated_bytes(read_table(spark, root, "documents"))
+    return done.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -30,12 +30,12 @@ CHUNK = r"(?s).{256,2048}?[.!?。]|.{1,2048}"
 
 
 def chunk_recipes(docs: DataFrame, identifier: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
-    """One row per document: row_id, doc_id, n_points, text_sha256, chunks (identifier and digest each, in order)."""
+    """One row for each of row_id, doc_id and text: also n_points, text_sha256, chunks (identifier and digest each, in order)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return (
-        docs.select("doc_id", F.length(text).alias("n_points"), F.regexp_replace(text, WHITE_SPACE, "").alias("plain"))
+        docs.select("row_id", "doc_id", F.length(text).alias("n_points"), F.regexp_replace(text, WHITE_SPACE, "").alias("plain"))
         .select(
-            F.monotonically_increasing_id().alias("row_id"),
+            "row_id",
             "doc_id",
             "n_points",
             F.sha2("plain", 256).alias("text_sha256"),
@@ -60,6 +60,18 @@ def exact_duplicates(docs: DataFrame, identifier: Callable[[Column], Column] = F
     points stays, then the one with the smallest doc_id. Returns one row per
     input row: doc_id, keep_id, group_size, kept, text_sha256.
     """
+    return grouped(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text"), identifier).drop("row_id")
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, with its own columns."""
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered")
+    dropped = grouped(numbered.select("row_id", "row.doc_id", "row.text"), F.xxhash64).where("not kept").select("row_id")
+    return numbered.join(staged(dropped, "dropped"), "row_id", "left_anti").select("row.*")
+
+
+def grouped(docs: DataFrame, identifier: Callable[[Column], Column]) -> DataFrame:
+    """The columns of ``exact_duplicates`` and row_id."""
     recipes = staged(chunk_recipes(docs, identifier), "recipes")
     verified = clashing_identifiers(recipes).isEmpty()
     rows = recipes.select(
@@ -72,6 +84,7 @@ def exact_duplicates(docs: DataFrame, identifier: Callable[[Column], Column] = F
     # Written first, so that the join below can split a text that a third of all rows share.
     groups = staged(groups.where("group_size > 1"), "copies").withColumnRenamed("recipe", "shared")
     return rows.join(groups, F.col("recipe") == F.col("shared"), "left").select(
+        "row_id",
         "doc_id",
         F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

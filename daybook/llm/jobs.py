@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import exact_dedup, mixing, piece_codec, pseudonyms, quality, repeated_bytes, repeated_words, token_counts, warc
+from daybook.llm import near_duplicates as similarity
 from daybook.session import use_utc
 from daybook.sources.tables import read_table
 
@@ -67,3 +68,8 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without the strings of 200 bytes that stand elsewhere too."""
     done = repeated_bytes.without_repeated_bytes(read_table(spark, root, "documents"))
     return done.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by nearly equal texts."""
+    return similarity.near_duplicates(read_table(spark, root, "documents"))

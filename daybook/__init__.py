@@ -3,7 +3,7 @@
 Producers push labelled samples that carry a business date. daybook turns
 them into one value per series and business date, loads stored series
 incrementally, reports on submission completeness, and profiles, classifies,
-clusters, backtests and forecasts every series in parallel.
+backtests and forecasts every series in parallel.
 
 Everything is expressed as DataFrame-in, DataFrame-out operators so that
 Catalyst plans the work; Python runs inside tasks only for model fits and

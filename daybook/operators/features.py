@@ -279,11 +279,6 @@ def neighbourhood_peaks(g: DataFrame, radius: int = 10) -> DataFrame:
     return marks.groupBy(*SERIES).agg(F.count_if("pk").cast("int").alias("peaks"))
 
 
-def _fences(values: Column) -> tuple[Column, Column]:
-    q = F.percentile(values, F.array(F.lit(0.25), F.lit(0.75)))
-    return q[0], q[1]
-
-
 def iqr_outliers(g: DataFrame, points: DataFrame) -> DataFrame:
     """Share of outlying grid values and the raw dates that are outliers.
 

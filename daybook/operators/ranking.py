@@ -6,7 +6,8 @@ task becomes the job. ``rank_within`` gives the same 1-based numbers but
 splits every group across tasks:
 
 1. range-partition by (group, order) and sort within partitions, so each
-   partition holds a contiguous slice of the global order;
+   partition holds a contiguous slice of the global order, and write the rows
+   with their places: a second run could cut the slices elsewhere;
 2. take each row's position inside its partition from
    ``monotonically_increasing_id`` (partition id in the high bits);
 3. count rows per (partition, group), a table no larger than
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.session import staged
+
 _POS_MASK = (1 << 33) - 1
 
 
@@ -32,12 +35,13 @@ def rank_within(df: DataFrame, group: list[str], order: list[str], name: str = "
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group + order
-    placed = (
+    placed = staged(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK)))
+        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))),
+        "ranked",
     )
     slices = placed.groupBy("_pid", *group).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")

@@ -206,31 +206,27 @@ def backtest_features(g: DataFrame) -> DataFrame:
     )
 
 
+#: Largest MAPE and RMSE (both in percent, RMSE of the mean) of a predictable series, without and with seasonality.
+ERROR_LIMITS = {False: (30, 50), True: (50, 80)}
+
+
 def classify_backtests(summary: DataFrame, feats: DataFrame) -> DataFrame:
-    """Backtest class per series and model: looser thresholds with seasonality."""
-    t = summary.join(feats, SERIES, "left")
-    mape = F.coalesce(F.col("mape_mean"), F.lit(float("inf")))
-    rmse_pct = F.when(F.col("mean") > 0, F.coalesce(F.col("rmse_mean"), F.lit(float("inf"))) / F.col("mean") * 100)
-    rmse_pct = F.coalesce(rmse_pct, F.lit(float("inf")))
-    n_season = sum(F.coalesce(F.col(c), F.lit(False)).cast("int") for c in ("weekly", "monthly", "yearly"))
-    mape_mod = F.when(n_season >= 2, 35).when(n_season == 1, 33).otherwise(30)
-    rmse_mod = F.when(n_season >= 2, 60).when(n_season == 1, 55).otherwise(50)
-    ok = F.col("successful") > 0
-    finite = (mape < F.lit(float("inf"))) & (rmse_pct < F.lit(float("inf")))
+    """Class of each series and model by its backtest errors; seasonal series may have larger ones.
+
+    A series without finite errors, or whose mean is not positive, is not suitable.
+    """
+    t = summary.join(feats, SERIES, "left").withColumn("rmse_pct", F.when(F.col("mean") > 0, 100 * F.col("rmse_mean") / F.col("mean")))
+    seasonal = F.coalesce(F.col("weekly") | F.col("monthly") | F.col("yearly"), F.lit(False))
+    within = {s: (F.col("mape_mean") < m) & (F.col("rmse_pct") < r) for s, (m, r) in ERROR_LIMITS.items()}
+    infinite = F.lit(float("inf"))
+    scored = (F.col("successful") > 0) & (F.col("mape_mean") < infinite) & (F.col("rmse_pct") < infinite)
     category = (
-        F.when(~ok, F.lit(NOT_SUITABLE))
-        .when((mape < mape_mod) & (rmse_pct < rmse_mod), F.lit(PREDICTABLE))
-        .when((n_season >= 1) & (mape < 50) & (rmse_pct < 80), F.lit(PREDICTABLE))
-        .when(finite, F.lit(LOW))
-        .otherwise(F.lit(NOT_SUITABLE))
-    )
-    reason = F.when(~ok, F.lit("Model training failed")).when(
-        finite, F.format_string("MAPE=%.2f%%, RMSE=%.2f%%", mape, rmse_pct)
-    ).otherwise(F.lit("Metrics indicate unsuitability"))
-    return t.select(
-        *SERIES, "model", category.alias("category"), reason.alias("reason"),
-        "mape_mean", "rmse_mean", rmse_pct.alias("rmse_pct"), "weekly", "monthly", "yearly",
+        F.when(~F.coalesce(scored, F.lit(False)), NOT_SUITABLE)
+        .when(F.when(seasonal, within[True]).otherwise(within[False]), PREDICTABLE)
+        .otherwise(LOW)
     )
+    rule = F.concat(F.when(~F.coalesce(scored, F.lit(False)), "no errors").when(seasonal, "seasonal limits").otherwise("plain limits"))
+    return t.select(*SERIES, "model", category.alias("category"), rule.alias("reason"), "mape_mean", "rmse_mean", "rmse_pct", "weekly", "monthly", "yearly")
 
 
 def _study(spark: SparkSession, root: str):
@@ -404,7 +400,7 @@ def run_user_models(frame: DataFrame, models: dict[str, UserModel], params: dict
                 finite = bool(np.all(np.isfinite(res["yhat"].to_numpy(dtype=float))))
                 out.append((key[0], key[1], name, finite, len(res), None if finite else "non-finite forecast"))
             except Exception as e:  # a user function may fail in any way; the series is counted as failed
-                out.append((key[0], key[1], name, False, 0, f"{type(e).__name__}: {e}"[:200]))
+                out.append((key[0], key[1], name, False, 0, f"{type(e).__name__}: {e}"))
         return pd.DataFrame(out, columns=[f.name for f in MODEL_STATUS_SCHEMA.fields])
 
     return frame.select(*SERIES, "ds", "y").groupBy(*SERIES).applyInPandas(run, MODEL_STATUS_SCHEMA)

@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over the stored tables.
 
-Each job streams one stored table (a file stream over its Parquet file),
+Each job streams one stored table (a file stream over its Parquet file or folder),
 processes everything available with ``trigger(availableNow=True)`` and
 returns the resulting table. State and logs go to a fresh folder under the
 session's checkpoint root, so a stopped run can be restarted from its
@@ -26,6 +26,10 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     """A file stream over one stored table."""
     use_utc(spark)
     schema = spark.read.parquet(table_path(root, name)).schema
+    path = table_path(root, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return singest.sample_stream(spark, path, schema, max_files=max_files)
     return singest.sample_stream(spark, root, schema, glob=f"{name}.parquet", max_files=max_files)
 
 

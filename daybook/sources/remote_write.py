@@ -135,8 +135,9 @@ def decode_write_request(payload: bytes) -> list[tuple[dict[str, str], list[tupl
 def decompress_snappy_block(body: bytes) -> bytes:
     """Decompress a raw snappy block (its header holds the uncompressed length)."""
     size, _ = _varint(body, 0)
-    if size > 512 * 1024 * 1024:
-        raise DecodeError("declared size too large")
+    # Three bytes stand for 64 at most, so a larger size is not this body's.
+    if size > 22 * len(body):
+        raise DecodeError("the body is too short for its declared size")
     try:
         return pa.decompress(body, decompressed_size=size, codec="snappy").to_pybytes()
     except (pa.ArrowException, OSError, ValueError) as e:

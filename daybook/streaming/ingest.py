@@ -85,7 +85,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore, n_days: in
             lines = ingest.exposition_lines(accepted.dropDuplicates(["seq"]), n_days).select("line")
             lines.write.mode("overwrite").text(os.path.join(store.forward, f"batch_id={batch_id}"))
         except Exception as e:  # forwarding is best effort; the failure is recorded for a later retry
-            batch.sparkSession.createDataFrame([(batch_id, str(e)[:1000])], "batch_id long, error string") \
+            batch.sparkSession.createDataFrame([(batch_id, str(e))], "batch_id long, error string") \
                 .write.mode("overwrite").parquet(os.path.join(store.forward_failures, f"batch_id={batch_id}"))
     finally:
         judged.unpersist()

@@ -250,3 +250,21 @@ def test_select_points_by_selector_and_range(spark):
     assert [(r.job_idx, r.metric_id) for r in got.collect()] == [(2, 1)]
     got = catalog.select_points(pts, cat, 'cpu{missing=""}')
     assert sorted({(r.job_idx, r.metric_id) for r in got.collect()}) == [(1, 1), (1, 2)]
+
+
+def test_rank_within_with_unused_columns_and_many_rows(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(300_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), "id", F.sha2(F.col("id").cast("string"), 256).alias("unused")
+    )
+    got = ranking.rank_within(df, ["g"], ["v", "id"], "r", partitions=7)
+    exact = F.row_number().over(Window.partitionBy("g").orderBy("v", "id"))
+    assert got.withColumn("exact", exact).where("r != exact").count() == 0
+
+
+def test_long_label_values_parse(spark):
+    from daybook.sources import payloads
+
+    line = 'm{job="' + "x" * 200_000 + '"} 1'
+    assert spark.createDataFrame([(line,)], "line string").where(F.col("line").rlike(payloads.LINE_RE)).count() == 1

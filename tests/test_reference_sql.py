@@ -12,6 +12,7 @@ from daybook.plans import (
 from tests.compare import duck, same_rows
 
 CASES = [
+    ("outlier_days", outliers.outlier_days, outliers.OUTLIER_DAYS_SQL),
     ("validate_samples", push.validate_samples, push_sql.VALIDATE_SAMPLES_SQL),
     ("push_ingest_daily", push.push_ingest_daily, push_sql.PUSH_INGEST_DAILY_SQL),
     ("rejected_samples", push.rejected_samples, push_sql.REJECTED_SAMPLES_SQL),

@@ -31,6 +31,7 @@ class FmIndex:
         n, size = len(symbols), 1
         rank = symbols.astype(np.int64)
         while size < depth:  # each pass sorts by twice as many symbols
+            self.rank, self.ranked = rank, size
             after = np.zeros(n, np.int64)
             after[: n - size] = rank[size:] + 1
             rank = np.unique(rank * (n + 2) + after, return_inverse=True)[1]
@@ -49,6 +50,10 @@ class FmIndex:
             column = np.concatenate([column[~bits], column[bits]])
         self.base = self._down(np.arange(len(counts)), np.zeros(len(counts), np.int64))
 
+    def equal(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A number for each pattern in the text, the same for equal ones; ``length`` is the index's depth."""
+        return self.rank[at] * (self.size + 1) + self.rank[at + length - self.ranked]
+
     def _down(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         for shift, packed, before, zeros in self.levels:
             word, bit = at >> 6, (at & 63).astype(np.uint64)
@@ -73,26 +78,34 @@ def fm_matcher(window: int) -> Matcher:
         ends = starts + sizes
         words = np.ones(len(number), bool)
         words[ends] = False
+        _, found, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         symbols = np.zeros(len(number), np.int64)
-        symbols[words] = np.unique(np.concatenate(hashes), return_inverse=True)[1] + 1
-        index = FmIndex(symbols, window)
-
-        at = np.flatnonzero(np.arange(len(number)) + window <= ends[number])
-        low, high = np.zeros(len(at), np.int64), np.full(len(at), index.size)
-        left = np.arange(len(at))
-        for k in range(window - 1, -1, -1):
-            low[left], high[left] = index.extended(symbols[at[left] + k], low[left], high[left])
-            left = left[high[left] - low[left] > 1]
-        total, least = counts[number[at]], owners[number[at]]
-        if len(left):
-            ranges, group = np.unique(low[left], return_inverse=True)
-            last = np.zeros(len(ranges), np.int64)
-            last[group] = high[left]
-            edges = np.stack([ranges, last], axis=1).ravel()
+        # A word that the shard has once can't be in a repeated window; it separates, like the end of a segment.
+        symbols[words] = np.where(times > 1, np.cumsum(times > 1), 0)[found]
+        breaks = np.cumsum(np.append(0, symbols == 0))
+
+        windows = np.flatnonzero(np.arange(len(number)) + window <= ends[number])
+        total, least = counts[number[windows]], owners[number[windows]]
+        possible = np.flatnonzero(breaks[windows + window] == breaks[windows])
+        if len(possible):
+            index = FmIndex(symbols, window)
+            _, searched, same = np.unique(index.equal(windows[possible], window), return_index=True, return_inverse=True)
+            at = windows[possible[searched]]
+            low, high = np.zeros(len(at), np.int64), np.full(len(at), index.size)
+            left = np.arange(len(at))
+            for k in range(window - 1, -1, -1):
+                low[left], high[left] = index.extended(symbols[at[left] + k], low[left], high[left])
+                left = left[high[left] - low[left] > 1]
+            # Ranges of equally long patterns don't overlap, so one pass sums up each.
+            order = left[np.argsort(low[left])]
+            edges = np.stack([low[order], high[order]], axis=1).ravel()
             places = number[index.suffixes]
-            total[left] = np.add.reduceat(np.append(counts[places], 0), edges)[::2][group]
-            least[left] = np.minimum.reduceat(np.append(owners[places], owners.max()), edges)[::2][group]
-        yield from spans_of(total > 1, number[at], at - starts[number[at]], least)
+            sums, firsts = counts[number[at]], owners[number[at]]
+            if len(order):
+                sums[order] = np.add.reduceat(np.append(counts[places], 0), edges)[::2]
+                firsts[order] = np.minimum.reduceat(np.append(owners[places], owners.max()), edges)[::2]
+            total[possible], least[possible] = sums[same], firsts[same]
+        yield from spans_of(total > 1, number[windows], windows - starts[number[windows]], least)
 
     return match
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from daybook.plans import (
-    profile, profile_sql, push, push_sql, report, report_sql, stored, stored_sql, streams, streams_sql,
+    outliers, profile, profile_sql, push, push_sql, report, report_sql, stored, stored_sql, streams, streams_sql,
 )
 from tests.compare import duck, same_rows
 

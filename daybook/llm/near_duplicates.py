@@ -13,6 +13,9 @@ linked when the sets' Jaccard index is at least 3/4. No link is missed:
    bitmaps and the size range of the sets below. Two nodes are compared before
    their children are, and left when no pair below can overlap enough, or when
    all sets below are connected already.
+4. Large clusters are split into blocks, each joined in a task of its own. Then
+   the blocks are the leaves of a tree over the cluster, and only pairs of blocks
+   that it can't rule out meet. No task holds more sets than two blocks have.
 
 Marks that collide only cost time. Sets are told apart by 64-bit hashes.
 
@@ -25,7 +28,7 @@ empty table gives an empty result, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -146,54 +149,33 @@ def rare_first_keys(sets: DataFrame) -> DataFrame:
     return sets.select("node", "grams").mapInArrow(keyed, "key long, node long")
 
 
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bitmap and size of each set, and how many of its n-grams share a bit with another."""
+    marked = np.zeros((len(sets), BITS), bool)
+    for i, s in enumerate(sets):
+        marked[i, (s & np.uint64(BITS - 1)).astype(np.int64)] = True
+    sizes = np.array([len(s) for s in sets])
+    return np.packbits(marked, axis=1).view(np.uint64), sizes, sizes - marked.sum(axis=1)
+
+
 class SignatureTree:
-    """Finds links between sets that connect all linked ones."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        self.root = np.arange(len(sets))
-        self.links: list[tuple[int, int]] = []
-        signature = np.zeros((len(sets), BITS), bool)
-        for i, s in enumerate(sets):
-            signature[i, (s & np.uint64(BITS - 1)).astype(np.int64)] = True
-        sizes = np.array([len(s) for s in sets])
-        bits = np.packbits(signature, axis=1).view(np.uint64)
-        hidden = sizes - signature.sum(axis=1)  # n-grams that share a bit with another of their set
-        self.levels = [(bits, sizes, sizes, hidden)]
-        while len(self.levels[-1][0]) > 1:
-            bits, low, high, hidden = self.levels[-1]
-            at = np.arange(0, len(bits), FANOUT)
-            self.levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(hidden, at)))
-
-    def find(self, i: int) -> int:
-        while self.root[i] != i:
-            self.root[i] = i = self.root[self.root[i]]
-        return i
+    """Finds the pairs of leaves that may hold linked sets of different components.
 
-    def compare(self, i: int, j: int) -> None:
-        """Link two sets unless they are connected already or differ too much."""
-        a, b = self.find(i), self.find(j)
-        if a != b:
-            x, y = self.sets[i], self.sets[j]
-            both = np.concatenate([x, y])
-            both.sort()
-            overlap = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * overlap >= 75 * (len(both) - overlap):
-                self.root[b] = a
-                self.links.append((i, j))
-
-    def join(self) -> list[tuple[int, int]]:
-        """Compare neighbours first, then all pairs that the tree can't rule out."""
-        n = len(self.sets)
-        for i in range(1, n):
-            self.compare(i - 1, i)
-            self.compare(n // 2, i)
-        roots = np.array([self.find(i) for i in range(n)])
-        groups = [(roots, roots)]
-        for _ in self.levels[1:]:
-            low, high = groups[-1]
-            at = np.arange(0, len(low), FANOUT)
-            groups.append((np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)))
+    A leaf is a set or a block of sets. ``level`` has for each: combined bitmap,
+    least and largest size, most hidden n-grams, least and largest component.
+    """
+
+    combined = (np.bitwise_or, np.minimum, np.maximum, np.maximum, np.minimum, np.maximum)
+
+    def __init__(self, level: tuple[np.ndarray, ...]):
+        self.levels = [level]
+        while len(level[0]) > 1:
+            at = np.arange(0, len(level[0]), FANOUT)
+            level = tuple(how.reduceat(x, at) for how, x in zip(self.combined, level, strict=True))
+            self.levels.append(level)
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of different leaves, by dual traversal from the root."""
         stack = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while stack:
             level, a, b = stack.pop()
@@ -201,16 +183,14 @@ class SignatureTree:
                 half = len(a) // 2
                 stack += [(level, a[half:], b[half:]), (level, a[:half], b[:half])]
                 continue
-            bits, low, high, hidden = self.levels[level]
+            bits, low, high, hidden, first, last = self.levels[level]
             overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
-            first, last = groups[level]
             connected_already = (first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b])
             possible = (7 * overlap >= 3 * (low[a] + low[b])) & (4 * high[a] >= 3 * low[b]) & (4 * high[b] >= 3 * low[a])
             kept = np.flatnonzero(possible & ~connected_already)
             a, b = a[kept], b[kept]
             if level == 0:
-                for i, j in zip(a.tolist(), b.tolist(), strict=True):
-                    self.compare(i, j)
+                yield a[a != b], b[a != b]
                 continue
             steps = np.arange(FANOUT)
             x = np.broadcast_to((a[:, None] * FANOUT + steps)[:, :, None], (len(a), FANOUT, FANOUT)).ravel()
@@ -220,27 +200,124 @@ class SignatureTree:
                 inside &= x < y
             if inside.any():
                 stack.append((level - 1, x[inside], y[inside]))
-        return self.links
 
 
-def cluster_links(clustered: DataFrame) -> DataFrame:
-    """Links (a, b) between nodes that connect all linked sets; columns cluster, node, grams."""
+def links_between(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all linked sets, given the components known before."""
+    n = len(sets)
+    _, first, of = np.unique(components, return_index=True, return_inverse=True)
+    root, links = first[of], []
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    def compare(i: int, j: int) -> None:
+        a, b = find(i), find(j)
+        if a != b:
+            both = np.concatenate([sets[i], sets[j]])
+            both.sort()
+            overlap = int(np.count_nonzero(both[1:] == both[:-1]))
+            if 100 * overlap >= 75 * (len(both) - overlap):
+                root[b] = a
+                links.append((i, j))
+
+    for i in range(1, n):  # most links are between neighbours or lead to the middle
+        compare(i - 1, i)
+        compare(n // 2, i)
+    bits, sizes, hidden = signatures(sets)
+    found = np.array([find(i) for i in range(n)])
+    for a, b in SignatureTree((bits, sizes, sizes, hidden, found, found)).pairs():
+        for i, j in zip(a.tolist(), b.tolist(), strict=True):
+            compare(i, j)
+    return links
+
+
+def in_blocks(members: DataFrame, label: str, most: int) -> DataFrame:
+    """Add ``block``: small labels of a cluster together, labels of more than ``most`` sets apart and split.
+
+    A label's first set is in all its blocks, so that links to it connect them.
+    ``members`` has node, cluster, n (size of the cluster) and the label, but no sets.
+    """
+    sizes = staged(members.groupBy("cluster", label).agg(F.count(F.lit(1)).alias("alike"), F.min("node").alias("first")), "labels")
+    parts = F.ceil(F.col("alike") / most)
+    pool = F.pmod(F.xxhash64(label), F.ceil(F.col("n") / most))
+    part = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts)))
+    placed = members.join(sizes, ["cluster", label]).withColumn("part", F.explode(part))
+    return placed.withColumn("block", F.xxhash64("cluster", F.when(F.col("alike") > most, F.col(label)).otherwise(pool), "part")).drop("alike", "first", "part")
+
+
+def block_links(placed: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all linked sets of each block; columns block, node, component, grams."""
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for _, members in groupby(rows, key=lambda r: r[0].as_py()):
-            sets = [(np.frombuffer(g.as_py(), np.uint64), n.as_py()) for _, n, g in members]
+            sets = [(np.frombuffer(g.as_py(), np.uint64), node.as_py(), c.as_py()) for _, node, c, g in members]
             sets.sort(key=lambda s: (int(s[0][0]), len(s[0])))  # similar sets mostly have the same smallest hash
-            links = SignatureTree([s for s, _ in sets]).join()
+            links = links_between([s for s, _, _ in sets], np.array([c for _, _, c in sets]))
             columns = [pa.array([sets[link[k]][1] for link in links], pa.int64()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
-    rows = clustered.select("cluster", "node", "grams").repartition("cluster").sortWithinPartitions("cluster")
+    rows = placed.select("block", "node", "component", "grams").repartition("block").sortWithinPartitions("block")
     return rows.mapInArrow(joined, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest id that links lead to, for every document (doc_id, text)."""
+def pairs_of_blocks(placed: DataFrame) -> DataFrame:
+    """pair and block, for every pair of blocks of a cluster that may hold links between components."""
+
+    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for (block, cluster), members in groupby(rows, key=lambda r: (r[0].as_py(), r[1].as_py())):
+            components, sets = zip(*[(c.as_py(), np.frombuffer(g.as_py(), np.uint64)) for _, _, c, g in members], strict=True)
+            bits, sizes, hidden = signatures(list(sets))
+            numbers = [block, cluster, sizes.min(), sizes.max(), hidden.max(), min(components), max(components)]
+            data = np.bitwise_or.reduce(bits, axis=0).tobytes()
+            yield pa.RecordBatch.from_arrays([*[pa.array([int(x)], pa.int64()) for x in numbers], pa.array([data])], names)
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, members in groupby(rows, key=lambda r: r["cluster"]):
+            leaves = list(members)
+            block, _, low, high, hidden, first, last = (np.array([r[k] for r in leaves]) for k in names[:-1])
+            bits = np.frombuffer(b"".join(r["bits"] for r in leaves), np.uint64).reshape(len(leaves), -1)
+            mixed = np.flatnonzero(first != last)
+            for a, b in chain([(mixed, mixed)], SignatureTree((bits, low, high, hidden, first, last)).pairs()):
+                pair = run_hashes(np.stack([block[a], block[b]], axis=1).view(np.uint64).ravel(), 2)[::2].view(np.int64)
+                apart = a != b
+                columns = [np.concatenate([pair, pair[apart]]), np.concatenate([block[a], block[b[apart]]])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["pair", "block"])
+
+    names = ["block", "cluster", "low", "high", "hidden", "first", "last", "bits"]
+    rows = placed.select("block", "cluster", "component", "grams").repartition("block").sortWithinPartitions("block", "cluster")
+    schema = ", ".join(f"{x} long" for x in names[:-1]) + ", bits binary"
+    return rows.mapInArrow(summed_up, schema).repartition("cluster").sortWithinPartitions("cluster").mapInArrow(paired, "pair long, block long")
+
+
+def cluster_links(sets: DataFrame, clusters: DataFrame, most: int) -> DataFrame:
+    """Links (a, b) between nodes that connect all linked sets; ``clusters`` has node and cluster."""
+    sizes = staged(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")), "cluster-sizes")
+    least = sets.select("node", F.xxhash64(F.substring("grams", 1, 8)).alias("least"))  # the smallest hash of a set
+    members = staged(clusters.join(sizes, "cluster").join(least, "node"), "members")
+    near = sets.join(in_blocks(members, "least", most), "node").withColumn("component", F.col("node"))
+    links = staged(block_links(near), "block-links")
+    large = members.where(F.col("n") > most)
+    if large.isEmpty():
+        return links
+    known = connected(links)
+    components = large.join(known, "node", "left").select("node", "cluster", "n", F.coalesce("root", "node").alias("component"))
+    placed = staged(sets.join(in_blocks(components, "component", most), "node"), "blocks")
+    pairs = staged(pairs_of_blocks(placed), "block-pairs")
+    rest = block_links(placed.join(pairs, "block").drop("block").withColumnRenamed("pair", "block"))
+    return known.toDF("a", "b").union(rest)
+
+
+def near_duplicates(docs: DataFrame, block_sets: int = 512) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest id that links lead to, for every document (doc_id, text).
+
+    Clusters of more than ``block_sets`` distinct sets are split into blocks of about that size.
+    """
     ship_library(docs.sparkSession)
     rows = document_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")))
     sets = staged(rows.where("grams is not null").groupBy("node").agg(F.any_value("grams").alias("grams")), "distinct-sets")
@@ -248,7 +325,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = staged(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub"), "key-groups")
     clusters = connected(keys.join(groups, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     members = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")
-    links = connected(cluster_links(sets.join(members, "node")))
+    links = connected(cluster_links(sets, members, block_sets))
     named = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"))
     rooted = named.join(links, "node", "left").select("node", "smallest", F.coalesce("root", "node").alias("root"))
     rooted = staged(rooted, "roots")

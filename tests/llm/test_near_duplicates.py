@@ -51,5 +51,11 @@ def test_components_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, _, c in expected})
 
 
+def test_clusters_split_into_blocks_keep_all_links(spark):
+    rows = made_up_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicates(docs, block_sets=2).collect()) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

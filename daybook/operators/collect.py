@@ -41,6 +41,7 @@ def plan_collection(
     backfill_date: _dt.date | None = None,
     backfill_days: int = 20,
     newest_first: bool = True,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Planned (collector, date) pairs for the next run.
 
@@ -48,9 +49,13 @@ def plan_collection(
     Without a watermark the run starts at the backfill date, else
     ``backfill_days`` before the end. Only ``max_days_per_run`` weekdays are
     kept, the newest by default (oldest with ``newest_first=False``).
+    ``stored`` (collector, stored) holds watermarks of earlier runs, which
+    count instead of the newest fetched date.
     """
     end = collection_end(as_of, lag_days)
     wm = watermarks(records, as_of)
+    if stored is not None:
+        wm = wm.join(stored, "collector", "left").withColumn("watermark", F.coalesce("stored", "watermark"))
     clamped = F.when(F.col("watermark") >= end, F.date_sub(end, 1)).otherwise(F.col("watermark"))
     fallback = F.lit(backfill_date) if backfill_date else F.date_sub(end, backfill_days)
     start = F.coalesce(F.date_add(clamped, 1), fallback)

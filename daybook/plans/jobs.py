@@ -6,6 +6,7 @@ folder the caller chooses:
 
 * ``run_push_ingest``: registry, daily table, dead letters and forwarded
   text lines; re-running the same input changes nothing.
+  ``run_remote_write_ingest`` does the same for push request bodies.
 * ``run_incremental_extract``: series ids, upserted points and one ledger
   row per selector; a second run with the new marks adds nothing.
 * ``run_snapshot_extract``: snapshot rows, then one ledger row per loaded
@@ -39,7 +40,7 @@ from daybook.operators.series import SERIES
 from daybook.plans.modelling import forecast_run_frame
 from daybook.plans.profile import load_points
 from daybook.session import use_utc
-from daybook.sources import payloads
+from daybook.sources import payloads, remote_write
 from daybook.sources.tables import read_table
 from daybook.streaming import ingest as singest
 from daybook.streaming.log import read_log, write_batch
@@ -68,6 +69,12 @@ def run_push_ingest(spark: SparkSession, samples: DataFrame, store_root: str, n_
     }
 
 
+def run_remote_write_ingest(spark: SparkSession, requests: DataFrame, store_root: str, n_days: int = 365) -> dict:
+    """Ingest the samples in one batch of push request bodies like other pushed samples; returns table sizes."""
+    use_utc(spark)
+    return run_push_ingest(spark, remote_write.pushed_samples(requests), store_root, n_days)
+
+
 # --- Incremental extract ------------------------------------------------------
 
 LEDGER_SCHEMA = T.StructType(
@@ -295,17 +302,21 @@ def run_forecast(spark: SparkSession, root: str, store_root: str,
 # --- Collector ---------------------------------------------------------------
 
 
+WATERMARKS = T.StructType([T.StructField("collector", T.StringType()), T.StructField("watermark", T.DateType())])
+
+
 def run_collector(spark: SparkSession, root: str, store_root: str,
                   as_of: _dt.datetime = _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
     """Publish collected records of planned dates and advance watermarks; returns the new watermarks.
 
     A planned date succeeds when at least one of its records is kept. The
     watermark moves to the last date of the unbroken run of successes
-    starting at the oldest planned date.
+    starting at the oldest planned date, and the next run plans from there.
     """
     use_utc(spark)
     records = read_table(spark, root, "dated_records")
-    plan = collect.plan_collection(records, as_of)
+    log = read_log(spark, os.path.join(store_root, "watermarks_log"), WATERMARKS)
+    plan = collect.plan_collection(records, as_of, stored=log.groupBy("collector").agg(F.max("watermark").alias("stored")))
     fetched = records.join(plan, (records["collector"] == plan["collector"])
                            & (records["requested_date"] == plan["planned_date"]), "left_semi")
     recs = payloads.parse_dated_records(fetched.select("record_id", "collector", "requested_date", "body"))

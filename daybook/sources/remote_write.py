@@ -8,20 +8,34 @@ A body is a snappy block holding a protobuf ``WriteRequest``::
     Sample       { double value = 1; int64 timestamp = 2; }
 
 Decoding runs in ``mapInArrow`` over Arrow batches of bodies: Spark splits
-the requests across tasks, and each task decodes its batch with the Arrow
-snappy codec and a small wire-format reader. A body that fails to
-decompress or decode fails as a whole and is reported as undecodable.
+the requests across tasks, and each task unpacks its bodies with the Arrow
+snappy codec and the protobuf package. Samples leave a task in batches of
+bounded size. A body that is null, or fails to decompress or decode, fails as a
+whole and is reported as undecodable.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
+from functools import cache
+from itertools import batched, count
 
 import pyarrow as pa
+from google.protobuf import descriptor_pb2, descriptor_pool, message, message_factory
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_BATCH = 10_000
+
+#: Fields of each message in the order of their numbers: name, type, and whether it repeats.
+MESSAGES = {
+    "Label": [("name", "string", False), ("value", "string", False)],
+    "Sample": [("value", "double", False), ("timestamp", "int64", False)],
+    "TimeSeries": [("labels", "Label", True), ("samples", "Sample", True)],
+    "WriteRequest": [("timeseries", "TimeSeries", True)],
+}
+
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -33,6 +47,7 @@ DECODED_SCHEMA = T.StructType(
         T.StructField("labels", T.MapType(T.StringType(), T.StringType())),
         T.StructField("value", T.DoubleType()),
         T.StructField("timestamp_ms", T.LongType()),
+        T.StructField("position", T.LongType()),
     ]
 )
 
@@ -41,100 +56,37 @@ class DecodeError(ValueError):
     """The payload is not a valid compressed WriteRequest."""
 
 
-def _varint(buf: bytes, pos: int) -> tuple[int, int]:
-    result = shift = 0
-    while True:
-        if pos >= len(buf):
-            raise DecodeError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return result, pos
-        shift += 7
-        if shift > 63:
-            raise DecodeError("varint too long")
-
-
-def _fields(buf: bytes):
-    """Yield (field number, wire type, value) over one message."""
-    pos, end = 0, len(buf)
-    while pos < end:
-        key, pos = _varint(buf, pos)
-        num, wt = key >> 3, key & 7
-        if num == 0:
-            raise DecodeError("field 0")
-        if wt == 0:
-            val, pos = _varint(buf, pos)
-        elif wt == 1:
-            if pos + 8 > end:
-                raise DecodeError("truncated fixed64")
-            val, pos = buf[pos:pos + 8], pos + 8
-        elif wt == 2:
-            ln, pos = _varint(buf, pos)
-            if pos + ln > end:
-                raise DecodeError("truncated bytes")
-            val, pos = buf[pos:pos + ln], pos + ln
-        elif wt == 5:
-            if pos + 4 > end:
-                raise DecodeError("truncated fixed32")
-            val, pos = buf[pos:pos + 4], pos + 4
-        else:
-            raise DecodeError(f"wire type {wt}")
-        yield num, wt, val
-
-
-def _text(b) -> str:
-    try:
-        return bytes(b).decode("utf-8")
-    except UnicodeDecodeError as e:
-        raise DecodeError("invalid utf-8") from e
-
-
-def decode_write_request(payload: bytes) -> list[tuple[dict[str, str], list[tuple[float, int]]]]:
-    """Decode a WriteRequest into (labels, samples) per series, labels last-wins."""
-    series = []
-    for num, wt, ts_buf in _fields(payload):
-        if num != 1:
-            continue
-        if wt != 2:
-            raise DecodeError("timeseries is not length-delimited")
-        labels: dict[str, str] = {}
-        samples: list[tuple[float, int]] = []
-        for fnum, fwt, fval in _fields(ts_buf):
-            if fnum == 1:
-                if fwt != 2:
-                    raise DecodeError("label is not length-delimited")
-                name = value = ""
-                for lnum, lwt, lval in _fields(fval):
-                    if lnum in (1, 2) and lwt != 2:
-                        raise DecodeError("label field type")
-                    if lnum == 1:
-                        name = _text(lval)
-                    elif lnum == 2:
-                        value = _text(lval)
-                labels[name] = value
-            elif fnum == 2:
-                if fwt != 2:
-                    raise DecodeError("sample is not length-delimited")
-                v, t = 0.0, 0
-                for snum, swt, sval in _fields(fval):
-                    if snum == 1:
-                        if swt != 1:
-                            raise DecodeError("sample value type")
-                        v = struct.unpack("<d", sval)[0]
-                    elif snum == 2:
-                        if swt != 0:
-                            raise DecodeError("sample timestamp type")
-                        t = sval - (1 << 64) if sval >= (1 << 63) else sval
-                samples.append((v, t))
-        series.append((labels, samples))
-    return series
+@cache
+def write_request_class() -> type[message.Message]:
+    """The protobuf class of a whole body."""
+    field = descriptor_pb2.FieldDescriptorProto
+    file = descriptor_pb2.FileDescriptorProto(name="push.proto", package="push", syntax="proto3")
+    for name, fields in MESSAGES.items():
+        described = file.message_type.add(name=name)
+        for number, (label, kind, repeats) in enumerate(fields, 1):
+            added = described.field.add(name=label, number=number, label=field.LABEL_REPEATED if repeats else field.LABEL_OPTIONAL)
+            if kind in MESSAGES:
+                added.type, added.type_name = field.TYPE_MESSAGE, f".push.{kind}"
+            else:
+                added.type = field.Type.Value(f"TYPE_{kind.upper()}")
+    pool = descriptor_pool.DescriptorPool()
+    pool.AddSerializedFile(file.SerializeToString())
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("push.WriteRequest"))
+
+
+def unpacked_size(body: bytes) -> int:
+    """The length that a snappy block declares: seven bits a byte, the lowest first."""
+    size = 0
+    for i, byte in enumerate(body[:5]):
+        size |= (byte & 0x7F) << 7 * i
+        if byte < 0x80:
+            return size
+    raise DecodeError("no length")
 
 
 def decompress_snappy_block(body: bytes) -> bytes:
-    """Decompress a raw snappy block (its header holds the uncompressed length)."""
-    size, _ = _varint(body, 0)
+    """Decompress a raw snappy block."""
+    size = unpacked_size(body)
     # Three bytes stand for 64 at most, so a larger size is not this body's.
     if size > 22 * len(body):
         raise DecodeError("the body is too short for its declared size")
@@ -144,9 +96,14 @@ def decompress_snappy_block(body: bytes) -> bytes:
         raise DecodeError("snappy") from e
 
 
-def decode_body(body: bytes, encoding: str | None):
-    data = decompress_snappy_block(body) if encoding == "snappy" else bytes(body)
-    return decode_write_request(data)
+def decode_body(body: bytes | None, encoding: str | None) -> message.Message:
+    """The WriteRequest in a body."""
+    if body is None:
+        raise DecodeError("no body")
+    try:
+        return write_request_class().FromString(decompress_snappy_block(body) if encoding == "snappy" else body)
+    except message.DecodeError as e:
+        raise DecodeError("protobuf") from e
 
 
 def _arrow_schema() -> pa.Schema:
@@ -161,38 +118,35 @@ def _arrow_schema() -> pa.Schema:
             ("labels", pa.map_(pa.string(), pa.string())),
             ("value", pa.float64()),
             ("timestamp_ms", pa.int64()),
+            ("position", pa.int64()),
         ]
     )
 
 
+def _decoded_rows(request_id: int, encoding: str | None, body: bytes | None) -> Iterator[tuple]:
+    """Rows of one request in the order of the schema."""
+    try:
+        request = decode_body(body, encoding)
+    except DecodeError:
+        yield request_id, False, *[None] * 8
+        return
+    if not any(series.samples for series in request.timeseries):
+        yield request_id, True, *[None] * 8
+    position = count()
+    for i, series in enumerate(request.timeseries):
+        labels = {x.name: x.value for x in series.labels}
+        name, job = labels.pop("__name__", None), labels.pop("job", None)
+        rest = list(labels.items())
+        for k, sample in enumerate(series.samples):
+            yield request_id, True, i, k, name, job, rest, sample.value, sample.timestamp, next(position)
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _arrow_schema()
-    for batch in batches:
-        cols = {name: [] for name in schema.names}
-
-        def add(rid, ok, si=None, pi=None, name=None, job=None, labels=None, v=None, t=None):
-            for key, val in zip(schema.names, (rid, ok, si, pi, name, job, labels, v, t)):
-                cols[key].append(val)
-
-        data = batch.to_pydict()
-        for rid, enc, body in zip(data["request_id"], data["content_encoding"], data["body"]):
-            try:
-                series = decode_body(body, enc)
-            except DecodeError:
-                add(rid, False)
-                continue
-            n = 0
-            for si, (labels, samples) in enumerate(series):
-                rest = [(k, v) for k, v in labels.items() if k not in ("__name__", "job")]
-                for pi, (v, t) in enumerate(samples):
-                    add(rid, True, si, pi, labels.get("__name__"), labels.get("job"), rest, v, t)
-                    n += 1
-            if n == 0:
-                add(rid, True)
-        # NaN sample values stay NaN: arrays are built from Python floats, not pandas.
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[f.name], type=f.type) for f in schema], schema=schema
-        )
+    requests = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for rows in batched((row for r in requests for row in _decoded_rows(*r)), ROWS_PER_BATCH):
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -216,3 +170,18 @@ def read_remote_write(requests: DataFrame) -> DataFrame:
             "request_id", "series_index", "sample_index", "metric_name", "job", "labels", "value", "timestamp_ms"
         )
     )
+
+
+def pushed_samples(requests: DataFrame) -> DataFrame:
+    """The samples of all decodable bodies with the columns that the ingest jobs use.
+
+    ``seq`` numbers them by request and by position in the body. It has room for
+    request ids from 0 to 2 ** 31 - 1; the job fails on others.
+    """
+    sent = requests.select("request_id", "received_at", "endpoint_path").dropDuplicates(["request_id"])
+    samples = decode_requests(requests).where("decoded AND sample_index IS NOT NULL").join(sent, "request_id")
+    seq = F.when(F.col("request_id").between(0, (1 << 31) - 1), F.shiftleft("request_id", 32) + F.col("position"))
+    return samples.select(
+        seq.otherwise(F.raise_error(F.lit("request_id is out of range")).cast("long")).alias("seq"),
+        "received_at", "endpoint_path", "metric_name", "job", "labels", F.col("timestamp_ms").alias("sample_ts_ms"), "value",
+    )

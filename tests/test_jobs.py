@@ -77,6 +77,46 @@ def test_collector_advances_watermarks(spark, sf_small):
         == lines.count() > 0
 
 
+def test_collector_plans_from_stored_watermarks(spark):
+    import datetime as dt
+
+    from daybook.operators import collect
+
+    # Made-up records: both collectors fetched Thursday, but one run's mark stayed on Tuesday.
+    day = dt.date(2025, 3, 27)
+    records = spark.createDataFrame([("a", day, dt.datetime(2025, 3, 28)), ("b", day, dt.datetime(2025, 3, 28))],
+                                    "collector string, requested_date date, fetched_at timestamp")
+    stored = spark.createDataFrame([("a", dt.date(2025, 3, 25))], "collector string, stored date")
+    plan = collect.plan_collection(records, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), stored=stored).collect()
+    days = {c: sorted(r.planned_date.day for r in plan if r.collector == c) for c in "ab"}
+    assert days == {"a": [26, 27, 28], "b": [28]}
+
+
+def test_pushed_bodies_are_stored_rejected_and_forwarded(spark, sf_small):
+    from daybook.plans import landing
+
+    root = tempfile.mkdtemp(prefix="bodies-")
+    requests = spark.read.parquet(os.path.join(sf_small, "write_requests.parquet"))
+    report = landing.remote_write_ingest(spark, sf_small).agg(F.sum("accepted"), F.sum("rejected")).first()
+    first = jobs.run_remote_write_ingest(spark, requests, root)
+    assert first["rejected"] == report[1]
+    assert spark.read.text(os.path.join(root, "forward_log", "batch_id=0")).count() == report[0] >= first["daily_rows"] > 0
+    second = jobs.run_remote_write_ingest(spark, requests, root)
+    assert second == first | {"batch_id": 1}
+
+
+def test_delete_removes_series_without_a_job(spark):
+    from daybook.operators import deletes
+
+    # Made-up samples for the test.
+    rows = [("m", None, {"k": "a"}, 5_000), ("m", None, {"k": "a"}, 99_000), ("m", "j", {"k": "a"}, 99_000), (None, None, {}, 5_999)]
+    samples = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                    "seq long, metric_name string, job string, labels map<string,string>, sample_ts_ms long")
+    left = deletes.apply_delete(samples, deletes.plan_delete_by_timestamp(samples, 5))
+    assert left.columns == samples.columns
+    assert [r.seq for r in left.collect()] == [2]
+
+
 def _stage_in_parts(spark, sf_small, parts: int) -> str:
     """Split the samples table into several files by seq, in arrival order, to drive a stream."""
     folder = tempfile.mkdtemp(prefix="landing-")

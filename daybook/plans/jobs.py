@@ -35,10 +35,9 @@ from pyspark.sql import types as T
 
 from daybook.functions import labels as lab
 from daybook.operators import catalog as cat
-from daybook.operators import classify, collect, deletes, extract, forecast, ingest
+from daybook.operators import collect, deletes, extract, forecast, ingest
 from daybook.operators.series import SERIES
-from daybook.plans.modelling import forecast_run_frame
-from daybook.plans.profile import load_points
+from daybook.plans.modelling import forecast_audit, forecast_run_frame
 from daybook.session import use_utc
 from daybook.sources import payloads, remote_write
 from daybook.sources.tables import read_table
@@ -232,7 +231,8 @@ def forecast_series_rows(fc: DataFrame, catalog: DataFrame, suffix: str = "_fore
 
     Each source series maps to ``<job>_forecast`` with ``auid``, ``biz_date``
     and ``forecast`` labels dropped and ``forecast_type`` added, at UTC
-    midnight of each forecast date; NaN values are dropped.
+    midnight of each forecast date; NaN values are dropped. ``source_series``
+    keeps series apart that differ in the dropped labels only.
     """
     keyed = cat.keyed_catalog(catalog).select(*SERIES, "job_id", "metric_name", "metric_labels")
     kinds = F.array(
@@ -242,7 +242,8 @@ def forecast_series_rows(fc: DataFrame, catalog: DataFrame, suffix: str = "_fore
     )
     rows = fc.join(keyed, SERIES).select("*", F.explode(kinds).alias("k")).filter(~F.isnan("k.v"))
     labels = F.map_concat(lab.drop_labels(F.col("metric_labels"), FORECAST_DROP),
-                          F.create_map(F.lit("forecast_type"), F.col("k.t")))
+                          F.create_map(F.lit("forecast_type"), F.col("k.t"),
+                                       F.lit("source_series"), F.concat_ws("/", *[F.col(c).cast("string") for c in SERIES])))
     return rows.select(
         F.concat("job_id", F.lit(suffix)).alias("job_id"),
         "metric_name",
@@ -277,19 +278,12 @@ def run_forecast(spark: SparkSession, root: str, store_root: str,
                            ["job_id", "metric_name", "series_key"])
     write_batch(pts.select(*SERIES, "metric_timestamp", "metric_value",
                            F.lit(1_000_000 + run_id).cast("long").alias("run_id")), store.points, 1_000_000 + run_id)
-    points = load_points(spark, root)
-    ft = classify.feature_table(points)
-    classes = classify.classify_by_features(ft)
-    params = classify.adaptive_params(ft, classes)
-    audit = ft.join(classes, SERIES).join(params.select(*SERIES, "params"), SERIES).select(
-        *SERIES, F.lit(run_id).cast("long").alias("run_id"),
-        F.to_json(F.struct("category", "reason", "params", "cv", "acf1", "stability", "changepoints",
-                           "outlier_ratio")).alias("metadata"),
-    )
+    audit = forecast_audit(spark, root, business_day).withColumn("run_id", F.lit(run_id).cast("long"))
     write_batch(audit, os.path.join(store_root, "forecast_audit_log"), run_id)
-    status = fc_all.groupBy(*SERIES).agg(F.bool_and(F.col("status") == "ok").alias("ok"))
+    status = fc_all.groupBy(*SERIES).agg(F.min("status").alias("status"))  # series too short are skipped, not failed
     ledger = status.agg(
-        F.count_if("ok").cast("int").alias("success_count"), F.count_if(~F.col("ok")).cast("int").alias("failed_count")
+        F.count_if(F.col("status") == "ok").cast("int").alias("success_count"),
+        F.count_if(F.startswith("status", F.lit("failed"))).cast("int").alias("failed_count"),
     ).select(
         F.lit(run_id).cast("long").alias("run_id"), F.lit(business_day).alias("business_date"), "*",
         F.when(F.col("success_count") == 0, F.lit("error"))

@@ -147,12 +147,18 @@ def forecast_run(spark: SparkSession, root: str, business_day: _dt.date = BUSINE
 
 
 def forecast_audit(spark: SparkSession, root: str, business_day: _dt.date = BUSINESS_DAY) -> DataFrame:
-    """Per series and run: features, class and parameters used, non-finite numbers as null."""
+    """Per series and run: features (non-finite numbers as null), class, and the parameters used and suggested.
+
+    The forecast uses the parameters of the series' configuration (null: the defaults).
+    """
     points = load_points(spark, root)
     ft = classify.feature_table(points)
     classes = classify.classify_by_features(ft)
     params = classify.adaptive_params(ft, classes)
-    assigned = cat.assign_configs(read_table(spark, root, "forecast_configs"), read_table(spark, root, "series_catalog"))
+    configs = read_table(spark, root, "forecast_configs")
+    assigned = cat.assign_configs(configs, read_table(spark, root, "series_catalog")).join(
+        configs.select("config_id", F.col("model_params").alias("used_params")), "config_id"
+    )
     run_id = int(business_day.strftime("%Y%m%d"))
     clean = ft
     for name, dtype in ft.dtypes:
@@ -161,14 +167,15 @@ def forecast_audit(spark: SparkSession, root: str, business_day: _dt.date = BUSI
             clean = clean.withColumn(name, F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c))
     feats = [c for c in clean.columns if c not in SERIES]
     joined = clean.join(classes, SERIES).join(params.select(*SERIES, "params"), SERIES).join(
-        assigned.select(*SERIES, "config_id"), SERIES, "left"
+        assigned.select(*SERIES, "config_id", "used_params"), SERIES, "left"
     )
     meta = F.to_json(
         F.struct(
             F.struct(*feats).alias("features"),
             F.col("category"),
             F.col("reason"),
-            F.col("params"),
+            F.col("used_params").alias("params"),
+            F.col("params").alias("suggested_params"),
             F.col("config_id"),
         )
     )

@@ -65,7 +65,15 @@ def test_forecast_run_stores_series_audit_and_ledger(spark, sf_small):
     assert pts.count() > 0
     assert cat.filter(F.col("job_id").endswith("_forecast")).count() > 0
     assert cat.filter(F.col("series_key").contains('"forecast_type":"trend"')).count() > 0
-    assert spark.read.parquet(os.path.join(root, "forecast_audit_log")).count() > 0
+    # No two forecasts share a series: each has one value a day.
+    assert pts.groupBy("job_idx", "metric_id", "metric_timestamp").count().where("count > 1").isEmpty()
+    assert cat.select("job_id", "metric_name", "series_key").distinct().count() == cat.count() == 3 * ledger.success_count
+    audit = spark.read.parquet(os.path.join(root, "forecast_audit_log")).select(
+        F.get_json_object("metadata", "$.config_id").cast("int").alias("config_id"), F.get_json_object("metadata", "$.params").alias("used"))
+    configs = spark.read.parquet(os.path.join(sf_small, "forecast_configs.parquet"))
+    forecast = audit.join(configs, "config_id")
+    assert forecast.count() > 0
+    assert forecast.where(~F.col("used").eqNullSafe(F.col("model_params"))).isEmpty()
 
 
 def test_collector_advances_watermarks(spark, sf_small):

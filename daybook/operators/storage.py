@@ -3,20 +3,24 @@
 Points are stored partitioned by month and by a job bucket
 (``job_idx mod 8``) and sorted by series and time inside each file, so that
 scans by time range or by job prune whole folders and series reads are
-sequential. Writes use dynamic partition overwrite: re-writing a month
-replaces that month's folders and leaves the others alone. Retention writes
-the retained rows as a new table and archives the dropped ones first; the
-old partitions are left for the operator to remove.
+sequential. A large partition has several files, each with its own range of
+series. Writes use dynamic partition overwrite: re-writing a month replaces
+that month's folders and leaves the others alone. Retention archives the
+expired rows and leaves it to the operator to remove folders of old months.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 8
+PARTITION = ["month", "bucket"]
+ORDER = ["job_idx", "metric_id", "metric_timestamp"]
 
 
 def with_layout(points: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -26,19 +30,22 @@ def with_layout(points: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     )
 
 
-def write_points(points: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write points partitioned by month and bucket, one sorted file per partition."""
-    laid = with_layout(points, buckets)
+def _write_laid_out(laid: DataFrame, path: str) -> None:
+    """Replace the partitions of ``laid`` in the table at ``path``."""
     (
-        laid.repartition("month", "bucket")
-        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp")
+        laid.sortWithinPartitions(*PARTITION, *ORDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "bucket")
+        .partitionBy(*PARTITION)
         .parquet(path)
     )
 
 
+def write_points(points: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Write points partitioned by month and bucket; each task writes one range of the table's order."""
+    _write_laid_out(with_layout(points, buckets).repartitionByRange(*PARTITION, *ORDER), path)
+
+
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Read a partitioned points table; filters on month and bucket prune folders."""
     return spark.read.option("basePath", path).parquet(path)
@@ -51,15 +58,22 @@ def retention_split(points: DataFrame, as_of: _dt.date, retention_days: int) ->
     return points.filter(d >= F.lit(cutoff)), points.filter(d < F.lit(cutoff)), cutoff
 
 
-def apply_retention(points: DataFrame, as_of: _dt.date, retention_days: int, archive_path: str,
-                    retained_path: str) -> dict:
-    """Archive rows older than the cutoff, then write the retained rows as a new table."""
+def apply_retention(points: DataFrame, as_of: _dt.date, retention_days: int, archive_path: str) -> tuple[DataFrame, dict]:
+    """Archive the rows older than the cutoff; returns the retained rows and a report.
+
+    Retained rows are not written again: the cutoff is a filter on whole dates.
+    The report has ``cutoff``, the rows ``dropped`` and ``archived``, and
+    ``removable_before``: folders of months before it hold archived rows only.
+    """
     retained, dropped, cutoff = retention_split(points, as_of, retention_days)
     write_points(dropped, archive_path)
-    archived = read_points(points.sparkSession, archive_path).count()
-    write_points(retained, retained_path)
-    kept = read_points(points.sparkSession, retained_path).count()
-    return {"cutoff": cutoff, "archived": archived, "retained": kept}
+    archived = retention_split(read_points(points.sparkSession, archive_path), as_of, retention_days)[1]
+    return retained, {
+        "cutoff": cutoff,
+        "dropped": dropped.count(),
+        "archived": archived.count(),
+        "removable_before": cutoff.replace(day=1),
+    }
 
 
 def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, staging: str,
@@ -69,53 +83,35 @@ def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, stag
     ``incoming`` has the points columns. The (month, bucket) partitions it
     touches are read, merged (an incoming point replaces the stored one with
     the same series and time) and written to ``staging``; the table is then
-    overwritten from the staged copy with dynamic partition overwrite, so
-    untouched partitions are never read or written and no plan overwrites
-    the files it reads. Returns the number of partitions rewritten.
+    overwritten from the staged copy with dynamic partition overwrite, so no
+    plan overwrites the files it reads. Incoming rows without series or time
+    are ignored. Returns the number of partitions rewritten.
     """
-    inc = with_layout(incoming.select("job_idx", "metric_id", "metric_timestamp", "metric_value", "run_id"), buckets)
-    touched = inc.select("month", "bucket").distinct()
-    n_touched = touched.count()
-    stored = read_points(spark, path)
-    key = ["job_idx", "metric_id", "metric_timestamp"]
-    current = stored.join(F.broadcast(touched), ["month", "bucket"], "left_semi") if n_touched <= 100_000 \
-        else stored.join(touched, ["month", "bucket"], "left_semi")
-    kept = current.join(inc.select(*key), key, "left_anti")
-    merged = kept.unionByName(inc.select(*kept.columns))
-    (
-        merged.repartition("month", "bucket")
-        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp")
-        .write.mode("overwrite")
-        .partitionBy("month", "bucket")
-        .parquet(staging)
-    )
-    staged = read_points(spark, staging)
-    (
-        staged.repartition("month", "bucket")
-        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "bucket")
-        .parquet(path)
-    )
-    return n_touched
+    inc = with_layout(incoming.select(*ORDER, "metric_value", "run_id").dropna(subset=ORDER), buckets)
+    touched = [(r["month"], r["bucket"]) for r in inc.select(*PARTITION).distinct().collect()]  # months x buckets
+    if not touched:
+        return 0
+    by_bucket: dict[int, list[_dt.date]] = {}
+    for month, bucket in touched:
+        by_bucket.setdefault(bucket, []).append(month)
+    # Literal filters on the partition columns keep untouched folders out of the scan.
+    hit = reduce(or_, [(F.col("bucket") == b) & F.col("month").isin(months) for b, months in by_bucket.items()])
+    kept = read_points(spark, path).filter(hit).join(inc.select(*ORDER), ORDER, "left_anti")
+    _write_laid_out(kept.unionByName(inc.select(*kept.columns)).repartitionByRange(*PARTITION, *ORDER), staging)
+    _write_laid_out(read_points(spark, staging), path)
+    return len(touched)
 
 
 def compact_old_partitions(spark: SparkSession, path: str, older_than: _dt.date, staging: str) -> int:
-    """Rewrite partitions of months before ``older_than`` as one sorted file each.
+    """Rewrite partitions of months before ``older_than`` as few sorted files.
 
-    Old months stop changing, so one file per (month, bucket) is the
-    cheapest layout to scan. The rewrite goes through a staging copy and
-    dynamic partition overwrite, like ``upsert_partitioned``.
+    Old months stop changing, so that is the cheapest layout to scan. The
+    rewrite goes through a staging copy and dynamic partition overwrite, like
+    ``upsert_partitioned``. Returns the number of partitions rewritten.
     """
     old = read_points(spark, path).filter(F.col("month") < F.lit(older_than.replace(day=1)))
-    parts = old.select("month", "bucket").distinct().count()
-    if parts == 0:
-        return 0
-    old.repartition("month", "bucket").sortWithinPartitions("job_idx", "metric_id", "metric_timestamp") \
-        .write.mode("overwrite").partitionBy("month", "bucket").parquet(staging)
-    read_points(spark, staging).repartition("month", "bucket") \
-        .sortWithinPartitions("job_idx", "metric_id", "metric_timestamp") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("month", "bucket").parquet(path)
+    parts = old.select(*PARTITION).distinct().count()
+    if parts:
+        _write_laid_out(old.repartitionByRange(*PARTITION, *ORDER), staging)
+        _write_laid_out(read_points(spark, staging), path)
     return parts

@@ -21,27 +21,25 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_by_features(spark: SparkSession, root: str) -> DataFrame:
     """Predictability class of every stored series from its features."""
-    return classify.classify_by_features(feature_table(spark, root))
+    return classify.with_class(feature_table(spark, root)).select(*SERIES, "category", "rule", "reason")
 
 
 def explain_class(spark: SparkSession, root: str) -> DataFrame:
     """Why each series got its class: graded factors and top concerns."""
-    ft = feature_table(spark, root)
-    return classify.explain_class(ft, classify.classify_by_features(ft))
+    return classify.explain_class(classify.with_class(feature_table(spark, root)))
 
 
 def adaptive_params(spark: SparkSession, root: str) -> DataFrame:
     """Forecast model parameters adapted to each series' class and features."""
-    ft = feature_table(spark, root)
-    return classify.adaptive_params(ft, classify.classify_by_features(ft))
+    classified = classify.with_class(feature_table(spark, root))
+    return classify.with_params(classified).select(*SERIES, "category", "params")
 
 
 @F.pandas_udf(T.DoubleType())
-def mean_abs_change(y: pd.Series) -> float:
-    """Mean absolute day-to-day change (a grouped-aggregate user function).
+def median_abs_dev(y: pd.Series) -> float:
+    """Mean absolute deviation from the median, an example of a grouped-aggregate user function.
 
-    Rows reach a grouped aggregate unordered, so this example is order-free:
-    it averages absolute deviations from the median instead of needing order.
+    Rows reach a grouped aggregate unordered, so such a function can't use their order.
     """
     v = y.to_numpy(dtype="float64")
     return float(np.mean(np.abs(v - np.median(v)))) if v.size else float("nan")
@@ -71,7 +69,7 @@ def custom_features(
     joined per series.
     """
     builtin = default_custom_features() if builtin is None else builtin
-    grouped = {"median_abs_dev": mean_abs_change(F.col("y"))} if grouped is None else grouped
+    grouped = {"median_abs_dev": median_abs_dev(F.col("y"))} if grouped is None else grouped
     points = load_points(spark, root)
     ft = classify.feature_table(points, builtin)
     if grouped:

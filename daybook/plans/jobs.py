@@ -9,6 +9,8 @@ folder the caller chooses:
   ``run_remote_write_ingest`` does the same for push request bodies.
 * ``run_incremental_extract``: series ids, upserted points and one ledger
   row per selector; a second run with the new marks adds nothing.
+  ``merge_extract`` brings a run's points into a partitioned table, and
+  ``compact_points`` tidies its old months.
 * ``run_snapshot_extract``: snapshot rows, then one ledger row per loaded
   (job, date) written last as the commit marker; a re-run loads nothing.
 * ``run_forecast``: forecasts stored as trend / lower / upper series of
@@ -19,7 +21,7 @@ folder the caller chooses:
 * ``apply_deletes``: the samples table without the planned series,
   written as a new table.
 
-Every write goes to a new folder (a run or batch folder); stored tables
+Every other write goes to a new folder (a run or batch folder); stored tables
 are the reductions over those folders, so nothing is overwritten while it
 is being read and a failed run can simply be repeated.
 """
@@ -35,10 +37,10 @@ from pyspark.sql import types as T
 
 from daybook.functions import labels as lab
 from daybook.operators import catalog as cat
-from daybook.operators import collect, deletes, extract, forecast, ingest
+from daybook.operators import collect, deletes, extract, forecast, ingest, storage
 from daybook.operators.series import SERIES
 from daybook.plans.modelling import forecast_audit, forecast_run_frame
-from daybook.session import use_utc
+from daybook.session import scratch_path, use_utc
 from daybook.sources import payloads, remote_write
 from daybook.sources.tables import read_table
 from daybook.streaming import ingest as singest
@@ -183,6 +185,25 @@ def run_incremental_extract(
     return read_log(spark, store.ledger, LEDGER_SCHEMA).filter(F.col("batch_id") == run_id)
 
 
+def merge_extract(spark: SparkSession, store_root: str, run_id: int, table: str) -> int:
+    """Merge the points of one extract run into a partitioned points table; returns the partitions rewritten.
+
+    A second merge of the same run changes nothing.
+    """
+    use_utc(spark)
+    log = read_log(spark, ExtractStore(store_root).points, POINTS_SCHEMA).filter(F.col("batch_id") == run_id)
+    # Two selectors can fetch the same point.
+    points = log.groupBy(*storage.ORDER).agg(F.max(F.struct("metric_value", "run_id")).alias("p")).select(
+        *storage.ORDER, "p.metric_value", "p.run_id"
+    )
+    return storage.upsert_partitioned(spark, table, points, scratch_path(spark, "merge"))
+
+
+def compact_points(spark: SparkSession, table: str, as_of: _dt.date, days: int = 30) -> int:
+    """Compact the months of a partitioned points table that ended ``days`` or more before ``as_of``."""
+    return storage.compact_old_partitions(spark, table, as_of - _dt.timedelta(days=days), scratch_path(spark, "compact"))
+
+
 # --- Snapshot extract ---------------------------------------------------------
 
 SNAPSHOT_LEDGER = T.StructType(

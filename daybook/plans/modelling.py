@@ -17,12 +17,11 @@ from daybook.operators import features as fx
 from daybook.operators import series as sr
 from daybook.operators.classify import LOW, NOT_SUITABLE, PREDICTABLE
 from daybook.operators.series import SERIES
+from daybook.operators.spread import spread_join
 from daybook.plans.profile import load_points
-from daybook.session import use_utc
+from daybook.session import staged, use_utc
 from daybook.sources.tables import read_table
 
-MAX_SWEEP_CONFIGS = 10_000
-
 
 def _frame(spark: SparkSession, root: str) -> DataFrame:
     return sr.training_frame(load_points(spark, root))
@@ -53,24 +52,17 @@ def forecast_adaptive(spark: SparkSession, root: str, horizon_days: int = 90) ->
     points = load_points(spark, root)
     g = classify.materialized_grid(points)
     ft = classify.feature_table(points, grid=g)
-    classes = classify.classify_by_features(ft)
-    params = classify.adaptive_params(ft, classes).join(ft.select(*SERIES, "rows"), SERIES)
-    usable = params.filter((F.col("category") != NOT_SUITABLE) & (F.col("rows") >= 60)).select(
-        *SERIES, "category", F.to_json("params").alias("params")
+    params = classify.with_params(classify.with_class(ft))
+    usable = staged(
+        params.filter((F.col("category") != NOT_SUITABLE) & (F.col("rows") >= 60)).select(
+            *SERIES, "category", F.to_json("params").alias("params")
+        ),
+        "params",
     )
     fc = forecast.forecast_adaptive(g, usable, horizon_days)
     return fc.join(usable.select(*SERIES, "category"), SERIES).select(*SERIES, "ds", "yhat", "category")
 
 
-def _sweep_configs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    cfg = read_table(spark, root, "forecast_configs").select("config_id", "model_params")
-    obj = F.from_json(F.col("model_params"), "map<string,string>")
-    usable = cfg.filter(obj.isNotNull() & (F.size(obj) > 0))
-    if usable.count() > MAX_SWEEP_CONFIGS:
-        raise ValueError("too many configurations for one sweep")
-    return [(r.config_id, r.model_params) for r in usable.collect()]
-
-
 SWEEP_SCHEMA = T.StructType(
     [
         T.StructField("job_idx", T.LongType()),
@@ -83,28 +75,27 @@ SWEEP_SCHEMA = T.StructType(
 )
 
 
-def parameter_sweep(spark: SparkSession, root: str, horizon: int = 20) -> DataFrame:
-    """Every series forecast under each stored model configuration, compared by level and spread.
+def sweep(frame: DataFrame, configs: DataFrame, horizon: int = 20, min_points: int = 30) -> DataFrame:
+    """Forecasts of every series of a weekday frame under every configuration (config_id, params).
 
-    The configuration table is small and fixed, so its rows travel with
-    the grouped function; each series group fits once per configuration.
+    Each pair of a series and a configuration is a group of its own, so the fits of one series run in parallel.
     """
-    configs = _sweep_configs(spark, root)
-    runners = [(cid, forecast.weekday_forecaster("trend_seasonal", horizon, 30, text)) for cid, text in configs]
+    fit = forecast.weekday_forecaster("trend_seasonal", horizon, min_points)
 
     def run(key, pdf):
-        parts = []
-        for cid, fn in runners:
-            out = fn(key, pdf)
-            out = out[out["ds"].notna()]
-            parts.append(pd.DataFrame({
-                "job_idx": out["job_idx"], "metric_id": out["metric_id"], "config_id": cid,
-                "yhat": out["yhat"], "yhat_lower": out["yhat_lower"], "yhat_upper": out["yhat_upper"],
-            }))
-        cols = [f.name for f in SWEEP_SCHEMA.fields]
-        return pd.concat(parts, ignore_index=True)[cols] if parts else pd.DataFrame(columns=cols)
-
-    rows = _frame(spark, root).groupBy(*SERIES).applyInPandas(run, SWEEP_SCHEMA)
+        out = fit(key[:2], pdf)
+        out = out[out["ds"].notna()].assign(config_id=key[2])
+        return out[SWEEP_SCHEMA.fieldNames()]
+
+    pairs = spread_join(frame.select(*SERIES, "ds", "y"), configs.select("config_id", "params"), [], [*SERIES, "ds"])
+    return pairs.groupBy(*SERIES, "config_id").applyInPandas(run, SWEEP_SCHEMA)
+
+
+def parameter_sweep(spark: SparkSession, root: str, horizon: int = 20) -> DataFrame:
+    """Every series forecast under each stored model configuration, compared by level and spread."""
+    options = F.from_json("model_params", "map<string,string>")
+    configs = read_table(spark, root, "forecast_configs").filter(F.size(options) > 0)
+    rows = sweep(_frame(spark, root), configs.select("config_id", F.col("model_params").alias("params")), horizon)
     return rows.groupBy(*SERIES, "config_id").agg(
         F.avg("yhat").alias("mean_yhat"),
         F.stddev_samp("yhat").alias("std_yhat"),
@@ -153,25 +144,21 @@ def forecast_audit(spark: SparkSession, root: str, business_day: _dt.date = BUSI
     """
     points = load_points(spark, root)
     ft = classify.feature_table(points)
-    classes = classify.classify_by_features(ft)
-    params = classify.adaptive_params(ft, classes)
     configs = read_table(spark, root, "forecast_configs")
     assigned = cat.assign_configs(configs, read_table(spark, root, "series_catalog")).join(
         configs.select("config_id", F.col("model_params").alias("used_params")), "config_id"
     )
     run_id = int(business_day.strftime("%Y%m%d"))
-    clean = ft
-    for name, dtype in ft.dtypes:
-        if dtype == "double":
-            c = F.col(name)
-            clean = clean.withColumn(name, F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c))
-    feats = [c for c in clean.columns if c not in SERIES]
-    joined = clean.join(classes, SERIES).join(params.select(*SERIES, "params"), SERIES).join(
+    finite = [
+        F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), F.col(c)).alias(c) if dtype == "double" else F.col(c)
+        for c, dtype in ft.dtypes if c not in SERIES
+    ]
+    joined = classify.with_params(classify.with_class(ft)).join(
         assigned.select(*SERIES, "config_id", "used_params"), SERIES, "left"
     )
     meta = F.to_json(
         F.struct(
-            F.struct(*feats).alias("features"),
+            F.struct(*finite).alias("features"),
             F.col("category"),
             F.col("reason"),
             F.col("used_params").alias("params"),
@@ -287,10 +274,9 @@ def category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per feature class: size, share, seasonal and changepoint shares, feature and error averages."""
     points = load_points(spark, root)
     ft = classify.feature_table(points)
-    classes = classify.classify_by_features(ft)
     summary, _, _ = _study(spark, root)
     errs = summary.filter(F.col("model") == "trend_seasonal").select(*SERIES, "mape_mean", "rmse_mean")
-    t = ft.join(classes, SERIES).join(errs, SERIES, "left")
+    t = classify.with_class(ft).join(errs, SERIES, "left")
     total = F.sum("n_series").over(Window.partitionBy())
     seasonal = F.col("weekly") | F.col("monthly") | F.col("quarterly") | F.col("yearly")
     agg = t.groupBy("category").agg(

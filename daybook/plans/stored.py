@@ -151,10 +151,6 @@ def apply_retention(
     retention_days: int = 365,
 ) -> DataFrame:
     """Points kept by the retention policy; older rows are archived before being left out."""
-    base = scratch_path(spark, "retention")
-    storage.apply_retention(
-        load_points(spark, root), as_of, retention_days, os.path.join(base, "archive"), os.path.join(base, "kept")
-    )
-    return storage.read_points(spark, os.path.join(base, "kept")).select(
-        "job_idx", "metric_id", "metric_timestamp", "metric_value", "run_id"
-    )
+    archive = os.path.join(scratch_path(spark, "retention"), "archive")
+    retained, _ = storage.apply_retention(load_points(spark, root), as_of, retention_days, archive)
+    return retained.select("job_idx", "metric_id", "metric_timestamp", "metric_value", "run_id")

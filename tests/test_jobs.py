@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from daybook.operators import storage
 from daybook.plans import jobs, push
 from daybook.streaming import ingest as singest
 from tests.compare import norm
@@ -48,6 +50,24 @@ def test_incremental_extract_second_run_adds_nothing(spark, sf_small):
     assert set(r.status for r in ledger.collect()) <= {"success", "partial_success", "error"}
 
 
+def test_merged_extract_equals_the_stored_points(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="merge-")
+    table = os.path.join(root, "points")
+    base = spark.read.parquet(os.path.join(sf_small, "series_points.parquet")).dropDuplicates(storage.ORDER)
+    storage.write_points(base, table)
+    jobs.run_incremental_extract(spark, sf_small, root)
+
+    def rows(df):
+        return sorted(norm(tuple(r)) for r in df.select(*storage.ORDER, "metric_value").collect())
+
+    want = rows(jobs.stored_points(spark, base, jobs.ExtractStore(root)))
+    for _ in range(2):  # the second merge changes nothing
+        assert jobs.merge_extract(spark, root, 0, table) > 0
+        assert rows(storage.read_points(spark, table)) == want
+    assert jobs.compact_points(spark, table, dt.date(2025, 7, 1)) > 0
+    assert rows(storage.read_points(spark, table)) == want
+
+
 def test_snapshot_rerun_loads_nothing(spark, sf_small):
     root = tempfile.mkdtemp(prefix="snap-")
     first = jobs.run_snapshot_extract(spark, sf_small, root)

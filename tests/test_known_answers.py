@@ -139,7 +139,7 @@ def test_walk_forward_fold_lengths(spark):
 
 def test_constant_series_is_not_suitable(spark):
     ft = classify.feature_table(day_series(spark, [5.0] * 60))
-    row = classify.classify_by_features(ft).first()
+    row = classify.with_class(ft).first()
     assert row.category == "Not Suitable" and row.rule == 6
 
 

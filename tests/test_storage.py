@@ -47,3 +47,44 @@ def test_round_trip_upsert_and_compaction(spark):
     parts = storage.compact_old_partitions(spark, path, dt.date(2025, 3, 1), os.path.join(base, "stage2"))
     assert parts == 2  # January and February; job_idx 1 and 9 share bucket 1
     assert _rows(storage.read_points(spark, path)) == sorted(expect.values())
+
+
+def test_large_partition_is_split_into_sorted_ranges(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="points-"), "points")
+    rows = spark.range(40_000).select(
+        F.lit(1).cast("long").alias("job_idx"), (F.col("id") % 400).cast("int").alias("metric_id"),
+        F.timestamp_seconds(F.lit(1_735_700_000) + F.col("id")).alias("metric_timestamp"),
+        F.col("id").cast("double").alias("metric_value"), F.lit(1).cast("long").alias("run_id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if the rows filled several tasks
+    try:
+        storage.write_points(rows, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = glob.glob(os.path.join(path, "month=2025-01-01", "bucket=1", "*.parquet"))
+    assert len(files) > 1
+    ranges = []
+    for f in files:
+        keys = [tuple(r) for r in spark.read.parquet(f).select("metric_id", "metric_timestamp").collect()]
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+    assert storage.read_points(spark, path).count() == 40_000
+
+
+def test_retention_archives_what_it_drops(spark):
+    archive = os.path.join(tempfile.mkdtemp(prefix="points-"), "archive")
+    pts = points(spark, [(1, 1, dt.date(2024, mo, d), mo + d) for mo in (4, 5, 6) for d in (1, 27, 28)])
+    retained, report = storage.apply_retention(pts, dt.date(2025, 6, 28), 365, archive)
+    assert _rows(retained) == _rows(points(spark, [(1, 1, dt.date(2024, 6, 28), 34)]))
+    assert report == {"cutoff": dt.date(2024, 6, 28), "dropped": 8, "archived": 8, "removable_before": dt.date(2024, 6, 1)}
+    assert _rows(retained.union(storage.read_points(spark, archive).select(*retained.columns))) == _rows(pts)
+
+
+def test_upsert_ignores_rows_without_time(spark):
+    base = tempfile.mkdtemp(prefix="points-")
+    pts = points(spark, [(1, 1, dt.date(2025, 1, 1), 1)])
+    storage.write_points(pts, os.path.join(base, "points"))
+    assert storage.upsert_partitioned(spark, os.path.join(base, "points"), points(spark, [(1, 1, None, 5)]),
+                                      os.path.join(base, "stage")) == 0
+    assert _rows(storage.read_points(spark, os.path.join(base, "points"))) == _rows(pts)

@@ -1,18 +1,25 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Every source is cut into blocks of about equal size, and the mix is a sequence
-of slots with one block each. A source of weight w releases its k-th block at
-slot k / w and must have placed it by slot (k + 1) / w; taking the released
-block with the earliest deadline keeps every source within one block of its
-weight after any number of slots. Weights are multiples of 1 / CYCLE, so the
+of slots. The ``MAX_SOURCES`` heaviest sources have slots of their own; all
+others share slots by the sum of their weights. A holder of weight w releases
+its k-th slot at k / w and must have it by (k + 1) / w; taking the released slot
+with the earliest deadline keeps every holder within one slot of its weight at
+any time. Numbers of slots are rounded up to multiples of 1 / CYCLE, so the
 schedule repeats every CYCLE slots and one cycle serves any amount of data.
 
+A source then uses the slots open to it at a pace that gives it exactly its own
+weight, however many sources there are, and stays within two blocks of it. Own
+slots hold one block at most. Shared slots hold one on average: each source
+starts at a phase of its own, so no task needs to rank the blocks of all.
+
 No document is dropped or repeated: when a source has run out, its slots stay
 empty and the others go on in their proportions.
 
-Defined results: a null source is a source of its own; sources beyond the
-``MAX_SOURCES`` largest share one weight. Null texts count as one character.
-Rows that repeat another get the same slot. An empty table gives an empty mix.
+Defined results: a null source is a source of its own. Where weights are given,
+the sources without a positive one together have the smallest, divided by size.
+Null texts count as one character. Rows that repeat another get the same slot.
+An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -55,10 +62,22 @@ def pfair_cycle(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]
     return dict(zip(shares, slots, strict=True))
 
 
-def source_sizes(docs: DataFrame) -> DataFrame:
-    """source and size, its characters."""
+def source_weights(docs: DataFrame, weights: Mapping[str | None, float] | None, flatten: float) -> DataFrame:
+    """source, size (its characters) and weight."""
     size = F.sum(F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1))).alias("size")
-    return staged(docs.groupBy("source").agg(size), "source-sizes")
+    sizes = docs.groupBy("source").agg(size).withColumn("weight", F.pow("size", F.lit(flatten)))
+    sizes = staged(sizes, "source-sizes")
+    targets = [(s, float(w)) for s, w in (weights or {}).items() if w > 0]
+    if not targets:
+        return sizes
+    known = sizes.join(
+        F.broadcast(docs.sparkSession.createDataFrame(targets, "target string, given double")),
+        F.col("source").eqNullSafe(F.col("target")),
+        "left",
+    )
+    others = known.where("given IS NULL").agg(F.sum("weight")).first()[0] or 1.0
+    weight = F.coalesce("given", F.col("weight") * (min(w for _, w in targets) / others))
+    return staged(known.select("source", "size", weight.alias("weight")), "source-weights")
 
 
 def with_slots(
@@ -71,25 +90,35 @@ def with_slots(
     which lifts small sources. A document's block is drawn by a hash, so blocks
     need no ranking and no shuffle, and hold ``block_chars`` characters on average.
     """
-    sizes = source_sizes(docs)
-    largest = sizes.orderBy(F.desc("size"), "source").limit(MAX_SOURCES)
-    weights = dict(weights or {r["source"]: r["size"] ** flatten for r in largest.collect()})
-    if len(weights) >= CYCLE:
-        raise ValueError(f"{len(weights)} weights: a cycle of {CYCLE} slots holds fewer sources")
-    named = F.coalesce(F.col("source").isin([s for s in weights if s is not None]), F.lit(None in weights))
-    chars = {r["source"]: r["size"] for r in sizes.where(named).collect()}
-    others = "+".join(map(str, weights)) + "+"  # no source has this name
-    chars[others] = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(chars.values())
-    slots = pfair_cycle(cycle_shares(weights | {others: min(weights.values(), default=1.0)}))
-    table = [(s, max(1, -(-chars.get(s, 0) // block_chars)), x) for s, x in slots.items()]
+    sources = source_weights(docs, weights, flatten)
+    heaviest = sources.orderBy(F.desc("weight"), "source").limit(MAX_SOURCES)
+    holders = {r["source"]: r["weight"] for r in heaviest.collect()}
+    own = F.when(F.col("source").isNull(), F.lit(None in holders)).otherwise(F.col("source").isin([s for s in holders if s is not None]))
+    rest = sources.where(~own).agg(F.sum("weight")).first()[0]
+    others = "+".join(map(str, holders)) + "+"  # no source has this name
+    if rest or not holders:
+        holders[others] = rest or 1.0
+    shares = cycle_shares(holders)
+    # cycle_shares rounds this many slots up for each unit of weight, so no source needs more than it can use.
+    per_weight = (CYCLE - len(holders)) / sum(holders.values())
+    cycle = [(s, x, shares[s] / per_weight) for s, x in pfair_cycle(shares).items()]
     # Fewer rows than CYCLE, with CYCLE slots in all.
-    plan = F.broadcast(docs.sparkSession.createDataFrame(table, "mixed_as string, n_blocks long, slots array<int>"))
+    plan = F.broadcast(docs.sparkSession.createDataFrame(cycle, "holder string, slots array<int>, open double"))
+    places = sources.select(
+        F.col("source").alias("mixed_source"),
+        F.when(own, F.col("source")).otherwise(F.lit(others)).alias("mixed_as"),
+        F.ceil(F.col("size") / block_chars).alias("n_blocks"),
+        "weight",
+        (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)).alias("phase"),
+    )
     share = F.size("slots")
     return (
-        docs.select(F.struct("*").alias("row"), F.when(named, F.col("source")).otherwise(F.lit(others)).alias("source"))
-        .join(plan, F.col("source").eqNullSafe(F.col("mixed_as")))
+        docs.select(F.struct("*").alias("row"), "source")
+        .join(places, F.col("source").eqNullSafe(F.col("mixed_source")))
+        .join(plan, F.col("mixed_as").eqNullSafe(F.col("holder")))
         .withColumn("block", F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), "n_blocks"))
-        .withColumn("slot", F.floor(F.col("block") / share) * CYCLE + F.get("slots", (F.col("block") % share).cast("int")))
+        .withColumn("turn", F.floor((F.col("block") + F.col("phase")) * F.col("open") / F.col("weight")))
+        .withColumn("slot", F.floor(F.col("turn") / share) * CYCLE + F.get("slots", (F.col("turn") % share).cast("int")))
         .select("row", "block", "slot")
     )
 

@@ -1,7 +1,8 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
-Every source is cut into blocks of about equal size, and the mix is a sequence
-of slots. The ``MAX_SOURCES`` heaviest sources have slots of their own; all
+Every source is cut into blocks of one average size, that of a document unless
+told otherwise, so small corpora are mixed as finely as large ones. The mix is a
+sequence of slots. The ``MAX_SOURCES`` heaviest sources have slots of their own; all
 others share slots by the sum of their weights. A holder of weight w releases
 its k-th slot at k / w and must have it by (k + 1) / w; taking the released slot
 with the earliest deadline keeps every holder within one slot of its weight at
@@ -63,9 +64,9 @@ def pfair_cycle(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]
 
 
 def source_weights(docs: DataFrame, weights: Mapping[str | None, float] | None, flatten: float) -> DataFrame:
-    """source, size (its characters) and weight."""
+    """source, size (its characters), n_docs and weight."""
     size = F.sum(F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1))).alias("size")
-    sizes = docs.groupBy("source").agg(size).withColumn("weight", F.pow("size", F.lit(flatten)))
+    sizes = docs.groupBy("source").agg(size, F.count(F.lit(1)).alias("n_docs")).withColumn("weight", F.pow("size", F.lit(flatten)))
     sizes = staged(sizes, "source-sizes")
     targets = [(s, float(w)) for s, w in (weights or {}).items() if w > 0]
     if not targets:
@@ -77,18 +78,19 @@ def source_weights(docs: DataFrame, weights: Mapping[str | None, float] | None,
     )
     others = known.where("given IS NULL").agg(F.sum("weight")).first()[0] or 1.0
     weight = F.coalesce("given", F.col("weight") * (min(w for _, w in targets) / others))
-    return staged(known.select("source", "size", weight.alias("weight")), "source-weights")
+    return staged(known.select("source", "size", "n_docs", weight.alias("weight")), "source-weights")
 
 
 def with_slots(
-    docs: DataFrame, weights: Mapping[str | None, float] | None = None, flatten: float = 0.5, block_chars: int = 1_000_000, seed: int = 0
+    docs: DataFrame, weights: Mapping[str | None, float] | None = None, flatten: float = 0.5, block_chars: int | None = None, seed: int = 0
 ) -> DataFrame:
     """``row`` (the document whole) with its block and slot in the mix.
 
     ``docs`` needs doc_id, source and text. ``weights`` are the target shares by
     source; without them each source weighs its size to the power ``flatten``,
     which lifts small sources. A document's block is drawn by a hash, so blocks
-    need no ranking and no shuffle, and hold ``block_chars`` characters on average.
+    need no ranking and no shuffle, and hold ``block_chars`` characters on average;
+    without it, as many as a document does.
     """
     sources = source_weights(docs, weights, flatten)
     heaviest = sources.orderBy(F.desc("weight"), "source").limit(MAX_SOURCES)
@@ -104,6 +106,9 @@ def with_slots(
     cycle = [(s, x, shares[s] / per_weight) for s, x in pfair_cycle(shares).items()]
     # Fewer rows than CYCLE, with CYCLE slots in all.
     plan = F.broadcast(docs.sparkSession.createDataFrame(cycle, "holder string, slots array<int>, open double"))
+    if not block_chars:
+        size, n_docs = sources.agg(F.sum("size"), F.sum("n_docs")).first()
+        block_chars = -(-size // n_docs) if n_docs else 1
     places = sources.select(
         F.col("source").alias("mixed_source"),
         F.when(own, F.col("source")).otherwise(F.lit(others)).alias("mixed_as"),

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-SECRET = r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?)(?=[\w/+.=-]{0,512}\d)[\w/+.=-]{8,512}"
+#: A name that holds a key word, up to its value. "tokenizer" is none, nor is "total_tokens" before a plain number.
+COUNTED = r"[\w-]++[\"']?\s{0,3}[:=]\s{0,3}[\"']?[\d.,_]++(?=[\s\"'&)\]};]|$)"
+SECRET_NAME = rf"(?i:(?:token(?!i[sz]|{COUNTED})|secret|password|passwd|api[_-]?key)[\w-]*+[\"']?\s{{0,3}}[:=]\s{{0,3}})"
+#: A value in quotes goes up to the closing one; any other up to white space, a quote, closing punctuation or the next URL parameter.
+QUOTED = "|".join(rf"{q}(?=(?:[^{q}\\\n\d]|\\\D)*+\\?\d)(?:[^{q}\\\n]|\\.){{8,}}+(?={q})" for q in "\"'")
+UNQUOTED = r"[\"']?(?=[^\s\"']*\d)(?:[^\s\"'&,;)\]}>]|&(?![\w.%-]+=)|[,;)\]}>]++(?![\s\"']|$)){8,}+"
+SECRET = f"{SECRET_NAME}(?:{QUOTED}|{UNQUOTED})"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![/-]?\d)"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
@@ -102,12 +108,12 @@ def date_pseudonym(found: Column, key: str) -> Column:
 def pseudonym(found: Column, key: str) -> Column:
     """What stands in for one match of FOUND."""
     hashed = lambda part, kind: F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), part), 256)
-    label = F.regexp_extract(found, r"^(?i:\w+[_-]?\w*[\"']?\s*[:=]\s*[\"']?)", 0)
+    label = F.regexp_extract(found, f"^{SECRET_NAME}[\"']?", 0)
     secret = F.substring(found, F.length(label) + 1, F.length(found))
     digits = F.regexp_replace(found, r"\D", "")
     return (
-        F.when(found.contains("@"), F.concat(F.lit("user-"), F.substring(hashed(F.lower(found), "email"), 1, 16), F.lit("@example.invalid")))
-        .when(found.rlike(r"^[A-Za-z]"), F.concat(label, F.substring(hashed(secret, "secret"), F.lit(1), F.least(F.length(secret), F.lit(64)))))
+        F.when(label != "", F.concat(label, F.substring(hashed(secret, "secret"), F.lit(1), F.least(F.length(secret), F.lit(64)))))
+        .when(found.contains("@"), F.concat(F.lit("user-"), F.substring(hashed(F.lower(found), "email"), 1, 16), F.lit("@example.invalid")))
         .when(found.rlike(f"^(?:{DATE})$"), date_pseudonym(found, key))
         .when(found.rlike(f"^(?:{IPV4})$"), address_pseudonym(found, key))
         .when(found.rlike(f"^(?:{CARD})$"), card_pseudonym(found, key))

@@ -29,7 +29,7 @@ SECRET = f"{SECRET_NAME}(?:{QUOTED}|{UNQUOTED})"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![/-]?\d)"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\d.])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19})(?!\d)"
+CARD = r"(?<![\d.])(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})|\d{13,19})(?!\d)"
 #: The card pattern comes first in the alternation, so that its group is number 1.
 FOUND = "|".join([CARD, EMAIL, SECRET, DATE, IPV4, PHONE])
 

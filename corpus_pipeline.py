@@ -32,14 +32,18 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Order the documents so that every source keeps to its weight."""
-    return mixing.mixed(docs)
+    """Give the documents their block and slot in a mix where every source keeps to its weight, and order them by slot."""
+    return mixing.with_slots(docs).orderBy("slot", F.xxhash64("row.doc_id")).select("row.*", "block", "slot")
 
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace the texts by their piece ids."""
-    encoded = piece_codec.encoded(docs.select("doc_id", "source", "text"), tokenizer_file("piece_bpe_32k.model"))
-    return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")
+    """Replace the texts by their piece ids.
+
+    Files are not read back in the order of their rows, so block and slot stay
+    with the ids: sorted by slot, they are in the order of the mix.
+    """
+    encoded = piece_codec.encoded(docs.select("doc_id", "source", "block", "slot", "text"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "source", "block", "slot", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -7,7 +7,9 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daybook.llm.jobs import tokenizer_file
 from daybook.llm.piece_codec import decoded, encoded, round_trip_digests
 from daybook.llm.token_counts import token_counts
@@ -50,6 +52,14 @@ def test_piece_ids_and_decoded_texts_equal_the_library(spark, texts):
         assert digests[row["doc_id"]] == (len(ids), digest(",".join(map(str, ids))), digest(row["decoded"]))
 
 
+def test_piece_ids_can_be_put_in_the_order_of_the_mix(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "repeat('a b ', 1 + id % 50) AS text")
+    in_order = corpus_pipeline.in_target_mix(spark, docs, "").collect()
+    shuffled = spark.createDataFrame(in_order).repartition(7, "doc_id")  # files come back in any order
+    got = corpus_pipeline.as_piece_ids(spark, shuffled, "").orderBy("slot", F.xxhash64("doc_id")).collect()
+    assert [r["doc_id"] for r in got] == [r["doc_id"] for r in in_order]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts(none, tokenizer_file("word_bpe_49k.json")).count() == 0

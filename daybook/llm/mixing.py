@@ -13,6 +13,7 @@ A source then uses the slots open to it at a pace that gives it exactly its own
 weight, however many sources there are, and stays within two blocks of it. Own
 slots hold one block at most. Shared slots hold one on average: each source
 starts at a phase of its own, so no task needs to rank the blocks of all.
+Documents are dealt to blocks by a hash, so the text in a block varies by chance.
 
 No document is dropped or repeated: when a source has run out, its slots stay
 empty and the others go on in their proportions.

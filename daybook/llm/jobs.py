@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import exact_dedup, mixing, piece_codec, pseudonyms, quality, repeated_bytes, repeated_words, token_counts, warc
+from daybook.llm import exact_dedup, mixing, packing, piece_codec, pseudonyms, quality, repeated_bytes, repeated_words, token_counts, warc
 from daybook.llm import near_duplicates as similarity
 from daybook.session import use_utc
 from daybook.sources.tables import read_table
@@ -73,3 +73,9 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by nearly equal texts."""
     return similarity.near_duplicates(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of a document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = packing.packed_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

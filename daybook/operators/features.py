@@ -333,22 +333,37 @@ PERSISTENCE_SCHEMA = T.StructType(
 )
 
 
-def _persistence_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    y = pdf.sort_values("i")["y"].to_numpy(dtype="float64")
+def decorrelation_lag(y: np.ndarray) -> int | None:
+    """First lag at which the autocorrelation about the global mean is below 1/e; the length if none, null if constant.
+
+    All lags come from one Fourier transform. Those within its rounding error of the limit are worked out directly.
+    """
     n = len(y)
-    lag = None
-    if n >= 2 and not np.all(y == y[0]):
-        d = y - y.mean()
-        denom = float(np.dot(d, d))
-        if denom > 0:
-            full = np.correlate(d, d, mode="full")[n:] / denom  # r_1 .. r_(n-1)
-            below = np.nonzero(full < 1.0 / math.e)[0]
-            lag = int(below[0] + 1) if below.size else n
+    if n < 2 or np.all(y == y[0]):
+        return None
+    d = y - y.mean()
+    power = float(np.dot(d, d))
+    spectrum = np.fft.rfft(d, 2 * n)
+    r = np.fft.irfft(spectrum * np.conj(spectrum), 2 * n)[1:n] / power
+    for k in np.flatnonzero(r < 1 / math.e + 1e-9):
+        if r[k] < 1 / math.e - 1e-9 or np.dot(d[k + 1 :], d[: n - k - 1]) / power < 1 / math.e:
+            return int(k + 1)
+    return n
+
+
+def _persistence_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    lag = decorrelation_lag(pdf.sort_values("i")["y"].to_numpy(dtype="float64"))
     return pd.DataFrame(
         {"job_idx": [pdf["job_idx"].iloc[0]], "metric_id": [pdf["metric_id"].iloc[0]], "persistence": [lag]}
     ).astype({"persistence": "Int32"})
 
 
+@F.pandas_udf(T.IntegerType())
+def packed_persistence(y: pd.Series) -> pd.Series:
+    """``persistence`` of series packed as arrays."""
+    return pd.Series([decorrelation_lag(v) for v in y], dtype="Int32")
+
+
 def persistence(g: DataFrame) -> DataFrame:
     """First lag at which the autocorrelation (global mean) falls below 1/e; n if none."""
     return g.select(*SERIES, "i", "y").groupBy(*SERIES).applyInPandas(_persistence_group, PERSISTENCE_SCHEMA)

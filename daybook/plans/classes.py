@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.operators import classify
-from daybook.operators import series as sr
+from daybook.operators import packed as pk
 from daybook.operators.series import SERIES
 from daybook.plans.profile import load_points
 
@@ -36,44 +36,27 @@ def adaptive_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 @F.pandas_udf(T.DoubleType())
-def median_abs_dev(y: pd.Series) -> float:
-    """Mean absolute deviation from the median, an example of a grouped-aggregate user function.
-
-    Rows reach a grouped aggregate unordered, so such a function can't use their order.
-    """
-    v = y.to_numpy(dtype="float64")
-    return float(np.mean(np.abs(v - np.median(v)))) if v.size else float("nan")
+def median_abs_dev(y: pd.Series) -> pd.Series:
+    """Mean absolute deviation from the median, an example of a user function over whole series."""
+    return pd.Series([np.mean(np.abs(v - np.median(v))) if len(v) else np.nan for v in y], dtype="float64")
 
 
 def default_custom_features() -> dict[str, Column]:
-    """Example user features: named aggregates over a series' grid values ``y``."""
+    """Example user features of a series' grid values ``y``, an array in order of time."""
     return {
-        "p10": F.percentile("y", 0.1),
-        "p90": F.percentile("y", 0.9),
-        "positive_share": F.avg((F.col("y") > 0).cast("double")),
-        "max_drawup": F.max("y") - F.min("y"),
+        "p10": pk.quantile(F.array_sort("y"), 0.1),
+        "p90": pk.quantile(F.array_sort("y"), 0.9),
+        "positive_share": pk.count(F.col("y"), lambda x, i: x > 0) / F.size("y"),
+        "max_drawup": pk.max_drawup(F.col("y")),
+        "median_abs_dev": median_abs_dev("y"),
     }
 
 
-def custom_features(
-    spark: SparkSession,
-    root: str,
-    builtin: dict[str, Column] | None = None,
-    grouped: dict[str, Column] | None = None,
-) -> DataFrame:
-    """The feature table with user-defined columns.
+def custom_features(spark: SparkSession, root: str, features: dict[str, Column] | None = None) -> DataFrame:
+    """User-defined columns of the feature table, null where a series is too short or constant.
 
-    ``builtin`` maps names to aggregate Columns over ``y`` and runs inside the
-    table's single aggregation; ``grouped`` maps names to grouped-aggregate
-    pandas functions applied to ``y``, computed in their own aggregation and
-    joined per series.
+    ``features`` maps names to Columns over the arrays ``ds`` and ``y`` of a series:
+    built-in functions, or pandas functions from a series of arrays to numbers.
     """
-    builtin = default_custom_features() if builtin is None else builtin
-    grouped = {"median_abs_dev": median_abs_dev(F.col("y"))} if grouped is None else grouped
-    points = load_points(spark, root)
-    ft = classify.feature_table(points, builtin)
-    if grouped:
-        g = sr.grid(points)
-        extra = g.groupBy(*SERIES).agg(*[c.alias(n) for n, c in grouped.items()])
-        ft = ft.join(extra, SERIES, "left")
-    return ft.select(*SERIES, *builtin.keys(), *grouped.keys())
+    features = default_custom_features() if features is None else features
+    return classify.feature_table(load_points(spark, root), features).select(*SERIES, *features)

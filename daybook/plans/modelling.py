@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from daybook.operators import catalog as cat
 from daybook.operators import classify, forecast
 from daybook.operators import features as fx
+from daybook.operators import packed as pk
 from daybook.operators import series as sr
 from daybook.operators.classify import LOW, NOT_SUITABLE, PREDICTABLE
 from daybook.operators.series import SERIES
@@ -50,8 +51,8 @@ def forecast_bounded(spark: SparkSession, root: str, horizon: int = 20) -> DataF
 def forecast_adaptive(spark: SparkSession, root: str, horizon_days: int = 90) -> DataFrame:
     """Class-adapted logistic forecasts; Not Suitable and short series are skipped."""
     points = load_points(spark, root)
-    g = classify.materialized_grid(points)
-    ft = classify.feature_table(points, grid=g)
+    packed = staged(pk.packed_series(points), "packed-series")
+    ft = classify.feature_table(points, packed=packed)
     params = classify.with_params(classify.with_class(ft))
     usable = staged(
         params.filter((F.col("category") != NOT_SUITABLE) & (F.col("rows") >= 60)).select(
@@ -59,7 +60,7 @@ def forecast_adaptive(spark: SparkSession, root: str, horizon_days: int = 90) ->
         ),
         "params",
     )
-    fc = forecast.forecast_adaptive(g, usable, horizon_days)
+    fc = forecast.forecast_adaptive(pk.grid_rows(packed), usable, horizon_days)
     return fc.join(usable.select(*SERIES, "category"), SERIES).select(*SERIES, "ds", "yhat", "category")
 
 
@@ -78,17 +79,21 @@ SWEEP_SCHEMA = T.StructType(
 def sweep(frame: DataFrame, configs: DataFrame, horizon: int = 20, min_points: int = 30) -> DataFrame:
     """Forecasts of every series of a weekday frame under every configuration (config_id, params).
 
-    Each pair of a series and a configuration is a group of its own, so the fits of one series run in parallel.
+    A series is packed into one row before it meets the configurations, so it is copied
+    once for each. The fits are dealt to tasks by number, since small rows take long.
     """
     fit = forecast.weekday_forecaster("trend_seasonal", horizon, min_points)
 
-    def run(key, pdf):
-        out = fit(key[:2], pdf)
-        out = out[out["ds"].notna()].assign(config_id=key[2])
-        return out[SWEEP_SCHEMA.fieldNames()]
+    def run(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                out = fit((row.job_idx, row.metric_id), pd.DataFrame({"ds": row.ds, "y": row.y, "params": row.params}))
+                yield out[out["ds"].notna()].assign(config_id=row.config_id)[SWEEP_SCHEMA.fieldNames()]
 
-    pairs = spread_join(frame.select(*SERIES, "ds", "y"), configs.select("config_id", "params"), [], [*SERIES, "ds"])
-    return pairs.groupBy(*SERIES, "config_id").applyInPandas(run, SWEEP_SCHEMA)
+    packed = frame.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("p"))
+    pairs = spread_join(packed.select(*SERIES, "p.ds", "p.y"), configs.select("config_id", "params"), [], SERIES)
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, *SERIES, "config_id").mapInPandas(run, SWEEP_SCHEMA)
 
 
 def parameter_sweep(spark: SparkSession, root: str, horizon: int = 20) -> DataFrame:

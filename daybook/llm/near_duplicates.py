@@ -13,9 +13,11 @@ linked when the sets' Jaccard index is at least 3/4. No link is missed:
    bitmaps and the size range of the sets below. Two nodes are compared before
    their children are, and left when no pair below can overlap enough, or when
    all sets below are connected already.
-4. Large clusters are split into blocks, each joined in a task of its own. Then
-   the blocks are the leaves of a tree over the cluster, and only pairs of blocks
-   that it can't rule out meet. No task holds more sets than two blocks have.
+4. Large clusters are split into blocks, each joined in a task of its own. Links
+   between blocks need a rare n-gram that both have. The sets with one send their
+   bitmaps, an eighth of their size, to the pair of blocks, where a signature tree
+   tells which sets may be linked. Only these meet whole, and no task holds more
+   sets than two blocks have.
 
 Marks that collide only cost time. Sets are told apart by 64-bit hashes.
 
@@ -28,7 +30,7 @@ empty table gives an empty result, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +66,7 @@ def repeated_marks(docs: DataFrame) -> np.ndarray:
     """Bitmap of the n-grams in two documents or more."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [ngrams(x.as_py() or b"") for x in batch.column("text")]
             places = np.sort((np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(32)).astype(np.uint32))
             cuts = np.searchsorted(places, np.arange(SHARDS + 1, dtype=np.uint64) * np.uint64(PLACES))
@@ -92,13 +94,20 @@ def repeated_marks(docs: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that few n-gram sets are in memory at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n, node (hash of the set) and ``grams``, the set, once for each node of a batch that may have links."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_marks(docs))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             sizes, nodes, kept, seen = [], [], [], set()
             for x in batch.column("text"):
                 grams = ngrams(x.as_py() or b"")
@@ -149,20 +158,20 @@ def rare_first_keys(sets: DataFrame) -> DataFrame:
     return sets.select("node", "grams").mapInArrow(keyed, "key long, node long")
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(sets: list[np.ndarray], bits: int = BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bitmap and size of each set, and how many of its n-grams share a bit with another."""
-    marked = np.zeros((len(sets), BITS), bool)
+    marked = np.zeros((len(sets), bits), bool)
     for i, s in enumerate(sets):
-        marked[i, (s & np.uint64(BITS - 1)).astype(np.int64)] = True
+        marked[i, (s & np.uint64(bits - 1)).astype(np.int64)] = True
     sizes = np.array([len(s) for s in sets])
-    return np.packbits(marked, axis=1).view(np.uint64), sizes, sizes - marked.sum(axis=1)
+    return np.packbits(marked, axis=1, bitorder="little").view(np.uint64), sizes, sizes - marked.sum(axis=1)
 
 
 class SignatureTree:
     """Finds the pairs of leaves that may hold linked sets of different components.
 
-    A leaf is a set or a block of sets. ``level`` has for each: combined bitmap,
-    least and largest size, most hidden n-grams, least and largest component.
+    A leaf is a set. ``level`` has for each node: combined bitmap, least and largest
+    size, most hidden n-grams, least and largest component.
     """
 
     combined = (np.bitwise_or, np.minimum, np.maximum, np.maximum, np.minimum, np.maximum)
@@ -264,39 +273,51 @@ def block_links(placed: DataFrame) -> DataFrame:
     return rows.mapInArrow(joined, "a long, b long")
 
 
-def pairs_of_blocks(placed: DataFrame) -> DataFrame:
-    """pair and block, for every pair of blocks of a cluster that may hold links between components."""
+def sets_near_other_blocks(keys: DataFrame, placed: DataFrame) -> DataFrame:
+    """pair, node and component: sets by pairs of blocks in which a set of another component has one of their rare n-grams."""
+    found = keys.join(placed.select("node", "component", "block"), "node")
+    blocks = found.groupBy("key", F.col("block").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = found.join(blocks, "key").where("low != component OR high != component")
+    return met.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("pair"), "node", "component").distinct()
+
+
+def possible_links(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``near`` whose set may be linked to another of its pair of blocks, judged by bitmaps."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for grams in batch.column("grams"):
+                grams = np.frombuffer(grams.as_py(), np.uint64)
+                bits, _, _ = signatures([grams], max(BITS, 1 << (8 * len(grams)).bit_length()))
+                rows.append((bits.tobytes(), len(grams)))
+            columns = [pa.array([b for b, _ in rows], pa.binary()), pa.array([n for _, n in rows], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *columns], ["node", "bits", "size"])
 
-    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for (block, cluster), members in groupby(rows, key=lambda r: (r[0].as_py(), r[1].as_py())):
-            components, sets = zip(*[(c.as_py(), np.frombuffer(g.as_py(), np.uint64)) for _, _, c, g in members], strict=True)
-            bits, sizes, hidden = signatures(list(sets))
-            numbers = [block, cluster, sizes.min(), sizes.max(), hidden.max(), min(components), max(components)]
-            data = np.bitwise_or.reduce(bits, axis=0).tobytes()
-            yield pa.RecordBatch.from_arrays([*[pa.array([int(x)], pa.int64()) for x in numbers], pa.array([data])], names)
-
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, members in groupby(rows, key=lambda r: r["cluster"]):
-            leaves = list(members)
-            block, _, low, high, hidden, first, last = (np.array([r[k] for r in leaves]) for k in names[:-1])
-            bits = np.frombuffer(b"".join(r["bits"] for r in leaves), np.uint64).reshape(len(leaves), -1)
-            mixed = np.flatnonzero(first != last)
-            for a, b in chain([(mixed, mixed)], SignatureTree((bits, low, high, hidden, first, last)).pairs()):
-                pair = run_hashes(np.stack([block[a], block[b]], axis=1).view(np.uint64).ravel(), 2)[::2].view(np.int64)
-                apart = a != b
-                columns = [np.concatenate([pair, pair[apart]]), np.concatenate([block[a], block[b[apart]]])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["pair", "block"])
-
-    names = ["block", "cluster", "low", "high", "hidden", "first", "last", "bits"]
-    rows = placed.select("block", "cluster", "component", "grams").repartition("block").sortWithinPartitions("block", "cluster")
-    schema = ", ".join(f"{x} long" for x in names[:-1]) + ", bits binary"
-    return rows.mapInArrow(summed_up, schema).repartition("cluster").sortWithinPartitions("cluster").mapInArrow(paired, "pair long, block long")
-
-
-def cluster_links(sets: DataFrame, clusters: DataFrame, most: int) -> DataFrame:
-    """Links (a, b) between nodes that connect all linked sets; ``clusters`` has node and cluster."""
+        for pair, members in groupby(rows, key=lambda r: r[0].as_py()):
+            nodes, components, bits, sizes = zip(*[[x.as_py() for x in r[1:]] for r in members], strict=True)
+            kept, widths, sizes = np.zeros(len(nodes), bool), np.array([len(b) for b in bits]), np.array(sizes)
+            components = np.array(components)
+            for width in np.unique(widths):
+                # Linked sets differ by a third in size at most, so their bitmaps by a factor of two.
+                at = np.flatnonzero((widths == width) | (widths == 2 * width))
+                folded = np.stack([np.bitwise_or.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, width // 8)) for i in at])
+                hidden = sizes[at] - np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+                for a, b in SignatureTree((folded, sizes[at], sizes[at], hidden, components[at], components[at])).pairs():
+                    kept[at[a]] = kept[at[b]] = True
+            found = np.flatnonzero(kept)
+            columns = [np.full(len(found), pair), np.array(nodes)[found], components[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["pair", "node", "component"])
+
+    signs = staged(sets.join(near.select("node").distinct(), "node").select("node", "grams").mapInArrow(signed, "node long, bits binary, size long"), "bitmaps")
+    rows = near.join(signs, "node").select("pair", "node", "component", "bits", "size")
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInArrow(met, "pair long, node long, component long")
+
+
+def cluster_links(sets: DataFrame, keys: DataFrame, clusters: DataFrame, most: int) -> DataFrame:
+    """Links (a, b) between nodes that connect all linked sets; ``keys`` has their rare n-grams, ``clusters`` node and cluster."""
     sizes = staged(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")), "cluster-sizes")
     least = sets.select("node", F.xxhash64(F.substring("grams", 1, 8)).alias("least"))  # the smallest hash of a set
     members = staged(clusters.join(sizes, "cluster").join(least, "node"), "members")
@@ -307,9 +328,9 @@ def cluster_links(sets: DataFrame, clusters: DataFrame, most: int) -> DataFrame:
         return links
     known = connected(links)
     components = large.join(known, "node", "left").select("node", "cluster", "n", F.coalesce("root", "node").alias("component"))
-    placed = staged(sets.join(in_blocks(components, "component", most), "node"), "blocks")
-    pairs = staged(pairs_of_blocks(placed), "block-pairs")
-    rest = block_links(placed.join(pairs, "block").drop("block").withColumnRenamed("pair", "block"))
+    near = staged(sets_near_other_blocks(keys, in_blocks(components, "component", most)), "near-blocks")
+    possible = staged(possible_links(near, sets), "possible-links")
+    rest = block_links(possible.withColumnRenamed("pair", "block").join(sets, "node"))
     return known.toDF("a", "b").union(rest)
 
 
@@ -321,11 +342,11 @@ def near_duplicates(docs: DataFrame, block_sets: int = 512) -> DataFrame:
     ship_library(docs.sparkSession)
     rows = document_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")))
     sets = staged(rows.where("grams is not null").groupBy("node").agg(F.any_value("grams").alias("grams")), "distinct-sets")
-    keys = rare_first_keys(sets)
+    keys = staged(rare_first_keys(sets), "keys")
     groups = staged(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub"), "key-groups")
     clusters = connected(keys.join(groups, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     members = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")
-    links = connected(cluster_links(sets, members, block_sets))
+    links = connected(cluster_links(sets, keys, members, block_sets))
     named = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"))
     rooted = named.join(links, "node", "left").select("node", "smallest", F.coalesce("root", "node").alias("root"))
     rooted = staged(rooted, "roots")

@@ -45,7 +45,7 @@ class WordHashes(dict[bytes, int]):
     """Hashes by word, kept for the next texts of the worker."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 100_000:
             self.clear()
         value = xxh3_64_intdigest(word)
         if len(word) <= 40:

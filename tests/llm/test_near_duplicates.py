@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from daybook.llm.near_duplicates import near_duplicates, one_of_each_group
+from itertools import combinations
+
+from pyspark.sql import functions as F
+
+from daybook.llm.near_duplicates import near_duplicates, ngrams, one_of_each_group, possible_links, sets_near_other_blocks
 
 
 def made_up_texts() -> list[tuple[int, str | None]]:
@@ -57,5 +61,19 @@ def test_clusters_split_into_blocks_keep_all_links(spark):
     assert sorted(tuple(r) for r in near_duplicates(docs, block_sets=2).collect()) == brute_force(rows)
 
 
+def test_sets_that_only_share_passages_stay_in_their_blocks(spark):
+    # Made-up documents, each of three passages out of eleven: any two share two passages at most.
+    rng = random.Random(2)
+    passages = [" ".join(rng.choice("abcdefghij") * 3 + str(rng.randrange(999)) for _ in range(100)) for _ in range(11)]
+    texts = [" ".join(chosen) for chosen in combinations(passages, 3)]
+    texts += [t + " more" for t in texts[:5]]  # these are linked to another
+    rows = [(i, ngrams(t.encode())) for i, t in enumerate(texts)]
+    sets = spark.createDataFrame([(i, bytearray(g.tobytes())) for i, g in rows], "node long, grams binary")
+    keys = spark.createDataFrame([(int(k) - (1 << 63), i) for i, g in rows for k in g[:80]], "key long, node long")
+    near = sets_near_other_blocks(keys, sets.select("node", F.col("node").alias("component"), (F.col("node") % 16).alias("block")))
+    assert near.count() > 1000
+    assert {r["node"] for r in possible_links(near, sets).collect()} == {*range(5), *range(165, 170)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -2,25 +2,31 @@
 
 Some tokenizers drop white space and treat each word alone. A text's ids are
 then those of its words in turn, and every distinct word is encoded once for a
-worker. For any other tokenizer the whole text is encoded, which gives the same
-ids more slowly.
+worker. Capitals and closing marks would make many more words distinct, so A-Z are
+lower-cased first where the tokenizer does so anyway, and marks stand apart. For any
+other tokenizer the whole text is encoded, which gives the same ids more slowly.
 """
 
 from __future__ import annotations
 
 import json
+import os
+import re
+from array import array
 from collections.abc import Sequence
 from itertools import product
 
-import numpy as np
 import regex
 
 LONGEST_KEPT = 40  # bytes; with the number of words it bounds the table
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "})
 #: A letter, a mark, a digit, a sign and the start of a contraction: what can stand beside white space.
 KINDS = ("a", "́", "1", "!", "'", "'s")
 
+#: Marks that close a word.
+CLOSING = re.compile(rb"(?<=[a-z0-9])([.,;:!?]+)(?=\s)")
+
 _tables: dict[str, WordIds] = {}
 
 
@@ -32,7 +38,7 @@ def parts(spec: dict | None, inner: str) -> list[dict]:
 
 
 def treats_words_alone(tokenizer: str) -> bool:
-    """Whether a tokenizer, given as JSON, drops white space and never looks past it."""
+    """Whether a tokenizer, given as JSON, lower-cases, drops white space and never looks past it or from a letter to a mark."""
     spec = json.loads(tokenizer)
     splits = parts(spec["pre_tokenizer"], "pretokenizers")
     if not splits or splits[0]["type"] != "Split" or splits[0]["behavior"] != "Removed" or not splits[0]["invert"]:
@@ -42,7 +48,10 @@ def treats_words_alone(tokenizer: str) -> bool:
     return (
         all(step in NORMALIZERS for step in parts(spec["normalizer"], "normalizers"))
         and not any(regex.search(r"\s", word) for text in spaces for word in pattern.findall(text))
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] or regex.search(r"\s", t["content"]) for t in spec["added_tokens"])
+        and {"type": "Lowercase"} in parts(spec["normalizer"], "normalizers")
+        and pattern.findall("a.,") == ["a", ".,"]
+        and pattern.findall("1?") == ["1", "?"]
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] or regex.search(r"[\s.,;:!?]", t["content"]) for t in spec["added_tokens"])
         and not any(step["type"] == "ByteLevel" and step["add_prefix_space"] for step in splits)
     )
 
@@ -54,19 +63,24 @@ class WordIds(dict[bytes, bytes]):
         from tokenizers import Tokenizer
 
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = treats_words_alone(self.tokenizer.to_str())
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encoded(self, texts: Sequence[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of a text in UTF-8."""
         if not self.by_word:
             return self.encoded([text])[0]
+        plain = text.lower()
+        if not any(token in plain for token in self.special):  # lower-casing could write one
+            text = CLOSING.sub(rb" \1", plain)
         words = text.split()
         new = [w for w in set(words) if w not in self]
         if new:

@@ -49,7 +49,7 @@ def test_least_squares_recover_numbers_of_recipes():
     assert np.allclose(USED @ found, USED @ wanted, atol=1e-6)
 
 
-TEXTS = ["Made-up words, 12 of them!", None, "", "it's  two\tspaces\nand　a wide one", "a" * 3000 + " b" * 9000, "x <|endoftext|> y", "Made-up words, 12 of them!"]
+TEXTS = ["Made-up words, 12 of them!", None, "", "it's  two\tspaces\nand　a wide one", "a" * 3000 + " b" * 9000, "x <|endoftext|> Y", "X <|EndOfText|>. Y", "It's Odd..., isn't it? No.1, e,g. ΑΣ. Ω, a,\u0301 b", "Made-up words, 12 of them!"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -18,6 +18,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.session import scratch_path
+
 BUCKETS = 8
 PARTITION = ["month", "bucket"]
 ORDER = ["job_idx", "metric_id", "metric_timestamp"]
@@ -61,19 +63,26 @@ def retention_split(points: DataFrame, as_of: _dt.date, retention_days: int) ->
 def apply_retention(points: DataFrame, as_of: _dt.date, retention_days: int, archive_path: str) -> tuple[DataFrame, dict]:
     """Archive the rows older than the cutoff; returns the retained rows and a report.
 
-    Retained rows are not written again: the cutoff is a filter on whole dates.
-    The report has ``cutoff``, the rows ``dropped`` and ``archived``, and
-    ``removable_before``: folders of months before it hold archived rows only.
+    Expired rows are merged into the archive, so it keeps those of earlier runs and a
+    repeated run changes nothing. Retained rows are not written again: the cutoff is a
+    filter on whole dates. The report has ``cutoff``, the rows ``dropped``, how many of
+    them are ``archived``, and ``removable_before``: folders of months before it hold
+    archived rows only.
     """
+    spark = points.sparkSession
     retained, dropped, cutoff = retention_split(points, as_of, retention_days)
-    write_points(dropped, archive_path)
-    archived = retention_split(read_points(points.sparkSession, archive_path), as_of, retention_days)[1]
-    return retained, {
-        "cutoff": cutoff,
-        "dropped": dropped.count(),
-        "archived": archived.count(),
-        "removable_before": cutoff.replace(day=1),
-    }
+    archived = 0
+    if upsert_partitioned(spark, archive_path, dropped, scratch_path(spark, "archive")):
+        stored = read_points(spark, archive_path).select(*ORDER)
+        archived = dropped.join(stored.distinct(), ORDER, "left_semi").count()
+    return retained, {"cutoff": cutoff, "dropped": dropped.count(), "archived": archived, "removable_before": cutoff.replace(day=1)}
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at a path."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and len(files.listStatus(folder)) > 0
 
 
 def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, staging: str,
@@ -85,12 +94,15 @@ def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, stag
     the same series and time) and written to ``staging``; the table is then
     overwritten from the staged copy with dynamic partition overwrite, so no
     plan overwrites the files it reads. Incoming rows without series or time
-    are ignored. Returns the number of partitions rewritten.
+    are ignored, and a table that doesn't exist yet is created. Returns the number of partitions rewritten.
     """
     inc = with_layout(incoming.select(*ORDER, "metric_value", "run_id").dropna(subset=ORDER), buckets)
     touched = [(r["month"], r["bucket"]) for r in inc.select(*PARTITION).distinct().collect()]  # months x buckets
     if not touched:
         return 0
+    if not has_files(spark, path):
+        _write_laid_out(inc.repartitionByRange(*PARTITION, *ORDER), path)
+        return len(touched)
     by_bucket: dict[int, list[_dt.date]] = {}
     for month, bucket in touched:
         by_bucket.setdefault(bucket, []).append(month)

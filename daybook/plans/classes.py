@@ -21,17 +21,17 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_by_features(spark: SparkSession, root: str) -> DataFrame:
     """Predictability class of every stored series from its features."""
-    return classify.with_class(feature_table(spark, root)).select(*SERIES, "category", "rule", "reason")
+    return classify.with_class(classify.stored_features(load_points(spark, root))).select(*SERIES, "category", "rule", "reason")
 
 
 def explain_class(spark: SparkSession, root: str) -> DataFrame:
     """Why each series got its class: graded factors and top concerns."""
-    return classify.explain_class(classify.with_class(feature_table(spark, root)))
+    return classify.explain_class(classify.with_class(classify.stored_features(load_points(spark, root))))
 
 
 def adaptive_params(spark: SparkSession, root: str) -> DataFrame:
     """Forecast model parameters adapted to each series' class and features."""
-    classified = classify.with_class(feature_table(spark, root))
+    classified = classify.with_class(classify.stored_features(load_points(spark, root)))
     return classify.with_params(classified).select(*SERIES, "category", "params")
 
 

@@ -326,12 +326,14 @@ def run_collector(spark: SparkSession, root: str, store_root: str,
 
     A planned date succeeds when at least one of its records is kept. The
     watermark moves to the last date of the unbroken run of successes
-    starting at the oldest planned date, and the next run plans from there.
+    starting at the oldest planned date, and the next run plans from there. The
+    oldest dates are planned first, so none is passed over.
     """
     use_utc(spark)
     records = read_table(spark, root, "dated_records")
     log = read_log(spark, os.path.join(store_root, "watermarks_log"), WATERMARKS)
-    plan = collect.plan_collection(records, as_of, stored=log.groupBy("collector").agg(F.max("watermark").alias("stored")))
+    plan = collect.plan_collection(records, as_of, newest_first=False,
+                                   stored=log.groupBy("collector").agg(F.max("watermark").alias("stored")))
     fetched = records.join(plan, (records["collector"] == plan["collector"])
                            & (records["requested_date"] == plan["planned_date"]), "left_semi")
     recs = payloads.parse_dated_records(fetched.select("record_id", "collector", "requested_date", "body"))

@@ -52,7 +52,7 @@ def forecast_adaptive(spark: SparkSession, root: str, horizon_days: int = 90) ->
     """Class-adapted logistic forecasts; Not Suitable and short series are skipped."""
     points = load_points(spark, root)
     packed = staged(pk.packed_series(points), "packed-series")
-    ft = classify.feature_table(points, packed=packed)
+    ft = classify.stored_features(points, packed)
     params = classify.with_params(classify.with_class(ft))
     usable = staged(
         params.filter((F.col("category") != NOT_SUITABLE) & (F.col("rows") >= 60)).select(
@@ -148,7 +148,7 @@ def forecast_audit(spark: SparkSession, root: str, business_day: _dt.date = BUSI
     The forecast uses the parameters of the series' configuration (null: the defaults).
     """
     points = load_points(spark, root)
-    ft = classify.feature_table(points)
+    ft = classify.stored_features(points)
     configs = read_table(spark, root, "forecast_configs")
     assigned = cat.assign_configs(configs, read_table(spark, root, "series_catalog")).join(
         configs.select("config_id", F.col("model_params").alias("used_params")), "config_id"
@@ -278,7 +278,7 @@ def category_params(spark: SparkSession, root: str) -> DataFrame:
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per feature class: size, share, seasonal and changepoint shares, feature and error averages."""
     points = load_points(spark, root)
-    ft = classify.feature_table(points)
+    ft = classify.stored_features(points)
     summary, _, _ = _study(spark, root)
     errs = summary.filter(F.col("model") == "trend_seasonal").select(*SERIES, "mape_mean", "rmse_mean")
     t = classify.with_class(ft).join(errs, SERIES, "left")

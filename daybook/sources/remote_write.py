@@ -172,16 +172,20 @@ def read_remote_write(requests: DataFrame) -> DataFrame:
     )
 
 
+POSITION_BITS = 24
+
+
 def pushed_samples(requests: DataFrame) -> DataFrame:
     """The samples of all decodable bodies with the columns that the ingest jobs use.
 
     ``seq`` numbers them by request and by position in the body. It has room for
-    request ids from 0 to 2 ** 31 - 1; the job fails on others.
+    half a trillion requests of 16 million samples each; the job fails beyond that.
     """
     sent = requests.select("request_id", "received_at", "endpoint_path").dropDuplicates(["request_id"])
     samples = decode_requests(requests).where("decoded AND sample_index IS NOT NULL").join(sent, "request_id")
-    seq = F.when(F.col("request_id").between(0, (1 << 31) - 1), F.shiftleft("request_id", 32) + F.col("position"))
+    fits = F.col("request_id").between(0, (1 << 63 - POSITION_BITS) - 1) & (F.col("position") < 1 << POSITION_BITS)
+    seq = F.when(fits, F.shiftleft("request_id", POSITION_BITS) + F.col("position"))
     return samples.select(
-        seq.otherwise(F.raise_error(F.lit("request_id is out of range")).cast("long")).alias("seq"),
+        seq.otherwise(F.raise_error(F.lit("request_id or a body's length is out of range")).cast("long")).alias("seq"),
         "received_at", "endpoint_path", "metric_name", "job", "labels", F.col("timestamp_ms").alias("sample_ts_ms"), "value",
     )

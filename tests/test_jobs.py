@@ -105,6 +105,23 @@ def test_collector_advances_watermarks(spark, sf_small):
         == lines.count() > 0
 
 
+def test_collector_fetches_every_date_in_turn(spark):
+    # Made-up records: one for each weekday of March, of which the first run knows the start only.
+    base = tempfile.mkdtemp(prefix="collector-")
+    days = [d for d in (dt.date(2025, 3, k) for k in range(3, 32)) if d.weekday() < 5]
+    sent = [dt.datetime(2025, 3, 3, 12) if d.day == 3 else dt.datetime(2025, 5, 1) for d in days]
+    rows = [(i, "fx", d, t, '{"rate": 1}') for i, (d, t) in enumerate(zip(days, sent, strict=True))]
+    schema = "record_id long, collector string, requested_date date, fetched_at timestamp, body string"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, "dated_records.parquet"))
+    marks = []
+    for _ in range(4):
+        found = jobs.run_collector(spark, base, os.path.join(base, "store"), dt.datetime(2025, 4, 1, 12, tzinfo=dt.timezone.utc)).collect()
+        marks += [r.watermark for r in found]
+    assert marks == [days[5], days[10], days[15], days[20]]
+    lines = spark.read.text(os.path.join(base, "store", "published")).distinct().count()
+    assert lines == len(days) - 1
+
+
 def test_collector_plans_from_stored_watermarks(spark):
     import datetime as dt
 

@@ -88,3 +88,30 @@ def test_upsert_ignores_rows_without_time(spark):
     assert storage.upsert_partitioned(spark, os.path.join(base, "points"), points(spark, [(1, 1, None, 5)]),
                                       os.path.join(base, "stage")) == 0
     assert _rows(storage.read_points(spark, os.path.join(base, "points"))) == _rows(pts)
+
+
+def test_retention_without_old_rows_archives_nothing(spark):
+    archive = os.path.join(tempfile.mkdtemp(prefix="points-"), "archive")
+    pts = points(spark, [(1, 1, dt.date(2025, 6, 1), 1)])
+    retained, report = storage.apply_retention(pts, dt.date(2025, 6, 28), 365, archive)
+    assert _rows(retained) == _rows(pts)
+    assert (report["dropped"], report["archived"]) == (0, 0)
+
+
+def test_later_retention_keeps_what_was_archived_in_the_same_month(spark):
+    archive = os.path.join(tempfile.mkdtemp(prefix="points-"), "archive")
+    pts = points(spark, [(1, 1, dt.date(2024, 6, d), d) for d in range(1, 29)])
+    for day, dropped in ((11, 10), (11, 0), (21, 10)):
+        retained, report = storage.apply_retention(pts, dt.date(2025, 6, day), 365, archive)
+        pts = points(spark, [tuple(r)[:4] for r in retained.collect()])
+        assert (report["dropped"], report["archived"]) == (dropped, dropped)
+    assert storage.read_points(spark, archive).count() == 20
+    assert pts.count() == 8
+
+
+def test_upsert_creates_a_missing_table(spark):
+    base = tempfile.mkdtemp(prefix="points-")
+    pts = points(spark, [(1, 1, dt.date(2025, m, 1), m) for m in (1, 2)])
+    for stage in ("a", "b"):
+        assert storage.upsert_partitioned(spark, os.path.join(base, "new"), pts, os.path.join(base, stage)) == 2
+        assert _rows(storage.read_points(spark, os.path.join(base, "new"))) == _rows(pts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import dates
 from daybook.functions import labels as lab
+from daybook.operators.ingest import exposition_head, format_double
 from daybook.operators.ranking import rank_within
 
 LAST_SLOT = 86399
@@ -44,11 +45,12 @@ def latest_per_source(samples: DataFrame) -> DataFrame:
     )
 
 
-def convert(latest: DataFrame, suffix: str = "_converted") -> DataFrame:
+def convert(latest: DataFrame, suffix: str = "_converted", used: DataFrame | None = None) -> DataFrame:
     """Dated samples placed at distinct seconds of their business day.
 
     Series without a job are not converted (and counted by the caller);
-    series whose date label is missing or not d/m/yyyy are skipped.
+    series whose date label is missing or not d/m/yyyy are skipped. ``used`` holds
+    the slots that earlier runs took (see ``slot_marks``); new samples go behind them.
     """
     job = F.col("labels")["job"]
     dated = latest.filter(job.isNotNull() & (job != "")).select(
@@ -61,10 +63,15 @@ def convert(latest: DataFrame, suffix: str = "_converted") -> DataFrame:
         "_src",
     ).filter(F.col("biz_date").isNotNull())
     ranked = rank_within(dated, ["src_job", "biz_date"], ["source_ts", "series_key", "_src"], "slot")
+    job = F.concat("src_job", F.lit(suffix))
+    if used is not None:
+        marks = used.select(F.col("job").alias("_job"), F.col("biz_date").alias("_date"), "slots_used")
+        ranked = ranked.join(marks, (job == F.col("_job")) & (F.col("biz_date") == F.col("_date")), "left")
+        ranked = ranked.withColumn("slot", F.col("slot") + F.coalesce("slots_used", F.lit(0)))
     slot = F.least(F.col("slot") - 1, F.lit(LAST_SLOT))
     return ranked.select(
         "metric_name",
-        F.concat("src_job", F.lit(suffix)).alias("job"),
+        job.alias("job"),
         "series_key",
         "biz_date",
         F.timestamp_seconds(F.unix_date("biz_date").cast("long") * 86400 + slot).alias("ts"),
@@ -75,10 +82,16 @@ def convert(latest: DataFrame, suffix: str = "_converted") -> DataFrame:
 
 
 def slot_marks(converted: DataFrame) -> DataFrame:
-    """Per (job, date): the next free second after midnight (base + n)."""
+    """Per (job, date): how many seconds after midnight are taken."""
     return converted.groupBy("job", "biz_date").agg(F.max("slot_count").alias("slots_used"))
 
 
 def source_marks(converted: DataFrame) -> DataFrame:
-    """Per source job: the latest converted source time."""
+    """Per converted job: the latest source time."""
     return converted.groupBy("job").agg(F.max("source_ts").alias("source_mark"))
+
+
+def converted_lines(converted: DataFrame) -> DataFrame:
+    """``line``: each converted sample as exposition text with its time in milliseconds."""
+    head = exposition_head(F.col("metric_name"), F.col("job"), F.from_json("series_key", "map<string,string>"))
+    return converted.select(F.concat_ws(" ", head, format_double(F.col("value")), F.unix_millis("ts").cast("string")).alias("line"))

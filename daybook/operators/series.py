@@ -104,16 +104,11 @@ def grid(points: DataFrame) -> DataFrame:
     return g.withColumn("i", F.row_number().over(series_window("ds")))
 
 
-def with_length(g: DataFrame) -> DataFrame:
-    """Add ``n``, the number of grid rows of each series."""
-    return g.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
-
-
 def all_series(points: DataFrame) -> DataFrame:
     """Raw per-series facts: rows, finite rows and their extremes, NaN and infinity flags."""
     v = F.col("metric_value")
     finite = _is_finite(v)
-    return by_series(points).groupBy(*SERIES).agg(
+    return points.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(finite, F.lit(1))).alias("data_points"),
         F.min(F.when(finite, v)).alias("min"),
@@ -186,35 +181,30 @@ def resample_asof(
     """Sample each series at ``start + k*step`` up to ``end``.
 
     A step s takes the latest point in ``(s - lookback, s]`` (lookback
-    defaults to the step). Each point is sent to the steps it can serve,
-    ``explode`` of a short integer range, and the winner per step is a
-    ``max_by`` aggregation: an as-of join without a range join.
+    defaults to the step). Each point fills the steps from its own time until
+    the next point's or the end of its lookback, so every step is made once,
+    however long the lookback is.
     """
     lookback = lookback or step
     step_us = int(step.total_seconds() * 1_000_000)
     look_us = int(lookback.total_seconds() * 1_000_000)
     start_us = int(start.timestamp() * 1_000_000)
-    end_us = int(end.timestamp() * 1_000_000)
-    last_k = (end_us - start_us) // step_us
-    t = F.unix_micros("metric_timestamp")
-    rel = t - F.lit(start_us)
-    # Steps s with t <= s < t + lookback.
-    k_lo = F.greatest(F.ceil(rel / F.lit(step_us)), F.lit(0))
-    k_hi = F.least(F.ceil((rel + F.lit(look_us)) / F.lit(step_us)) - 1, F.lit(last_k))
-    rows = points.filter(
-        (F.col("metric_timestamp") > F.lit(start - lookback)) & (F.col("metric_timestamp") <= F.lit(end))
-    ).filter(k_lo <= k_hi)
-    steps = rows.select(
-        *SERIES, "metric_timestamp", "metric_value", F.explode(F.sequence(k_lo, k_hi)).alias("k")
-    )
-    agg = steps.groupBy(*SERIES, "k").agg(
-        F.max_by(F.struct("metric_timestamp", "metric_value"), "metric_timestamp").alias("w")
-    )
-    return agg.select(
+    last_k = (int(end.timestamp() * 1_000_000) - start_us) // step_us
+
+    def first_step(t: Column) -> Column:
+        return F.ceil((F.unix_micros(t) - F.lit(start_us)) / F.lit(step_us))
+
+    rows = points.filter((F.col("metric_timestamp") > F.lit(start - lookback)) & (F.col("metric_timestamp") <= F.lit(end)))
+    rows = rows.withColumn("_next", F.lead("metric_timestamp").over(series_window("metric_timestamp")))
+    out_of_reach = F.ceil((F.unix_micros("metric_timestamp") + F.lit(look_us - start_us)) / F.lit(step_us))
+    first = F.greatest(first_step(F.col("metric_timestamp")), F.lit(0))
+    last = F.least(out_of_reach, first_step(F.col("_next")), F.lit(last_k + 1)) - 1  # least passes over null
+    steps = rows.select(*SERIES, "metric_timestamp", "metric_value", first.alias("_first"), last.alias("_last")).filter("_first <= _last")
+    return steps.select(
         *SERIES,
-        F.timestamp_micros(F.lit(start_us) + F.col("k") * F.lit(step_us)).alias("step_ts"),
-        F.col("w.metric_value").alias("value"),
-        F.col("w.metric_timestamp").alias("source_ts"),
+        F.explode(F.transform(F.sequence("_first", "_last"), lambda k: F.timestamp_micros(F.lit(start_us) + k * F.lit(step_us)))).alias("step_ts"),
+        F.col("metric_value").alias("value"),
+        F.col("metric_timestamp").alias("source_ts"),
     )
 
 

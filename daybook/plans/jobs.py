@@ -37,10 +37,10 @@ from pyspark.sql import types as T
 
 from daybook.functions import labels as lab
 from daybook.operators import catalog as cat
-from daybook.operators import collect, deletes, extract, forecast, ingest, storage
+from daybook.operators import collect, convert, deletes, extract, forecast, ingest, storage
 from daybook.operators.series import SERIES
 from daybook.plans.modelling import forecast_audit, forecast_run_frame
-from daybook.session import scratch_path, use_utc
+from daybook.session import scratch_path, staged, use_utc
 from daybook.sources import payloads, remote_write
 from daybook.sources.tables import read_table
 from daybook.streaming import ingest as singest
@@ -357,6 +357,33 @@ def run_collector(spark: SparkSession, root: str, store_root: str,
     return advanced
 
 
+# --- Business-date conversion ------------------------------------------------
+
+SLOT_MARKS = T.StructType([T.StructField("job", T.StringType()), T.StructField("biz_date", T.DateType()), T.StructField("slots_used", T.LongType())])
+SOURCE_MARKS = T.StructType([T.StructField("job", T.StringType()), T.StructField("source_mark", T.TimestampType())])
+
+
+def run_conversion(spark: SparkSession, root: str, store_root: str, suffix: str = "_converted") -> DataFrame:
+    """Convert exported series newer than their job's mark and write the samples as text lines.
+
+    Returns one row: the run, its converted samples, and the series that failed for
+    want of a job. Marks are written last, so a run that broke off is done again.
+    """
+    use_utc(spark)
+    slots_log, sources_log = (os.path.join(store_root, name) for name in ("slot_marks_log", "source_marks_log"))
+    run = _next_batch(spark, sources_log)
+    used = read_log(spark, slots_log, SLOT_MARKS).where(F.col("batch_id") < run).groupBy("job", "biz_date").agg(F.max("slots_used").alias("slots_used"))
+    done = read_log(spark, sources_log, SOURCE_MARKS).groupBy(F.col("job").alias("_job")).agg(F.max("source_mark").alias("mark"))
+    latest = convert.latest_per_source(payloads.parse_export_lines(read_table(spark, root, "export_lines").select("line_id", "line")))
+    new = latest.join(done, F.concat(F.col("labels")["job"], F.lit(suffix)) == F.col("_job"), "left").where("mark IS NULL OR source_ts > mark")
+    converted = staged(convert.convert(new.drop("_job", "mark"), suffix, used), "converted")
+    convert.converted_lines(converted).write.mode("overwrite").text(os.path.join(store_root, "converted", f"batch_id={run}"))
+    write_batch(convert.slot_marks(converted).withColumn("slots_used", F.col("slots_used").cast("long")), slots_log, run)
+    write_batch(convert.source_marks(converted), sources_log, run)
+    failed = latest.where(F.coalesce(F.col("labels")["job"], F.lit("")) == "").agg(F.count(F.lit(1)).alias("without_job"))
+    return failed.select(F.lit(run).alias("run_id"), F.lit(converted.count()).alias("converted"), "without_job")
+
+
 # --- Deletes -----------------------------------------------------------------
 
 

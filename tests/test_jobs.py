@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -105,6 +106,28 @@ def test_collector_advances_watermarks(spark, sf_small):
         == lines.count() > 0
 
 
+def test_conversion_writes_lines_and_goes_on_behind_its_marks(spark):
+    # Made-up exports of one business day; the second run finds one series with a newer sample.
+    base = tempfile.mkdtemp(prefix="conversion-")
+
+    def export(series, job, ts):
+        labels = {"__name__": "cash", "biz_date": "03/03/2025", "desk": series} | ({"job": job} if job else {})
+        return json.dumps({"metric": labels, "values": [1.5], "timestamps": [ts]})
+
+    first = [export("a", "eod", 1_000), export("b", "eod", 2_000), export("c", None, 3_000)]
+    counts = []
+    for k, lines in enumerate([first, first, [*first, export("a", "eod", 9_000)]]):
+        root = os.path.join(base, str(k))
+        spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").write.parquet(os.path.join(root, "export_lines.parquet"))
+        row = jobs.run_conversion(spark, root, os.path.join(base, "store")).first()
+        counts.append((row["converted"], row["without_job"]))
+    assert counts == [(2, 1), (0, 1), (1, 1)]
+    midnight = 1_740_960_000_000
+    found = sorted(r[0] for r in spark.read.text(os.path.join(base, "store", "converted")).select("value").collect())
+    head = 'cash{__name__="cash",desk="%s",job="eod_converted"} 1.5 %d'
+    assert found == sorted([head % ("a", midnight), head % ("b", midnight + 1000), head % ("a", midnight + 2000)])
+
+
 def test_collector_fetches_every_date_in_turn(spark):
     # Made-up records: one for each weekday of March, of which the first run knows the start only.
     base = tempfile.mkdtemp(prefix="collector-")

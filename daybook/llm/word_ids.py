@@ -52,7 +52,7 @@ def treats_words_alone(tokenizer: str) -> bool:
         and pattern.findall("a.,") == ["a", ".,"]
         and pattern.findall("1?") == ["1", "?"]
         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] or regex.search(r"[\s.,;:!?]", t["content"]) for t in spec["added_tokens"])
-        and not any(step["type"] == "ByteLevel" and step["add_prefix_space"] for step in splits)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits[1:])
     )
 
 
@@ -67,6 +67,7 @@ class WordIds(dict[bytes, bytes]):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.by_word = treats_words_alone(self.tokenizer.to_str())
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -74,6 +75,13 @@ class WordIds(dict[bytes, bytes]):
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def encoded_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids by word. Words of the letters a-z need none of the tokenizer's steps before the model."""
+        tokenize = self.model.tokenize
+        plain = {w: array("I", [t.id for t in tokenize(w.decode())]).tobytes() for w in words if w.isalpha() and w.islower()}
+        others = [w for w in words if w not in plain]
+        return plain | dict(zip(others, self.encoded(others), strict=True))
+
     def __call__(self, text: bytes) -> bytes:
         """The ids of a text in UTF-8."""
         if not self.by_word:
@@ -84,7 +92,7 @@ class WordIds(dict[bytes, bytes]):
         words = text.split()
         new = [w for w in set(words) if w not in self]
         if new:
-            self.update(zip(new, self.encoded(new), strict=True))
+            self.update(self.encoded_words(new))
         ids = b"".join(map(self.__getitem__, words))
         for word in new:
             if len(word) > LONGEST_KEPT:

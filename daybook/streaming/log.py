@@ -3,8 +3,8 @@
 Every micro-batch writes its result into its own folder ``batch_id=N``
 under a log root, replacing that folder if the batch is replayed after a
 restart. Readers reduce the log with an aggregation (latest wins, sums,
-minimums), which Spark runs with partial aggregation. A log can be
-compacted into a new base folder; nothing is ever deleted in place.
+minimums), which Spark runs with partial aggregation. Nothing is ever
+deleted in place.
 """
 
 from __future__ import annotations

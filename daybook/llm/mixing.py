@@ -2,19 +2,19 @@
 
 Every source is cut into blocks of one average size, that of a document unless
 told otherwise, so small corpora are mixed as finely as large ones. The mix is a
-sequence of slots. The ``MAX_SOURCES`` heaviest sources have slots of their own; all
-others share slots by the sum of their weights. A holder of weight w releases
-its k-th slot at k / w and must have it by (k + 1) / w; taking the released slot
-with the earliest deadline keeps every holder within one slot of its weight at
-any time. Numbers of slots are rounded up to multiples of 1 / CYCLE, so the
-schedule repeats every CYCLE slots and one cycle serves any amount of data.
-
-A source then uses the slots open to it at a pace that gives it exactly its own
-weight, however many sources there are, and stays within two blocks of it. Own
-slots hold one block at most. Shared slots hold one on average: each source
-starts at a phase of its own, so no task needs to rank the blocks of all.
-Documents are dealt to blocks by a hash, so the text in a block varies by chance.
+sequence of slots of one block each. A source of weight w releases its k-th block
+at k / w and must have placed it by (k + 1) / w; taking the released block with
+the earliest deadline keeps every source within less than one block of its weight
+at any time. Weights are rounded to multiples of 1 / CYCLE, so the schedule
+repeats every CYCLE slots and one cycle serves any amount of data.
+
+Sources that deserve fewer than ``LEAST_SHARE`` slots of a cycle share slots, which
+are scheduled by the sum of their weights. On this second level each has a time
+line of its own with the same releases, shifted by a phase, so no task needs to
+rank the blocks of all. A shared slot holds one block on average, and each source
+stays as close to its weight.
 
+Documents are dealt to blocks by a hash, so the text in a block varies by chance.
 No document is dropped or repeated: when a source has run out, its slots stay
 empty and the others go on in their proportions.
 
@@ -27,41 +27,39 @@ An empty table gives an empty mix.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.session import staged
 
-CYCLE = 1_000
-MAX_SOURCES = 200
+CYCLE = 1 << 17
+LEAST_SHARE = 64  # slots; at most CYCLE / LEAST_SHARE sources have slots of their own
 
 
-def cycle_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """Slots of a cycle for each source: at least one each, the rest by largest remainder."""
-    free, total = CYCLE - len(weights), sum(weights.values())
-    exact = {s: free * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[: CYCLE - sum(shares.values())]:
-        shares[s] += 1
+def cycle_shares(weights: Sequence[float]) -> list[int]:
+    """Slots of a cycle for each weight, by largest remainder. One weight at most may deserve less than a slot; it gets one."""
+    total = sum(weights)
+    exact = [CYCLE * w / total for w in weights]
+    shares = [max(1, int(x)) for x in exact]
+    for i in sorted(range(len(exact)), key=lambda i: shares[i] - exact[i])[: CYCLE - sum(shares)]:
+        shares[i] += 1
     return shares
 
 
-def pfair_cycle(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots that each source's blocks take in one cycle, by earliest deadline first."""
-    releases = sorted(
-        ((k * CYCLE // n, -(-(k + 1) * CYCLE // n), i, k) for i, n in enumerate(shares.values()) for k in range(n)),
-        reverse=True,
-    )
-    slots: list[list[int]] = [[] for _ in shares]
-    ready: list[tuple[int, int, int]] = []
+def pfair_cycle(shares: Sequence[int]) -> list[int]:
+    """Whose block each slot of a cycle takes, by earliest deadline first."""
+    releases = sorted(((k * CYCLE // n, -(-(k + 1) * CYCLE // n), i) for i, n in enumerate(shares) for k in range(n)), reverse=True)
+    order: list[int] = []
+    ready: list[tuple[int, int]] = []
     for t in range(CYCLE):
         while releases and releases[-1][0] <= t:
-            _, deadline, i, k = releases.pop()
-            heapq.heappush(ready, (deadline, i, k))
-        slots[heapq.heappop(ready)[1]].append(t)
-    return dict(zip(shares, slots, strict=True))
+            heapq.heappush(ready, releases.pop()[1:])
+        order.append(heapq.heappop(ready)[1])
+    return order
 
 
 def source_weights(docs: DataFrame, weights: Mapping[str | None, float] | None, flatten: float) -> DataFrame:
@@ -93,38 +91,37 @@ def with_slots(
     need no ranking and no shuffle, and hold ``block_chars`` characters on average;
     without it, as many as a document does.
     """
+    spark = docs.sparkSession
     sources = source_weights(docs, weights, flatten)
-    heaviest = sources.orderBy(F.desc("weight"), "source").limit(MAX_SOURCES)
-    holders = {r["source"]: r["weight"] for r in heaviest.collect()}
-    own = F.when(F.col("source").isNull(), F.lit(None in holders)).otherwise(F.col("source").isin([s for s in holders if s is not None]))
-    rest = sources.where(~own).agg(F.sum("weight")).first()[0]
-    others = "+".join(map(str, holders)) + "+"  # no source has this name
-    if rest or not holders:
-        holders[others] = rest or 1.0
-    shares = cycle_shares(holders)
-    # cycle_shares rounds this many slots up for each unit of weight, so no source needs more than it can use.
-    per_weight = (CYCLE - len(holders)) / sum(holders.values())
-    cycle = [(s, x, shares[s] / per_weight) for s, x in pfair_cycle(shares).items()]
-    # Fewer rows than CYCLE, with CYCLE slots in all.
-    plan = F.broadcast(docs.sparkSession.createDataFrame(cycle, "holder string, slots array<int>, open double"))
-    if not block_chars:
-        size, n_docs = sources.agg(F.sum("size"), F.sum("n_docs")).first()
-        block_chars = -(-size // n_docs) if n_docs else 1
-    places = sources.select(
+    total, size, n_docs = sources.agg(F.sum("weight"), F.sum("size"), F.sum("n_docs")).first()
+    block_chars = block_chars or -(-(size or 1) // (n_docs or 1))
+    own = F.col("weight") * CYCLE >= (total or 1.0) * LEAST_SHARE
+    heavy = sources.where(own).orderBy(F.desc("weight"), "source").collect()
+    others = sources.where(~own).agg(F.sum("weight")).first()[0] or 0.0
+    held = [r["weight"] for r in heavy] + [others] * (others > 0 or not heavy)  # the last is for all other sources
+    shares = cycle_shares(held) if total else [CYCLE]
+    order = np.array(pfair_cycle(shares))
+    slots = np.argsort(order, kind="stable")
+    turns = np.concatenate([np.arange(n) for n in shares])
+    cycle = pa.table({"slot_holder": order[slots], "slot_turn": turns, "slot_place": slots})
+    known = spark.createDataFrame([(r["source"], i, shares[i]) for i, r in enumerate(heavy)], "name string, own_holder long, own_share long")
+    phase = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    alone = F.col("own_holder").isNotNull()
+    places = sources.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name")), "left").select(
         F.col("source").alias("mixed_source"),
-        F.when(own, F.col("source")).otherwise(F.lit(others)).alias("mixed_as"),
+        F.coalesce("own_holder", F.lit(len(heavy))).alias("holder"),
+        F.coalesce("own_share", F.lit(shares[-1])).alias("share"),
         F.ceil(F.col("size") / block_chars).alias("n_blocks"),
-        "weight",
-        (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)).alias("phase"),
+        F.when(alone, 1.0).otherwise(others / F.col("weight")).alias("pace"),
+        F.when(alone, 0.0).otherwise(phase).alias("phase"),
     )
-    share = F.size("slots")
     return (
         docs.select(F.struct("*").alias("row"), "source")
         .join(places, F.col("source").eqNullSafe(F.col("mixed_source")))
-        .join(plan, F.col("mixed_as").eqNullSafe(F.col("holder")))
         .withColumn("block", F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), "n_blocks"))
-        .withColumn("turn", F.floor((F.col("block") + F.col("phase")) * F.col("open") / F.col("weight")))
-        .withColumn("slot", F.floor(F.col("turn") / share) * CYCLE + F.get("slots", (F.col("turn") % share).cast("int")))
+        .withColumn("turn", F.floor((F.col("block") + F.col("phase")) * F.col("pace")))
+        .join(F.broadcast(spark.createDataFrame(cycle)), (F.col("holder") == F.col("slot_holder")) & (F.col("turn") % F.col("share") == F.col("slot_turn")))
+        .withColumn("slot", F.floor(F.col("turn") / F.col("share")) * CYCLE + F.col("slot_place"))
         .select("row", "block", "slot")
     )
 

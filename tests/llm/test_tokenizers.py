@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from daybook.llm.jobs import tokenizer_file
 from daybook.llm.piece_codec import decoded, encoded, round_trip_digests
-from daybook.llm.token_counts import token_counts
+from daybook.llm.token_counts import WordLengths, token_counts
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 
@@ -26,10 +26,12 @@ def texts():
     return [*made, " ", "", "a ", " a", "x" * 5000, None]
 
 
-def test_token_counts_equal_the_library(spark, texts):
+@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_token_counts_equal_the_library(spark, texts, name, by_word):
     from tokenizers import Tokenizer
 
-    path = tokenizer_file("word_bpe_49k.json")
+    path = tokenizer_file(name)
+    assert WordLengths(path, {}).by_word == by_word
     library = Tokenizer.from_file(path)
     got = {r["doc_id"]: r for r in token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, limit=5).collect()}
     for i, text in enumerate(texts):
@@ -37,6 +39,11 @@ def test_token_counts_equal_the_library(spark, texts):
         assert tuple(got[i]) == (i, len((text or "").encode()), n, n > 5), text
 
 
+def test_words_are_not_shuffled(spark):
+    counts = token_counts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), tokenizer_file("word_bpe_49k.json"))
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_piece_ids_and_decoded_texts_equal_the_library(spark, texts):
     from sentencepiece import SentencePieceProcessor
 

@@ -304,6 +304,17 @@ def adf_test(y: np.ndarray, max_lag: int | None = None) -> tuple[float, float, i
 _KPSS_CT = ((0.119, 0.10), (0.146, 0.05), (0.176, 0.025), (0.216, 0.01))
 
 
+def kpss_lags(residuals: np.ndarray) -> int:
+    """Lag length for the long-run variance, chosen from the data (Hobijn, Franses and Ooms, 1998)."""
+    n = len(residuals)
+    covariances = [float(residuals[k:] @ residuals[: n - k]) * 2 / n for k in range(1, int(n ** (2 / 9)) + 1)]
+    total = float(residuals @ residuals) / n + sum(covariances)
+    if total <= 0:
+        return 0
+    slope = sum(k * c for k, c in enumerate(covariances, 1)) / total
+    return min(int(1.1447 * (slope * slope) ** (1 / 3) * n ** (1 / 3)), n - 1)
+
+
 def kpss_test(y: np.ndarray) -> tuple[float, float, int]:
     """KPSS statistic around a linear trend, p-value interpolated (0.01..0.10) and lags."""
     y = np.asarray(y, dtype=float)
@@ -314,8 +325,7 @@ def kpss_test(y: np.ndarray) -> tuple[float, float, int]:
     x = np.column_stack([np.ones(n), t])
     beta, *_ = np.linalg.lstsq(x, y, rcond=None)
     e = y - x @ beta
-    lags = int(math.ceil(4.0 * (n / 100.0) ** 0.25))
-    lags = min(lags, n - 1)
+    lags = kpss_lags(e)
     s = np.cumsum(e)
     gamma0 = float(e @ e) / n
     lr = gamma0

@@ -188,6 +188,8 @@ def test_stationarity_tests_separate_noise_from_random_walk():
     assert models.adf_test(walk)[1] > 0.05
     assert models.kpss_test(noise)[1] > 0.05
     assert models.kpss_test(walk)[1] < 0.05
+    assert models.kpss_test(noise)[2] < 5 < models.kpss_test(walk)[2]  # lags follow the correlation
+    assert models.kpss_lags(np.zeros(50)) == 0
 
 
 def test_forecast_laws(spark):

@@ -115,6 +115,7 @@ def with_slots(
         F.when(alone, 1.0).otherwise(others / F.col("weight")).alias("pace"),
         F.when(alone, 0.0).otherwise(phase).alias("phase"),
     )
+    places = staged(places, "source-places")  # so that Spark knows its size and moves no documents for it
     return (
         docs.select(F.struct("*").alias("row"), "source")
         .join(places, F.col("source").eqNullSafe(F.col("mixed_source")))

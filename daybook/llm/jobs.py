@@ -6,6 +6,7 @@ Each function takes (spark, tables folder) and returns the operator's whole resu
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The documents with personal data replaced, under the key in the environment variable PSEUDONYM_KEY."""
+    """The documents with personal data replaced, under the key in the environment variable PSEUDONYM_KEY.
+
+    Without it every run draws a key of its own, so pseudonyms are linked within a run only.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymised(docs, os.environ.get("PSEUDONYM_KEY", "unkeyed"))
+    return pseudonyms.pseudonymised(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16))
 
 
 def tokenizer_file(name: str) -> str:

@@ -2,12 +2,12 @@
 
 Tokenizers that drop white space treat each word alone, so a text's token count
 is the sum over its words. The first tier is a broadcast table with the token
-counts of words that are frequent in a bounded sample; the second is a cache in
+counts of the words in the tokenizer's own vocabulary; the second is a cache in
 each Python worker, filled with the tokenizer's own answers for the other words.
 Words are never shuffled: each task counts where it reads. Other tokenizers get
 every text whole, which is slower.
 
-Both tiers only save time; the sample and their bounds don't change results. Defined results:
+Both tiers only save time, and their bounds don't change results. Defined results:
 null and empty texts have no tokens. Special tokens written in a text count as
 the tokenizer's default has it. Repeated rows are counted each, and an empty
 table gives an empty result.
@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,9 +26,6 @@ from pyspark.sql import functions as F
 
 from daybook.session import ship_library
 
-FREQUENT_WORDS = 200_000
-SAMPLE_DOCS = 2_000
-SAMPLE_CHARS = 10_000
 LONGEST_KEPT = 40  # bytes; with the number of words it bounds both tiers
 CACHED_WORDS = 1_000_000
 
@@ -60,13 +56,13 @@ def treats_words_alone(tokenizer) -> bool:
 
 
 class WordLengths(dict[bytes, int]):
-    """Token counts by word: the frequent words, and as a cache the words met since."""
+    """Token counts by word: the known words, and as a cache the words met since."""
 
-    def __init__(self, path: str, frequent: dict[bytes, int]):
+    def __init__(self, path: str, known: dict[bytes, int]):
         from tokenizers import Tokenizer
 
-        super().__init__(frequent)
-        self.frequent = frequent
+        super().__init__(known)
+        self.known = known
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -81,7 +77,7 @@ class WordLengths(dict[bytes, int]):
         if len(word) <= LONGEST_KEPT:
             if len(self) > CACHED_WORDS:
                 self.clear()
-                self.update(self.frequent)
+                self.update(self.known)
             self[word] = n
         return n
 
@@ -92,14 +88,17 @@ def texts_of(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield x.as_py() or b""
 
 
-def frequent_words(docs: DataFrame) -> list[bytes]:
-    """The words found most often in ``SAMPLE_DOCS`` documents of up to ``SAMPLE_CHARS`` characters.
+def vocabulary_words(tokenizer) -> set[bytes]:
+    """The words that a tokenizer's vocabulary spells out, without its mark for the end of a word."""
+    from tokenizers.decoders import ByteLevel
 
-    They come to the driver, which holds at most the product of the two bounds.
-    """
-    sample = docs.select("text").where(F.length("text") <= SAMPLE_CHARS).limit(SAMPLE_DOCS).collect()
-    seen = Counter(word for row in sample for word in row["text"].encode().split())
-    return [w for w, _ in seen.most_common(FREQUENT_WORDS) if len(w) <= LONGEST_KEPT]
+    parts = json.loads(tokenizer.to_str())
+    end = parts["model"].get("end_of_word_suffix") or ""
+    pieces = [p.removesuffix(end) for p in tokenizer.get_vocab(with_added_tokens=False) if p.endswith(end)]
+    if "ByteLevel" in json.dumps(parts["pre_tokenizer"]):
+        pieces = [ByteLevel().decode([p]) for p in pieces]
+    words = (p.encode() for p in pieces)
+    return {w for w in words if w.split() == [w] and len(w) <= LONGEST_KEPT}
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
@@ -110,9 +109,9 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
     spark = docs.sparkSession
     ship_library(spark)
     lengths = WordLengths(tokenizer, {})
-    frequent = {w: lengths[w] for w in frequent_words(docs)} if lengths.by_word else {}
+    known = {w: lengths[w] for w in vocabulary_words(lengths.tokenizer)} if lengths.by_word else {}
     key = uuid.uuid4().hex
-    shared = spark.sparkContext.broadcast(frequent)
+    shared = spark.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _lengths:

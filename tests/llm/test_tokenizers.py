@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from daybook.llm.jobs import tokenizer_file
 from daybook.llm.piece_codec import decoded, encoded, round_trip_digests
-from daybook.llm.token_counts import WordLengths, token_counts
+from daybook.llm.token_counts import WordLengths, token_counts, vocabulary_words
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 
@@ -44,6 +44,19 @@ def test_words_are_not_shuffled(spark):
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_token_counts_read_no_text_before_they_are_asked_for(spark):
+    unreadable = spark.range(3).selectExpr("id AS doc_id", "cast(raise_error('read') AS string) AS text")
+    assert token_counts(unreadable, tokenizer_file("word_bpe_49k.json")).columns == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
+
+
+def test_vocabulary_words_are_whole_words():
+    from tokenizers import Tokenizer
+
+    words = vocabulary_words(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")))
+    assert {b"the", b"serendipity"} <= words
+    assert b"rendous</w>" not in words and b"miff" not in words
+
+
 def test_piece_ids_and_decoded_texts_equal_the_library(spark, texts):
     from sentencepiece import SentencePieceProcessor
 

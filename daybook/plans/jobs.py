@@ -73,7 +73,7 @@ def run_push_ingest(spark: SparkSession, samples: DataFrame, store_root: str, n_
 def run_remote_write_ingest(spark: SparkSession, requests: DataFrame, store_root: str, n_days: int = 365) -> dict:
     """Ingest the samples in one batch of push request bodies like other pushed samples; returns table sizes."""
     use_utc(spark)
-    return run_push_ingest(spark, remote_write.pushed_samples(requests), store_root, n_days)
+    return run_push_ingest(spark, staged(remote_write.pushed_samples(requests), "pushed-samples"), store_root, n_days)
 
 
 # --- Incremental extract ------------------------------------------------------

@@ -65,30 +65,31 @@ class IngestStore:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore, n_days: int = 365) -> None:
-    """Process one micro-batch: validate, resolve, and append to the logs."""
-    judged = ingest.judge_samples(batch, n_days).persist()
+    """Process one micro-batch: validate, resolve, and append to the logs.
+
+    Each log reads the columns it needs from ``batch``. A copy in memory would hold
+    many times the size of the files, a whole row group in each task.
+    """
+    judged = ingest.judge_samples(batch, n_days)
+    now = F.current_timestamp()
+    accepted = judged.filter(F.col("reason").isNull())
+    daily = ingest.resolve_daily(accepted, n_days).withColumn("processed_at", now)
+    write_batch(daily.select(*[f.name for f in DAILY_SCHEMA.fields]), store.daily, batch_id)
+    reg = ingest.series_registry(accepted).select(*[f.name for f in REGISTRY_SCHEMA.fields])
+    write_batch(reg, store.registry, batch_id)
+    rejected = judged.filter(F.col("reason").isNotNull()).select(
+        "seq", "endpoint_path", "reason", "metric_name", F.col("job").alias("metric_job_name"),
+        F.col("labels")["biz_date"].alias("biz_date_raw"), F.col("labels").alias("provided_labels"),
+        F.col("value").alias("sample_value"), F.col("sample_ts_ms").alias("sample_timestamp_ms"),
+        "received_at",
+    )
+    write_batch(rejected, store.rejected, batch_id)
     try:
-        now = F.current_timestamp()
-        accepted = judged.filter(F.col("reason").isNull())
-        daily = ingest.resolve_daily(accepted, n_days).withColumn("processed_at", now)
-        write_batch(daily.select(*[f.name for f in DAILY_SCHEMA.fields]), store.daily, batch_id)
-        reg = ingest.series_registry(accepted).select(*[f.name for f in REGISTRY_SCHEMA.fields])
-        write_batch(reg, store.registry, batch_id)
-        rejected = judged.filter(F.col("reason").isNotNull()).select(
-            "seq", "endpoint_path", "reason", "metric_name", F.col("job").alias("metric_job_name"),
-            F.col("labels")["biz_date"].alias("biz_date_raw"), F.col("labels").alias("provided_labels"),
-            F.col("value").alias("sample_value"), F.col("sample_ts_ms").alias("sample_timestamp_ms"),
-            "received_at",
-        )
-        write_batch(rejected, store.rejected, batch_id)
-        try:
-            lines = ingest.exposition_lines(accepted.dropDuplicates(["seq"]), n_days).select("line")
-            lines.write.mode("overwrite").text(os.path.join(store.forward, f"batch_id={batch_id}"))
-        except Exception as e:  # forwarding is best effort; the failure is recorded for a later retry
-            batch.sparkSession.createDataFrame([(batch_id, str(e))], "batch_id long, error string") \
-                .write.mode("overwrite").parquet(os.path.join(store.forward_failures, f"batch_id={batch_id}"))
-    finally:
-        judged.unpersist()
+        lines = ingest.exposition_lines(accepted, n_days).select("seq", "line").dropDuplicates(["seq"])
+        lines.select("line").write.mode("overwrite").text(os.path.join(store.forward, f"batch_id={batch_id}"))
+    except Exception as e:  # forwarding is best effort; the failure is recorded for a later retry
+        batch.sparkSession.createDataFrame([(batch_id, str(e))], "batch_id long, error string") \
+            .write.mode("overwrite").parquet(os.path.join(store.forward_failures, f"batch_id={batch_id}"))
 
 
 def daily_table(spark: SparkSession, store: IngestStore) -> DataFrame:

@@ -195,6 +195,18 @@ def _stage_in_parts(spark, sf_small, parts: int) -> str:
     return folder
 
 
+def test_ingest_keeps_no_copy_of_a_batch_in_memory(spark, sf_small, monkeypatch):
+    plans = []
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(singest, "write_batch", write)
+    samples = spark.read.parquet(os.path.join(sf_small, "metric_samples.parquet"))
+    singest.ingest_batch(samples, 0, singest.IngestStore(tempfile.mkdtemp(prefix="store-")))
+    assert len(plans) == 3 and not any("InMemoryTableScan" in p for p in plans)
+
+
 def test_stream_ingest_is_independent_of_batches_and_restarts(spark, sf_small):
     folder = _stage_in_parts(spark, sf_small, 4)
     schema = spark.read.parquet(os.path.join(sf_small, "metric_samples.parquet")).schema

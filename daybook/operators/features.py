@@ -1,9 +1,10 @@
 """Per-series features over the analysis grid.
 
 The grid (see ``daybook.operators.series.grid``) holds y_1..y_n per series.
-Most features are one aggregation per series; lagged pairs, neighbourhoods
-and rolling variances come from windows partitioned by series and ordered by
-the row index. The series' own kernels that need all lags at once
+Most features are one aggregation per series; neighbourhoods and rolling
+variances come from windows partitioned by series and ordered by the row
+index. Lagged correlations come from packed series, since windows for long lags
+take much memory. The series' own kernels that need all lags at once
 (persistence, unit-root tests) run as grouped pandas functions, one series
 per group.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.operators import packed as pk
 from daybook.operators.series import SERIES, series_window
 
 ACF_LAGS = (1, 7, 30, 90, 365)
@@ -77,37 +79,25 @@ def variation(m: DataFrame) -> DataFrame:
     return m.select(*SERIES, cv.alias("cv"), signed.alias("cv_signed"), score.alias("cv_score"))
 
 
-def _pearson(x: Column, y: Column) -> Column:
-    both = x.isNotNull() & y.isNotNull()
-    xx, yy = F.when(both, x), F.when(both, y)
-    return F.try_divide(F.covar_pop(xx, yy), F.stddev_pop(xx) * F.stddev_pop(yy))
+def lag_correlation(lag: int) -> Column:
+    """Pearson correlation of a packed series with itself ``lag`` steps later; 0 where it is too short or constant."""
+    r = F.coalesce(pk.correlation(F.col("y"), lag), F.lit(0.0))
+    return F.when(F.size("y") > lag, F.nanvl(r, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def autocorrelation(g: DataFrame, lags=ACF_LAGS) -> DataFrame:
-    """Pearson correlation of each series with itself shifted by each lag, and seasonal flags."""
-    w = series_window("i")
-    lagged = g.select(*SERIES, "y", *[F.lead("y", k).over(w).alias(f"y{k}") for k in lags])
-    agg = lagged.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.var_pop("y").alias("var"),
-        *[_pearson(F.col("y"), F.col(f"y{k}")).alias(f"r{k}") for k in lags],
-    )
-    cols = []
-    for k in lags:
-        r = F.col(f"r{k}")
-        if k == 1:
-            acf = (
-                F.when((F.col("n") < 2) | (F.col("var") == 0), _nan())
-                .when(r.isNull() | F.isnan(r), F.lit(0.0))
-                .otherwise(r)
-            )
-        else:
-            acf = F.when((F.col("n") <= k) | r.isNull() | F.isnan(r), F.lit(0.0)).otherwise(r)
-        cols.append(acf.alias(f"acf{k}"))
-    out = agg.select(*SERIES, *cols)
+def autocorrelation(packed: DataFrame, lags=ACF_LAGS) -> DataFrame:
+    """Pearson correlation of each packed series with itself shifted by each lag, and seasonal flags.
+
+    The first is NaN for a constant series.
+    """
+    out = packed.select(*SERIES, "y", *[lag_correlation(k).alias(f"acf{k}") for k in lags])
+    if 1 in lags:
+        varies = F.array_min("y") < F.array_max("y")
+        out = out.withColumn("acf1", F.when(varies, F.col("acf1")).otherwise(_nan()))
     names = {7: "weekly", 30: "monthly", 90: "quarterly", 365: "yearly"}
     return out.select(
-        "*",
+        *SERIES,
+        *[f"acf{k}" for k in lags],
         *[(F.abs(F.col(f"acf{k}")) > SEASONAL_THRESHOLD).alias(names[k]) for k in lags if k in names],
     )
 

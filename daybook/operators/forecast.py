@@ -241,10 +241,21 @@ def _score(y, yhat):
     return mape, float(np.sqrt(np.mean(err**2))), float(np.mean(np.abs(err)))
 
 
+def _series_values(series: DataFrame) -> DataFrame:
+    """What ``_values`` needs of grid rows (numbered by ``i``) or of packed series (``y`` is an array)."""
+    if "i" in series.columns:
+        return series.select(*SERIES, "i", "y")
+    return series.select(*SERIES, "y").where(F.size("y") > 0)
+
+
+def _values(pdf: pd.DataFrame) -> np.ndarray:
+    """The values of one series in order of time."""
+    return pdf.sort_values("i")["y"].to_numpy(dtype=float) if "i" in pdf else np.concatenate([np.zeros(0), *pdf["y"]])
+
+
 def backtester(k: int = 5, h: int = 14, m: int = 60):
     def run(key, pdf):
-        pdf = pdf.sort_values("i")
-        y = pdf["y"].to_numpy(dtype=float)
+        y = _values(pdf)
         t = np.arange(len(y), dtype=float)
         out = []
         for fold, tr in enumerate(fold_train_rows(len(y), k, h, m)):
@@ -270,9 +281,12 @@ def backtester(k: int = 5, h: int = 14, m: int = 60):
     return run
 
 
-def backtest_folds(grid: DataFrame, k: int = 5, h: int = 14, m: int = 60) -> DataFrame:
-    """Per (series, model, fold) scores of both models over expanding windows."""
-    return grid.select(*SERIES, "i", "y").groupBy(*SERIES).applyInPandas(backtester(k, h, m), FOLD_SCHEMA)
+def backtest_folds(series: DataFrame, k: int = 5, h: int = 14, m: int = 60) -> DataFrame:
+    """Per (series, model, fold) scores of both models over expanding windows.
+
+    Takes packed series or their grid; packed ones need far less memory in a task.
+    """
+    return _series_values(series).groupBy(*SERIES).applyInPandas(backtester(k, h, m), FOLD_SCHEMA)
 
 
 def backtest_summary(folds: DataFrame) -> DataFrame:
@@ -334,7 +348,7 @@ TEST_SCHEMA = T.StructType(
 
 def _stationarity(kind: str):
     def run(key, pdf):
-        y = pdf.sort_values("i")["y"].to_numpy(dtype=float)
+        y = _values(pdf)
         try:
             if kind == "adf":
                 stat, p, lags = mdl.adf_test(y)
@@ -352,9 +366,9 @@ def _stationarity(kind: str):
     return run
 
 
-def stationarity(grid: DataFrame, kind: str) -> DataFrame:
-    """ADF (``kind='adf'``) or KPSS (``kind='kpss'``) on every series' grid values."""
-    return grid.select(*SERIES, "i", "y").groupBy(*SERIES).applyInPandas(_stationarity(kind), TEST_SCHEMA)
+def stationarity(series: DataFrame, kind: str) -> DataFrame:
+    """ADF (``kind='adf'``) or KPSS (``kind='kpss'``) on the values of every series, packed or as a grid."""
+    return _series_values(series).groupBy(*SERIES).applyInPandas(_stationarity(kind), TEST_SCHEMA)
 
 
 def history_window(frame_points: DataFrame, business_day: _dt.date) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,20 +188,21 @@ def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the trend-seasonal model and ARIMA(1,1,1) over expanding folds."""
-    return forecast.backtest_summary(forecast.backtest_folds(_grid(spark, root)))
+    return forecast.backtest_summary(forecast.backtest_folds(pk.packed_series(load_points(spark, root))))
 
 
-def backtest_features(g: DataFrame) -> DataFrame:
+def backtest_features(packed: DataFrame) -> DataFrame:
     """Mean and seasonal flags as the backtest classification reads them (minimum lengths 14, 60, 730)."""
-    ac = fx.autocorrelation(g)
-    m = g.groupBy(*SERIES).agg(F.avg("y").alias("mean"), F.count(F.lit(1)).alias("n"))
-    t = m.join(ac, SERIES, "left")
-    return t.select(
+
+    def seasonal(lag: int, least: int) -> Column:
+        return (F.size("y") >= least) & (F.abs(fx.lag_correlation(lag)) > 0.3)
+
+    return packed.select(
         *SERIES,
-        "mean",
-        ((F.col("n") >= 14) & (F.abs("acf7") > 0.3)).alias("weekly"),
-        ((F.col("n") >= 60) & (F.abs("acf30") > 0.3)).alias("monthly"),
-        ((F.col("n") >= 730) & (F.abs("acf365") > 0.3)).alias("yearly"),
+        pk.mean(F.col("y")).alias("mean"),
+        seasonal(7, 14).alias("weekly"),
+        seasonal(30, 60).alias("monthly"),
+        seasonal(365, 730).alias("yearly"),
     )
 
 
@@ -229,9 +230,10 @@ def classify_backtests(summary: DataFrame, feats: DataFrame) -> DataFrame:
 
 
 def _study(spark: SparkSession, root: str):
-    g = _grid(spark, root)
-    summary = forecast.backtest_summary(forecast.backtest_folds(g))
-    feats = backtest_features(g)
+    """Backtest scores (written once, since the models take long), features and classes."""
+    packed = staged(pk.packed_series(load_points(spark, root)).select(*SERIES, "y"), "packed-series")
+    summary = staged(forecast.backtest_summary(forecast.backtest_folds(packed)), "backtests")
+    feats = backtest_features(packed)
     return summary, feats, classify_backtests(summary, feats)
 
 
@@ -318,7 +320,8 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 
 def predictability_report(spark: SparkSession, root: str) -> DataFrame:
     """The backtest study end to end: scores of both models, classes, comparison and parameters."""
-    summary, feats, classes = _study(spark, root)
+    summary, _, classes = _study(spark, root)
+    classes = staged(classes, "backtest-classes")
     ts = classes.filter(F.col("model") == "trend_seasonal").select(
         *SERIES, F.col("category").alias("ts_category"), F.col("mape_mean").alias("ts_mape"),
         F.col("rmse_pct").alias("ts_rmse_pct"), "weekly", "monthly", "yearly",
@@ -340,12 +343,12 @@ def predictability_report(spark: SparkSession, root: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, root: str) -> DataFrame:
     """Augmented Dickey-Fuller test of every series; stationary when p < 0.05."""
-    return forecast.stationarity(_grid(spark, root), "adf")
+    return forecast.stationarity(pk.packed_series(load_points(spark, root)), "adf")
 
 
 def kpss_test(spark: SparkSession, root: str) -> DataFrame:
     """KPSS trend-stationarity test of every series; stationary when p > 0.05."""
-    return forecast.stationarity(_grid(spark, root), "kpss")
+    return forecast.stationarity(pk.packed_series(load_points(spark, root)), "kpss")
 
 
 # --- User-supplied models -----------------------------------------------------

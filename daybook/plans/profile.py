@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import features as fx
+from daybook.operators import packed as pk
 from daybook.operators import series as sr
 from daybook.operators.series import SERIES
 from daybook.session import use_utc
@@ -116,7 +117,7 @@ def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     p = load_points(spark, root)
     d = {"acf1": _nan(), **{f"acf{k}": F.lit(0.0) for k in (7, 30, 90, 365)},
          **{k: F.lit(False) for k in ("weekly", "monthly", "quarterly", "yearly")}}
-    return _for_all_series(p, fx.autocorrelation(sr.grid(p)), d)
+    return _for_all_series(p, fx.autocorrelation(pk.packed_series(p)), d)
 
 
 def stability(spark: SparkSession, root: str) -> DataFrame:

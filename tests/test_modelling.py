@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import classify, forecast
+from daybook.operators import packed as pk
 from daybook.operators import series as sr
 from daybook.operators.spread import spread_join
-from daybook.plans import modelling
+from daybook.plans import modelling, profile
 from tests.helpers import day_series, points
 
 SUMMARY = "job_idx long, metric_id int, model string, successful int, mape_mean double, rmse_mean double"
@@ -52,6 +53,22 @@ def test_backtest_scores(spark):
     assert (mape, rmse, mae) == pytest.approx((15.0, (18 / 3) ** 0.5, 2.0))
 
 
+def test_packed_series_are_tested_like_their_grid(spark):
+    nan = float("nan")
+    pts = day_series(spark, [100.0 + k % 7 + k / 9 for k in range(200)]).union(day_series(spark, [nan, nan], metric_id=2))
+    packed, grid = pk.packed_series(pts), sr.grid(pts)
+    for test in (forecast.backtest_folds, lambda s: forecast.stationarity(s, "adf"), lambda s: forecast.stationarity(s, "kpss")):
+        got, want = (sorted(map(tuple, test(s).drop("aic", "bic").collect())) for s in (packed, grid))
+        assert got == want and want
+
+
+def test_backtest_study_sorts_no_grid(spark, sf_small):
+    """A window over the grid held every day of a task's series in memory, once for each lag."""
+    summary, feats, classes = modelling._study(spark, sf_small)
+    for part in (summary, feats, classes, profile.autocorrelation(spark, sf_small)):
+        assert "Window" not in part._jdf.queryExecution().executedPlan().toString()
+
+
 def test_backtest_classes(spark):
     cases = [  # successful, mape, rmse, mean, weekly, class
         (5, 29.0, 49.0, 100.0, False, "Predictable"),

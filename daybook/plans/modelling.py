@@ -19,7 +19,7 @@ from daybook.operators import series as sr
 from daybook.operators.classify import LOW, NOT_SUITABLE, PREDICTABLE
 from daybook.operators.series import SERIES
 from daybook.operators.spread import spread_join
-from daybook.plans.profile import load_points
+from daybook.plans.profile import load_points, packed_values
 from daybook.session import staged, use_utc
 from daybook.sources.tables import read_table
 
@@ -188,7 +188,7 @@ def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the trend-seasonal model and ARIMA(1,1,1) over expanding folds."""
-    return forecast.backtest_summary(forecast.backtest_folds(pk.packed_series(load_points(spark, root))))
+    return forecast.backtest_summary(forecast.backtest_folds(packed_values(spark, root)))
 
 
 def backtest_features(packed: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def classify_backtests(summary: DataFrame, feats: DataFrame) -> DataFrame:
 
 def _study(spark: SparkSession, root: str):
     """Backtest scores (written once, since the models take long), features and classes."""
-    packed = staged(pk.packed_series(load_points(spark, root)).select(*SERIES, "y"), "packed-series")
+    packed = packed_values(spark, root)
     summary = staged(forecast.backtest_summary(forecast.backtest_folds(packed)), "backtests")
     feats = backtest_features(packed)
     return summary, feats, classify_backtests(summary, feats)
@@ -343,12 +343,12 @@ def predictability_report(spark: SparkSession, root: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, root: str) -> DataFrame:
     """Augmented Dickey-Fuller test of every series; stationary when p < 0.05."""
-    return forecast.stationarity(pk.packed_series(load_points(spark, root)), "adf")
+    return forecast.stationarity(packed_values(spark, root), "adf")
 
 
 def kpss_test(spark: SparkSession, root: str) -> DataFrame:
     """KPSS trend-stationarity test of every series; stationary when p > 0.05."""
-    return forecast.stationarity(pk.packed_series(load_points(spark, root)), "kpss")
+    return forecast.stationarity(packed_values(spark, root), "kpss")
 
 
 # --- User-supplied models -----------------------------------------------------

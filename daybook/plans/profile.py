@@ -16,7 +16,7 @@ from daybook.operators import features as fx
 from daybook.operators import packed as pk
 from daybook.operators import series as sr
 from daybook.operators.series import SERIES
-from daybook.session import use_utc
+from daybook.session import staged, use_utc
 from daybook.sources.tables import read_table
 
 UTC = _dt.timezone.utc
@@ -34,6 +34,14 @@ def load_points(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def packed_values(spark: SparkSession, root: str) -> DataFrame:
+    """The grid's values as one row for each series, written once.
+
+    Filters and functions over the arrays would otherwise work them out again for every value.
+    """
+    return staged(pk.packed_series(load_points(spark, root)).select(*SERIES, "y"), "packed-series")
+
+
 def _series_ids(points: DataFrame) -> DataFrame:
     return points.select(*SERIES).distinct()
 
@@ -117,7 +125,7 @@ def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     p = load_points(spark, root)
     d = {"acf1": _nan(), **{f"acf{k}": F.lit(0.0) for k in (7, 30, 90, 365)},
          **{k: F.lit(False) for k in ("weekly", "monthly", "quarterly", "yearly")}}
-    return _for_all_series(p, fx.autocorrelation(pk.packed_series(p)), d)
+    return _for_all_series(p, fx.autocorrelation(packed_values(spark, root)), d)
 
 
 def stability(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 
 from daybook.llm.repeats import SHARD_BYTES, Bytes, Places, hash_matcher, without_repeats
 
+#: Bytes of segments that are matched at once. A window starts at nearly every byte, and its hashes take 40 times its room.
+GROUP_BYTES = SHARD_BYTES // 8
 ENTRY = struct.Struct("<IIII")  # shared bytes, own bytes, bytes in front of the anchor, numbers of its places
 
 #: A suffix, the bytes in front of it, its places, and how many bytes it shares with the one before.
@@ -119,7 +121,7 @@ class SuffixRuns:
             yield shard, *front_coded(run)
 
     def received(self, rows: Iterator[tuple[int, bytes, list[int]]]) -> Iterator[dict[bytes, list[int]]]:
-        """Segments that may hold a repeated window, in groups of whole anchors of about SHARD_BYTES."""
+        """Segments that may hold a repeated window, in groups of whole anchors of about GROUP_BYTES."""
         kept: dict[bytes, list[int]] = defaultdict(list)
         size = 0
         for _, runs in groupby(rows, key=lambda r: r[0]):
@@ -129,7 +131,7 @@ class SuffixRuns:
                 if len(where) > 3 or max(common, suffix[3]) + len(front) >= self.window:
                     kept[front + before[0]] += where
                     size += len(front) + len(before[0]) + 8 * len(where)
-                if size >= SHARD_BYTES and suffix[3] < Bytes.anchor:
+                if size >= GROUP_BYTES and suffix[3] < Bytes.anchor:
                     yield kept
                     kept, size = defaultdict(list), 0
                 before = suffix

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from daybook.llm.repeated_bytes import decoded_run, front_coded, merged, without_repeated_bytes
+from daybook.llm.repeated_bytes import SuffixRuns, decoded_run, front_coded, merged, without_repeated_bytes
 from daybook.llm.repeated_words import without_repeated_words
 
 
@@ -69,3 +69,13 @@ def test_loser_tree_merges_runs_with_their_common_prefixes():
     for before, (s, _, _, shared) in zip([b"", *strings], out, strict=False):
         n = next((k for k, (a, b) in enumerate(zip(before, s, strict=False)) if a != b), min(len(before), len(s)))
         assert shared == n
+
+
+def test_segments_of_bytes_are_matched_in_small_groups():
+    """Their window hashes take many times the memory of the segments."""
+    rng = random.Random(1)
+    places = {(i, 0, rng.randbytes(300)): [i, i, 0, i + 1, i + 1, 0] for i in range(20_000)}
+    runs = SuffixRuns(1, 200)
+    groups = list(runs.received(iter(list(runs.sent(places)))))
+    assert {s for g in groups for s in g} == {segment for _, _, segment in places}
+    assert max(sum(map(len, g)) for g in groups) < 3 << 20

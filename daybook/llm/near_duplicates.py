@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from daybook.llm.batches import slices
 from daybook.llm.components import connected
 from daybook.llm.repeats import Words, run_hashes
 from daybook.session import ship_library, staged
@@ -94,13 +95,6 @@ def repeated_marks(docs: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that few n-gram sets are in memory at once."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def document_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n, node (hash of the set) and ``grams``, the set, once for each node of a batch that may have links."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_marks(docs))

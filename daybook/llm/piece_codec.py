@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from daybook.llm.batches import slices
 from daybook.session import ship_library
 
 MARKER = "▁"
 MARKED_WORD = re.compile(" *[^ ]+| +")
 LONGEST_KEPT = 40
-KEPT_WORDS = 500_000
+KEPT_WORDS = 100_000
 
 _codecs: dict[str, PieceCodec] = {}
 
@@ -120,7 +121,7 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
     ship_library(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = [codec(model).encode(x.as_py() or "") for x in batch.column("text")]
             ends = pa.array(accumulate(map(len, ids), initial=0), pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))]))
@@ -135,7 +136,7 @@ def decoded(docs: DataFrame, model: str) -> DataFrame:
     ship_library(docs.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [codec(model).decode(x.as_py() or []) for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 

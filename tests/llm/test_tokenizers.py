@@ -6,6 +6,7 @@ import os
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,12 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts(none, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert encoded(none, tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
+def test_piece_ids_leave_the_worker_in_small_batches(spark, monkeypatch):
+    taken = []
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, work, schema: taken.append(work) or rows)
+    encoded(docs, tokenizer_file("piece_bpe_32k.model"))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500)), "text": ["a b"] * 2500})
+    assert [b.num_rows for b in taken[0](iter([batch]))] == [1000, 1000, 500]

@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Sequence
 from itertools import product
 
@@ -20,12 +21,22 @@ import regex
 
 LONGEST_KEPT = 40  # bytes; with the number of words it bounds the table
 KEPT_WORDS = 600_000
+LONGEST_RUN = 8  # longer ones rarely come again in other words
+KEPT_RUNS = 100_000
 NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "})
 #: A letter, a mark, a digit, a sign and the start of a contraction: what can stand beside white space.
 KINDS = ("a", "́", "1", "!", "'", "'s")
 
-#: Marks that close a word.
-CLOSING = re.compile(rb"(?<=[a-z0-9])([.,;:!?]+)(?=\s)")
+#: Marks that close a word. The pattern begins with them, since they are rarer than letters.
+CLOSING = re.compile(rb"([.,;:!?](?<=[a-z0-9].)[.,;:!?]*)(?=\s)")
+#: Words of visible ASCII characters and the letters from À to ÿ. A quote could start a contraction, and < a special token.
+PLAIN = re.compile(rb"(?:[!-&(-;=-@\[-~]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+#: The runs that such a word, lower-cased, falls into: letters, single digits and signs.
+RUNS = re.compile(rb"[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
+MIXED = 'ab12cé.,"x_y-3$ßz'
+#: How byte-level models write the bytes that are no visible Latin-1 character.
+HIDDEN = dict(zip([*range(33), *range(127, 161), 173], map(chr, range(256, 324)), strict=True))
+BYTE_LETTERS = "".join(HIDDEN.get(i, chr(i)) for i in range(256))
 
 _tables: dict[str, WordIds] = {}
 
@@ -51,11 +62,29 @@ def treats_words_alone(tokenizer: str) -> bool:
         and {"type": "Lowercase"} in parts(spec["normalizer"], "normalizers")
         and pattern.findall("a.,") == ["a", ".,"]
         and pattern.findall("1?") == ["1", "?"]
+        and pattern.findall(MIXED) == [run.decode() for run in RUNS.findall(MIXED.encode())]
         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] or regex.search(r"[\s.,;:!?]", t["content"]) for t in spec["added_tokens"])
-        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits[1:])
+        and all("<" in t["content"] for t in spec["added_tokens"])
+        and [(step["type"], step["add_prefix_space"]) for step in splits[1:]] == [("ByteLevel", False)]
     )
 
 
+class RunIds(dict[bytes, bytes]):
+    """Packed ids by run. A run needs none of the tokenizer's steps before the model."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.tokenize = model.tokenize
+
+    def __missing__(self, run: bytes) -> bytes:
+        ids = array("I", [t.id for t in self.tokenize(charmap_decode(run, "strict", BYTE_LETTERS)[0])]).tobytes()
+        if len(run) <= LONGEST_RUN:
+            if len(self) > KEPT_RUNS:
+                self.clear()
+            self[run] = ids
+        return ids
+
+
 class WordIds(dict[bytes, bytes]):
     """Packed ids (little-endian, 32 bits) by word."""
 
@@ -67,7 +96,7 @@ class WordIds(dict[bytes, bytes]):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+        self.runs = RunIds(self.tokenizer.model)
         self.by_word = treats_words_alone(self.tokenizer.to_str())
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -76,9 +105,15 @@ class WordIds(dict[bytes, bytes]):
         return [array("I", e.ids).tobytes() for e in found]
 
     def encoded_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids by word. Words of the letters a-z need none of the tokenizer's steps before the model."""
-        tokenize = self.model.tokenize
-        plain = {w: array("I", [t.id for t in tokenize(w.decode())]).tobytes() for w in words if w.isalpha() and w.islower()}
+        """Ids by word. A plain word's are those of its runs, and most runs are known from other words."""
+        run_ids = self.runs.__getitem__
+        plain = {}
+        for word in words:
+            if word.isalpha() and word.islower():
+                plain[word] = run_ids(word)
+            elif PLAIN.fullmatch(word):
+                runs = RUNS.findall(word if word.isascii() else word.decode().lower().encode())
+                plain[word] = b"".join(map(run_ids, runs))
         others = [w for w in words if w not in plain]
         return plain | dict(zip(others, self.encoded(others), strict=True))
 
@@ -90,10 +125,13 @@ class WordIds(dict[bytes, bytes]):
         if not any(token in plain for token in self.special):  # lower-casing could write one
             text = CLOSING.sub(rb" \1", plain)
         words = text.split()
-        new = [w for w in set(words) if w not in self]
-        if new:
+        found = list(map(self.get, words))
+        new = []
+        if None in found:
+            new = list({w for w, ids in zip(words, found, strict=True) if ids is None})
             self.update(self.encoded_words(new))
-        ids = b"".join(map(self.__getitem__, words))
+            found = map(self.__getitem__, words)
+        ids = b"".join(found)
         for word in new:
             if len(word) > LONGEST_KEPT:
                 del self[word]

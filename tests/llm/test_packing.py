@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from daybook.llm.packing import USED, nonnegative_least_squares, packed, packed_documents
-from daybook.llm.word_ids import treats_words_alone
+from daybook.llm.word_ids import WordIds, treats_words_alone
 
 RANDOM = np.random.default_rng(5)
 SIZES = {
@@ -78,3 +78,14 @@ def test_empty_table_packs_nothing(spark):
 def test_only_tokenizers_that_drop_white_space_treat_words_alone():
     kinds = {name: treats_words_alone(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)).to_str()) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")}
     assert kinds == {"word_bpe_49k.json": True, "byte_bpe_50k.json": False}
+
+
+def test_words_of_known_runs_skip_the_tokenizer(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["naïve", "Été", "größe,", "a1b22", "x_y-3$", "it's", "<b>", "漢"]  # made up
+    table, asked = WordIds(path), []
+    library = {w.encode(): ids for w, ids in zip(words, table.encoded([w.encode() for w in words]), strict=True)}
+    encoded = table.encoded
+    monkeypatch.setattr(table, "encoded", lambda texts: asked.extend(texts) or encoded(texts))
+    assert table.encoded_words(list(library)) == library
+    assert asked == [b"it's", b"<b>", "漢".encode()]

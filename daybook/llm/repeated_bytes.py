@@ -2,7 +2,7 @@
 
 The suffixes that start at anchors are sorted. Each task sorts its own into runs
 and front-codes them: of a suffix only the part is sent that differs from the
-one before. A shard merges its runs with a loser tree. Each suffix at the front
+one before, and the run is compressed. A shard merges its runs with a loser tree. Each suffix at the front
 of a run knows how many bytes it shares with the last one taken, so most
 comparisons are between two numbers, and others begin behind the shared bytes.
 
@@ -20,6 +20,7 @@ are ignored.
 from __future__ import annotations
 
 import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -51,19 +52,19 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 def front_coded(run: list[tuple[bytes, bytes, list[int]]]) -> tuple[bytes, list[int]]:
-    """A sorted run as one string, and the places of its suffixes in turn."""
+    """A sorted run as one compressed string, and the places of its suffixes in turn."""
     parts, places, before = [], [], b""
     for suffix, front, where in run:
         n = shared_prefix(before, suffix)
         parts += (ENTRY.pack(n, len(suffix) - n, len(front), len(where)), suffix[n:], front)
         places += where
         before = suffix
-    return b"".join(parts), places
+    return zlib.compress(b"".join(parts), 1), places
 
 
 def decoded_run(data: bytes, places: list[int]) -> Iterator[Suffix]:
     """The suffixes of a front-coded run."""
-    at, spot, suffix = 0, 0, b""
+    at, spot, suffix, data = 0, 0, b"", zlib.decompress(data)
     while at < len(data):
         n, own, front, count = ENTRY.unpack_from(data, at)
         at += ENTRY.size
@@ -107,7 +108,9 @@ def merged(runs: list[Iterator[Suffix]]) -> Iterator[Suffix]:
 
 
 class SuffixRuns:
-    """Sends the segments of a batch as one front-coded run for each shard."""
+    """Sends the segments of some documents as one front-coded run for each shard."""
+
+    documents = 2500
 
     def __init__(self, shards: int, window: int):
         self.shards, self.window = shards, window

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from daybook.llm.batches import slices
 from daybook.session import ship_library
 
 MARKS = 27  # bits of an anchor's hash that pick its place in the bitmap, which takes 16 MB
@@ -156,6 +157,8 @@ def marked_anchors(docs: DataFrame, kind: type, window: int) -> np.ndarray:
 class AnchorRows:
     """Sends each segment as a row of its own to the shard of its anchor."""
 
+    documents = 10_000  # whose segments are in memory at once
+
     @staticmethod
     def sent(places: Places) -> Iterator[tuple[int, bytes, list[int]]]:
         for (anchor, _, segment), where in places.items():
@@ -186,7 +189,7 @@ def repeated_spans(docs: DataFrame, kind: type, window: int, exchange, matcher:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
-        for batch in batches:
+        for batch in slices(batches, exchange.documents):
             places: Places = defaultdict(list)
             for key, owner, text in zip(batch.column("key").to_pylist(), batch.column("owner").to_pylist(), _texts(batch), strict=True):
                 symbols = kind.split(text)
@@ -276,7 +279,7 @@ def without_repeats(docs: DataFrame, kind: type, window: int, exchange, matcher:
     spans = repeated_spans(rows, kind, window, exchange, matcher, earlier_only).withColumnRenamed("key", "found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             done = []
             for text, found in zip(_texts(batch), batch.column("spans").to_pylist(), strict=True):
                 symbols = kind.split(text)
@@ -286,5 +289,6 @@ def without_repeats(docs: DataFrame, kind: type, window: int, exchange, matcher:
             columns = [pa.array([r[i] for r in done], k) for i, k in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("owner"), *columns], ["doc_id", "n", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(spans, F.col("key") == F.col("found"), "left").select("owner", "text", "spans")
+    # Spans unpack to many times their size, so they are never broadcast.
+    joined = rows.join(spans.hint("merge"), F.col("key") == F.col("found"), "left").select("owner", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n long, n_removed long, n_spans long, kept binary")

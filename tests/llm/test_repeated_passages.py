@@ -79,3 +79,10 @@ def test_segments_of_bytes_are_matched_in_small_groups():
     groups = list(runs.received(iter(list(runs.sent(places)))))
     assert {s for g in groups for s in g} == {segment for _, _, segment in places}
     assert max(sum(map(len, g)) for g in groups) < 3 << 20
+
+
+def test_runs_of_segments_are_sent_compressed():
+    rng = random.Random(1)
+    segments = ["".join(rng.choice("abcdefgh") for _ in range(300)).encode() for _ in range(1000)]  # 3 bits a letter
+    data, _ = front_coded([(s, b"", [i]) for i, s in enumerate(sorted(segments))])
+    assert len(data) < 300_000 / 2

@@ -8,7 +8,8 @@ linked when the sets' Jaccard index is at least 3/4. No link is missed:
    fewer marked n-grams are done. That leaves copies and near copies.
 2. Equal sets become one. Two linked sets share one of their rarest n-grams,
    counted over a quarter of the set; sets that do so, directly or through
-   others, form a cluster.
+   others, form a cluster. How rare an n-gram is gets counted over all sets, so
+   that passages found in many documents don't tie their clusters together.
 3. In each cluster a signature tree finds the links. Its nodes hold the combined
    bitmaps and the size range of the sets below. Two nodes are compared before
    their children are, and left when no pair below can overlap enough, or when
@@ -29,7 +30,7 @@ empty table gives an empty result, and other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -47,7 +48,7 @@ WORDS = 5
 SHARDS = 256  # of the 2 ** 32 places that an n-gram's hash can mark
 PLACES = (1 << 32) // SHARDS
 FOLD = 16  # places that share a bit of the bitmap, which takes 32 MB
-COMMON = 1 << 17  # n-grams whose frequency is known to all tasks; the others count as rare
+RUN = 256  # places that share a byte of the table of frequencies, which takes 16 MB
 BITS = 4096
 FANOUT = 8
 
@@ -63,36 +64,68 @@ def required(n: np.ndarray | int) -> np.ndarray | int:
     return -(-3 * n // 4)
 
 
+def places_by_shard(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """The sorted places that the n-grams of some sets mark, a row for each shard."""
+    places = np.sort((np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(32)).astype(np.uint32))
+    cuts = np.searchsorted(places, np.arange(SHARDS + 1, dtype=np.uint64) * np.uint64(PLACES))
+    # Differences by byte planes: the upper planes are mostly zero and compress away.
+    packed = [np.diff(places[i:j], prepend=np.uint32(s * PLACES)).view(np.uint8).reshape(-1, 4).T.tobytes() for s, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))]
+    return pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array(packed, pa.binary())], ["shard", "places"])
+
+
+def table_of_places(rows: DataFrame, summary: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The summaries of all shards in a row, each made from the places that ``rows`` has for it."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("shard").to_pylist(), batch.column("places"), strict=True))
+        for shard, parts in groupby(rows, key=lambda r: r[0]):
+            steps = (np.frombuffer(part.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() for _, part in parts)
+            table = summary(np.cumsum(s, dtype=np.int64) for s in steps)
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([table.tobytes()])], ["shard", "bytes"])
+
+    sorted_rows = rows.repartition("shard").sortWithinPartitions("shard")
+    found = {row["shard"]: np.frombuffer(row["bytes"], np.uint8) for row in sorted_rows.mapInArrow(summed, "shard int, bytes binary").toLocalIterator()}
+    empty = summary(iter([]))
+    return np.concatenate([found.get(shard, empty) for shard in range(SHARDS)])
+
+
 def repeated_marks(docs: DataFrame) -> np.ndarray:
     """Bitmap of the n-grams in two documents or more."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [ngrams(x.as_py() or b"") for x in batch.column("text")]
-            places = np.sort((np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(32)).astype(np.uint32))
-            cuts = np.searchsorted(places, np.arange(SHARDS + 1, dtype=np.uint64) * np.uint64(PLACES))
-            # Differences by byte planes: the upper planes are mostly zero and compress away.
-            packed = [np.diff(places[i:j], prepend=np.uint32(s * PLACES)).view(np.uint8).reshape(-1, 4).T.tobytes() for s, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array(packed, pa.binary())], ["shard", "places"])
-
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch.column("shard").to_pylist(), batch.column("places"), strict=True))
-        for shard, parts in groupby(rows, key=lambda r: r[0]):
-            once, twice = np.zeros(PLACES, bool), np.zeros(PLACES, bool)
-            for _, part in parts:
-                steps = np.frombuffer(part.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-                at = np.cumsum(steps, dtype=np.int64)
-                twice[at[1:][steps[1:] == 0]] = True
-                twice[at[once[at]]] = True
-                once[at] = True
-            bits = np.packbits(twice.reshape(-1, FOLD).any(axis=1), bitorder="little")
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([bits.tobytes()])], ["shard", "bits"])
-
-    rows = docs.select("text").mapInArrow(sent, "shard int, places binary").repartition("shard").sortWithinPartitions("shard")
-    marks = np.zeros((SHARDS, PLACES // FOLD // 8), np.uint8)
-    for row in rows.mapInArrow(marked, "shard int, bits binary").toLocalIterator():
-        marks[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
-    return marks.ravel()
+            yield places_by_shard([ngrams(x.as_py() or b"") for x in batch.column("text")])
+
+    def marked(parts: Iterator[np.ndarray]) -> np.ndarray:
+        once, twice = np.zeros(PLACES, bool), np.zeros(PLACES, bool)
+        for at in parts:
+            twice[at[1:][at[1:] == at[:-1]]] = True
+            twice[at[once[at]]] = True
+            once[at] = True
+        return np.packbits(twice.reshape(-1, FOLD).any(axis=1), bitorder="little")
+
+    return table_of_places(docs.select("text").mapInArrow(sent, "shard int, places binary"), marked)
+
+
+def frequencies(sets: DataFrame) -> np.ndarray:
+    """How many sets have an n-gram, by its place: eight times the binary logarithm, so 0 for one set.
+
+    Places that share a byte have the largest of their values.
+    """
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield places_by_shard([np.frombuffer(x.as_py(), np.uint64) for x in batch.column("grams")])
+
+    def counted(parts: Iterator[np.ndarray]) -> np.ndarray:
+        counts = np.zeros(PLACES, np.uint32)
+        for part in parts:
+            at, n = np.unique(part, return_counts=True)
+            counts[at] += n.astype(np.uint32)
+        most = counts.reshape(-1, RUN).max(axis=1)
+        return np.minimum(8 * np.log2(np.maximum(most, 1)), 255).astype(np.uint8)
+
+    return table_of_places(sets.select("grams").mapInArrow(sent, "shard int, places binary"), counted)
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
@@ -121,35 +154,27 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def rare_first_keys(sets: DataFrame) -> DataFrame:
-    """key and node: each set with its rarest n-grams, one more than a linked set may lack."""
+    """key and node: each set with its rarest n-grams, one more than a linked set may lack.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = np.frombuffer(b"".join(batch.column("grams").to_pylist()), np.int64)
-            values, counts = np.unique(grams, return_counts=True)
-            often = counts > 2
-            yield pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(counts[often])], ["gram", "n"])
-
-    common = sets.select("grams").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    table = common.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
-    grams, counts = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(grams)
-    shared = sets.sparkSession.sparkContext.broadcast((np.append(grams[order], np.uint64(0)), np.append(counts[order], 0)))
+    N-grams of a single set are left out, and so are sets that have too many of them to be linked.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(frequencies(sets))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, often = shared.value
-        for batch in batches:
+        often = shared.value
+        for batch in slices(batches):
             keys, sizes = [np.zeros(0, np.uint64)], []
             for x in batch.column("grams"):
                 grams = np.frombuffer(x.as_py(), np.uint64)
-                at = np.searchsorted(known[:-1], grams)
-                count = np.where(known[at] == grams, often[at], 0)
-                keys.append(grams[np.lexsort((grams, count))[: len(grams) - required(len(grams)) + 1]])
-                sizes.append(len(keys[-1]))
+                count = often[(grams >> np.uint64(32)) // np.uint64(RUN)]
+                rarest = np.argsort(count, kind="stable")[: len(grams) - required(len(grams)) + 1]
+                found = rarest[count[rarest] > 0] if np.count_nonzero(count) >= required(len(grams)) else rarest[:0]
+                keys.append(grams[found])
+                sizes.append(len(found))
             nodes = np.repeat(batch.column("node").to_numpy(), np.array(sizes, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(nodes, pa.int64())], ["key", "node"])
 
-    return sets.select("node", "grams").mapInArrow(keyed, "key long, node long")
+    return staged(sets.select("node", "grams").mapInArrow(keyed, "key long, node long"), "keys")
 
 
 def signatures(sets: list[np.ndarray], bits: int = BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -336,7 +361,7 @@ def near_duplicates(docs: DataFrame, block_sets: int = 512) -> DataFrame:
     ship_library(docs.sparkSession)
     rows = document_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")))
     sets = staged(rows.where("grams is not null").groupBy("node").agg(F.any_value("grams").alias("grams")), "distinct-sets")
-    keys = staged(rare_first_keys(sets), "keys")
+    keys = rare_first_keys(sets)
     groups = staged(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub"), "key-groups")
     clusters = connected(keys.join(groups, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     members = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
-from daybook.llm.near_duplicates import near_duplicates, ngrams, one_of_each_group, possible_links, sets_near_other_blocks
+from daybook.llm.near_duplicates import near_duplicates, ngrams, one_of_each_group, possible_links, rare_first_keys, sets_near_other_blocks
 
 
 def made_up_texts() -> list[tuple[int, str | None]]:
@@ -61,6 +64,22 @@ def test_clusters_split_into_blocks_keep_all_links(spark):
     assert sorted(tuple(r) for r in near_duplicates(docs, block_sets=2).collect()) == brute_force(rows)
 
 
+def test_frequent_passages_do_not_tie_clusters(spark):
+    # Made-up sets: 400 pairs of near copies. Each set has a quarter of its own pair's n-grams and three
+    # quarters from one of 40 passages, so that a passage is in some 20 sets, but in few of any batch.
+    rng = np.random.default_rng(4)
+    passages = rng.integers(0, 1 << 64, (40, 90), np.uint64)
+    own = rng.integers(0, 1 << 64, (400, 40), np.uint64)
+    sets = [np.sort(np.concatenate([own[i // 2][i % 2 :], passages[i // 2 % 40]])) for i in range(800)]
+    rows = [(i, bytearray(s.tobytes())) for i, s in enumerate(sets)]
+    keys = rare_first_keys(spark.createDataFrame(rows, "node long, grams binary").repartition(50)).collect()
+    holders = defaultdict(set)
+    for key, node in keys:
+        holders[key].add(node // 2)
+    assert {node for _, node in keys} == {*range(800)}
+    assert all(len(pairs) == 1 for pairs in holders.values())
+
+
 def test_sets_that_only_share_passages_stay_in_their_blocks(spark):
     # Made-up documents, each of three passages out of eleven: any two share two passages at most.
     rng = random.Random(2)

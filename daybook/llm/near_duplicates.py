@@ -16,9 +16,10 @@ linked when the sets' Jaccard index is at least 3/4. No link is missed:
    all sets below are connected already.
 4. Large clusters are split into blocks, each joined in a task of its own. Links
    between blocks need a rare n-gram that both have. The sets with one send their
-   bitmaps, an eighth of their size, to the pair of blocks, where a signature tree
-   tells which sets may be linked. Only these meet whole, and no task holds more
-   sets than two blocks have.
+   bitmaps, an eighth of their size, to the pairs of blocks that share any, where a
+   signature tree tells which sets may be linked. Only these meet whole, and no task
+   holds more than two blocks have. A block has thousands of sets, as all pairs of a
+   cluster's blocks may have to meet.
 
 Marks that collide only cost time. Sets are told apart by 64-bit hashes.
 
@@ -51,6 +52,7 @@ FOLD = 16  # places that share a bit of the bitmap, which takes 32 MB
 RUN = 256  # places that share a byte of the table of frequencies, which takes 16 MB
 BITS = 4096
 FANOUT = 8
+BLOCK = 4096  # sets of a block, where longer ones count for each started 512 n-grams: 16 MB at most
 
 
 def ngrams(text: bytes) -> np.ndarray:
@@ -263,12 +265,12 @@ def links_between(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[
 
 
 def in_blocks(members: DataFrame, label: str, most: int) -> DataFrame:
-    """Add ``block``: small labels of a cluster together, labels of more than ``most`` sets apart and split.
+    """Add ``block``: small labels of a cluster together, labels of a weight over ``most`` apart and split.
 
     A label's first set is in all its blocks, so that links to it connect them.
-    ``members`` has node, cluster, n (size of the cluster) and the label, but no sets.
+    ``members`` has node, weight, cluster, n (weight of the cluster) and the label, but no sets.
     """
-    sizes = staged(members.groupBy("cluster", label).agg(F.count(F.lit(1)).alias("alike"), F.min("node").alias("first")), "labels")
+    sizes = staged(members.groupBy("cluster", label).agg(F.sum("weight").alias("alike"), F.min("node").alias("first")), "labels")
     parts = F.ceil(F.col("alike") / most)
     pool = F.pmod(F.xxhash64(label), F.ceil(F.col("n") / most))
     part = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts)))
@@ -293,11 +295,13 @@ def block_links(placed: DataFrame) -> DataFrame:
 
 
 def sets_near_other_blocks(keys: DataFrame, placed: DataFrame) -> DataFrame:
-    """pair, node and component: sets by pairs of blocks in which a set of another component has one of their rare n-grams."""
+    """pair, node and component: the sets with a rare n-gram that another component has too, by pairs of blocks that share such n-grams."""
     found = keys.join(placed.select("node", "component", "block"), "node")
-    blocks = found.groupBy("key", F.col("block").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    met = found.join(blocks, "key").where("low != component OR high != component")
-    return met.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("pair"), "node", "component").distinct()
+    spread = found.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sort_array(F.collect_set("block")).alias("blocks"))
+    spread = staged(spread.where("low != high").select("key", "blocks"), "shared-keys")
+    pairs = spread.select("blocks").distinct().select("blocks", F.explode("blocks").alias("block")).select("block", F.explode("blocks").alias("other")).distinct()
+    near = found.join(spread, "key", "left_semi").select("node", "component", "block").distinct()
+    return near.join(pairs, "block").select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("pair"), "node", "component").distinct()
 
 
 def possible_links(near: DataFrame, sets: DataFrame) -> DataFrame:
@@ -322,6 +326,7 @@ def possible_links(near: DataFrame, sets: DataFrame) -> DataFrame:
             for width in np.unique(widths):
                 # Linked sets differ by a third in size at most, so their bitmaps by a factor of two.
                 at = np.flatnonzero((widths == width) | (widths == 2 * width))
+                at = at[np.lexsort((sizes[at], components[at]))]  # sets of a component side by side are left together
                 folded = np.stack([np.bitwise_or.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, width // 8)) for i in at])
                 hidden = sizes[at] - np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
                 for a, b in SignatureTree((folded, sizes[at], sizes[at], hidden, components[at], components[at])).pairs():
@@ -337,26 +342,27 @@ def possible_links(near: DataFrame, sets: DataFrame) -> DataFrame:
 
 def cluster_links(sets: DataFrame, keys: DataFrame, clusters: DataFrame, most: int) -> DataFrame:
     """Links (a, b) between nodes that connect all linked sets; ``keys`` has their rare n-grams, ``clusters`` node and cluster."""
-    sizes = staged(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")), "cluster-sizes")
-    least = sets.select("node", F.xxhash64(F.substring("grams", 1, 8)).alias("least"))  # the smallest hash of a set
-    members = staged(clusters.join(sizes, "cluster").join(least, "node"), "members")
+    least = F.xxhash64(F.substring("grams", 1, 8)).alias("least")  # the smallest hash of a set
+    members = staged(clusters.join(sets.select("node", F.ceil(F.length("grams") / 4096).alias("weight"), least), "node"), "members")
+    members = members.join(staged(members.groupBy("cluster").agg(F.sum("weight").alias("n")), "cluster-sizes"), "cluster")
     near = sets.join(in_blocks(members, "least", most), "node").withColumn("component", F.col("node"))
     links = staged(block_links(near), "block-links")
     large = members.where(F.col("n") > most)
     if large.isEmpty():
         return links
     known = connected(links)
-    components = large.join(known, "node", "left").select("node", "cluster", "n", F.coalesce("root", "node").alias("component"))
+    components = large.join(known, "node", "left").select("node", "weight", "cluster", "n", F.coalesce("root", "node").alias("component"))
     near = staged(sets_near_other_blocks(keys, in_blocks(components, "component", most)), "near-blocks")
     possible = staged(possible_links(near, sets), "possible-links")
     rest = block_links(possible.withColumnRenamed("pair", "block").join(sets, "node"))
     return known.toDF("a", "b").union(rest)
 
 
-def near_duplicates(docs: DataFrame, block_sets: int = 512) -> DataFrame:
+def near_duplicates(docs: DataFrame, block_sets: int = BLOCK) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id that links lead to, for every document (doc_id, text).
 
-    Clusters of more than ``block_sets`` distinct sets are split into blocks of about that size.
+    Clusters of more than ``block_sets`` distinct sets are split into blocks of about that size. A set
+    counts once for each started 512 n-grams.
     """
     ship_library(docs.sparkSession)
     rows = document_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")))

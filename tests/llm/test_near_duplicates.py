@@ -80,6 +80,31 @@ def test_frequent_passages_do_not_tie_clusters(spark):
     assert all(len(pairs) == 1 for pairs in holders.values())
 
 
+def test_large_family_meets_in_few_pairs_of_blocks(spark):
+    # A made-up family of 600 sets in 3 blocks, no two linked, that all share 100 n-grams.
+    placed = spark.range(600).selectExpr("id node", "id component", "id % 3 block")
+    keys = spark.range(600).selectExpr("explode(sequence(1, 100)) key", "id node").selectExpr("cast(key as long) key", "node")
+    near = sets_near_other_blocks(keys, placed)
+    assert near.count() == 600 * 3
+    assert near.select("pair").distinct().count() == 6
+
+
+def test_family_around_the_limit_split_into_blocks(spark):
+    # Made-up near copies of one text, changed so much that some are linked and some are not.
+    rng = random.Random(8)
+    text = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(text)
+        for _ in range(rng.randint(1, 6)):
+            copy[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    expected = brute_force(rows)
+    assert 5 < len({c for _, _, c in expected}) < 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicates(docs, block_sets=20).collect()) == expected
+
+
 def test_sets_that_only_share_passages_stay_in_their_blocks(spark):
     # Made-up documents, each of three passages out of eleven: any two share two passages at most.
     rng = random.Random(2)

@@ -86,9 +86,12 @@ def table_of_places(rows: DataFrame, summary: Callable[[Iterator[np.ndarray]], n
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([table.tobytes()])], ["shard", "bytes"])
 
     sorted_rows = rows.repartition("shard").sortWithinPartitions("shard")
-    found = {row["shard"]: np.frombuffer(row["bytes"], np.uint8) for row in sorted_rows.mapInArrow(summed, "shard int, bytes binary").toLocalIterator()}
-    empty = summary(iter([]))
-    return np.concatenate([found.get(shard, empty) for shard in range(SHARDS)])
+    # Written first, as the iterator runs a job for each partition, one after another.
+    summaries = staged(sorted_rows.mapInArrow(summed, "shard int, bytes binary"), "summaries")
+    table = np.tile(summary(iter([])), (SHARDS, 1))
+    for row in summaries.toLocalIterator():
+        table[row["shard"]] = np.frombuffer(row["bytes"], np.uint8)
+    return table.ravel()
 
 
 def repeated_marks(docs: DataFrame) -> np.ndarray:
@@ -152,7 +155,9 @@ def document_sets(docs: DataFrame) -> DataFrame:
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "node", "grams"])
 
-    return staged(docs.mapInArrow(sets, "doc_id long, n long, node long, grams binary"), "sets")
+    found = staged(docs.mapInArrow(sets, "doc_id long, n long, node long, grams binary"), "sets")
+    shared.destroy()
+    return found
 
 
 def rare_first_keys(sets: DataFrame) -> DataFrame:
@@ -176,7 +181,9 @@ def rare_first_keys(sets: DataFrame) -> DataFrame:
             nodes = np.repeat(batch.column("node").to_numpy(), np.array(sizes, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(nodes, pa.int64())], ["key", "node"])
 
-    return staged(sets.select("node", "grams").mapInArrow(keyed, "key long, node long"), "keys")
+    found = staged(sets.select("node", "grams").mapInArrow(keyed, "key long, node long"), "keys")
+    shared.destroy()
+    return found
 
 
 def signatures(sets: list[np.ndarray], bits: int = BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,11 +239,11 @@ class SignatureTree:
                 stack.append((level - 1, x[inside], y[inside]))
 
 
-def links_between(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all linked sets, given the components known before."""
+def joined_components(sets: list[np.ndarray], components: np.ndarray) -> np.ndarray:
+    """For each set the index of one that stands for its component, once the components known before are joined by all links."""
     n = len(sets)
     _, first, of = np.unique(components, return_index=True, return_inverse=True)
-    root, links = first[of], []
+    root = first[of]
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -251,7 +258,6 @@ def links_between(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[
             overlap = int(np.count_nonzero(both[1:] == both[:-1]))
             if 100 * overlap >= 75 * (len(both) - overlap):
                 root[b] = a
-                links.append((i, j))
 
     for i in range(1, n):  # most links are between neighbours or lead to the middle
         compare(i - 1, i)
@@ -261,7 +267,7 @@ def links_between(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[
     for a, b in SignatureTree((bits, sizes, sizes, hidden, found, found)).pairs():
         for i, j in zip(a.tolist(), b.tolist(), strict=True):
             compare(i, j)
-    return links
+    return np.array([find(i) for i in range(n)])
 
 
 def in_blocks(members: DataFrame, label: str, most: int) -> DataFrame:
@@ -279,16 +285,19 @@ def in_blocks(members: DataFrame, label: str, most: int) -> DataFrame:
 
 
 def block_links(placed: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all linked sets of each block; columns block, node, component, grams."""
+    """Links (a, b) from the sets of each block to the smallest node they are connected with there; columns block, node, component, grams."""
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for _, members in groupby(rows, key=lambda r: r[0].as_py()):
             sets = [(np.frombuffer(g.as_py(), np.uint64), node.as_py(), c.as_py()) for _, node, c, g in members]
             sets.sort(key=lambda s: (int(s[0][0]), len(s[0])))  # similar sets mostly have the same smallest hash
-            links = links_between([s for s, _, _ in sets], np.array([c for _, _, c in sets]))
-            columns = [pa.array([sets[link[k]][1] for link in links], pa.int64()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+            of = joined_components([s for s, _, _ in sets], np.array([c for _, _, c in sets]))
+            nodes = np.array([node for _, node, _ in sets])
+            smallest = nodes.copy()
+            np.minimum.at(smallest, of, nodes)
+            linked = nodes != smallest[of]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(smallest[of][linked])], ["a", "b"])
 
     rows = placed.select("block", "node", "component", "grams").repartition("block").sortWithinPartitions("block")
     return rows.mapInArrow(joined, "a long, b long")

@@ -11,7 +11,8 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from daybook.llm.near_duplicates import near_duplicates, ngrams, one_of_each_group, possible_links, rare_first_keys, sets_near_other_blocks
+from daybook.llm import components
+from daybook.llm.near_duplicates import block_links, near_duplicates, ngrams, one_of_each_group, possible_links, rare_first_keys, sets_near_other_blocks
 
 
 def made_up_texts() -> list[tuple[int, str | None]]:
@@ -121,3 +122,18 @@ def test_sets_that_only_share_passages_stay_in_their_blocks(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_links_of_a_block_are_components_without_further_rounds(spark, monkeypatch):
+    # Each made-up set shares 90 of 100 n-grams with the next, so only neighbours are linked.
+    rows = [(1, 50 - i, 50 - i, np.arange(10 * i, 10 * i + 100, dtype=np.uint64).tobytes()) for i in range(30)]
+    links = block_links(spark.createDataFrame(rows, "block long, node long, component long, grams binary"))
+    written = []
+    monkeypatch.setattr(components, "staged", lambda df, name, write=components.staged: written.append(name) or write(df, name))
+    assert sorted(tuple(r) for r in components.connected(links).collect()) == [(node, 21) for node in range(22, 51)]
+    assert written == ["links"]
+
+
+def test_components_of_a_long_path(spark):
+    edges = spark.createDataFrame([(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)] + [(200, 201), (201, 200), (300, 300)], "a long, b long")
+    assert sorted(tuple(r) for r in components.connected(edges).collect()) == [(node, 0) for node in range(1, 101)] + [(201, 200)]
